@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetsift.operators import details, search
+from vetsift.operators import archive, attempts, details, geo, history, ledger, reports, search
 from vetsift.sources.tables import read_table
 
 
@@ -92,3 +92,200 @@ def parse_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every detail page parsed into contact, social, staff, species, hours and mission fields,
     with an error marker."""
     return details.parse_detail_pages(read_table(spark, root, "captures"))
+
+
+def _captures(spark, root):
+    return read_table(spark, root, "captures")
+
+
+def _ledger(spark, root):
+    return read_table(spark, root, "ledger")
+
+
+def city_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's search attempts in a crawl run reduced to the status the ledger records."""
+    return attempts.city_outcomes(_captures(spark, root))
+
+
+def resolve_detail_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital opened in a run: attempts up to the first good detail page, four at most."""
+    return attempts.resolve_detail_attempts(_captures(spark, root))
+
+
+def match_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each detail page with the location row it enriches; orphans have no position."""
+    return attempts.match_details(_captures(spark, root))
+
+
+def detail_coverage_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and run: hospitals listed, opened, and with a good detail page."""
+    return attempts.detail_coverage_per_city(_captures(spark, root))
+
+
+def requeue_blocked_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities marked not found only because the site blocked every counted search."""
+    return attempts.requeue_blocked_cities(_captures(spark, root), _ledger(spark, root))
+
+
+def update_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with each pending city's status written back from its crawl runs."""
+    outcomes = attempts.run_outcomes(_captures(spark, root))
+    return ledger.update_ledger(_ledger(spark, root), outcomes)
+
+
+def pending_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows not yet finished."""
+    return ledger.pending_cities(_ledger(spark, root))
+
+
+def search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One 20-mile directory search per pending city, with the site's country choice."""
+    return ledger.search_requests(_ledger(spark, root))
+
+
+def ledger_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Work-list rows per country and recorded status."""
+    return ledger.ledger_status_summary(_ledger(spark, root))
+
+
+def repeated_work_list_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities listed more than once, ignoring case and surrounding white space."""
+    return ledger.repeated_work_list_cities(_ledger(spark, root))
+
+
+def city_title_case(spark: SparkSession, root: str) -> DataFrame:
+    """Each work-list city in the export's title case."""
+    return ledger.city_title_case(_ledger(spark, root))
+
+
+def dedup_captures(spark: SparkSession, root: str) -> DataFrame:
+    """One row per capture_id with the number of deliveries."""
+    return reports.dedup_captures(_captures(spark, root))
+
+
+def city_run_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and run: first and last load and pages of each kind."""
+    return reports.city_run_timeline(_captures(spark, root))
+
+
+def run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, country and page kind: loads, failed loads and cities."""
+    return reports.run_report(_captures(spark, root), _ledger(spark, root))
+
+
+def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed loads by page kind and error class."""
+    return reports.fetch_error_summary(_captures(spark, root))
+
+
+def late_capture_report(spark: SparkSession, root: str) -> DataFrame:
+    """Captures loaded more than a day before a capture that arrived ahead of them."""
+    return reports.late_capture_report(_captures(spark, root))
+
+
+def location_key_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How often each location field is absent, null, a number or a string."""
+    return reports.location_key_completeness(_captures(spark, root))
+
+
+def practice_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Listed locations by practice type and state."""
+    return reports.practice_mix_by_state(_captures(spark, root), _ledger(spark, root))
+
+
+def duplicate_hospital_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals listed for more than one work-list city."""
+    return reports.duplicate_hospital_listings(_captures(spark, root))
+
+
+def approx_distinct_hospitals_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct hospitals per state, from mergeable sketches."""
+    return reports.approx_distinct_hospitals_by_state(_captures(spark, root), _ledger(spark, root))
+
+
+def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of stated distance per state."""
+    return reports.approx_distance_quantiles(_captures(spark, root), _ledger(spark, root))
+
+
+def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals per email domain on detail pages."""
+    return reports.email_domain_counts(_captures(spark, root))
+
+
+def social_platform_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals per social media label."""
+    return reports.social_platform_counts(_captures(spark, root))
+
+
+def species_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals treating each species, per state."""
+    return reports.species_by_state(_captures(spark, root), _ledger(spark, root))
+
+
+def vets_at_multiple_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    """Veterinarians listed at two or more hospitals."""
+    return reports.vets_at_multiple_hospitals(_captures(spark, root))
+
+
+def _places(spark, root):
+    return reports.places(_captures(spark, root))
+
+
+def radius_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every captured location within 20 miles of each city centre."""
+    return geo.radius_search(read_table(spark, root, "centers"), _places(spark, root))
+
+
+def nearest_hospitals_top5(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest distinct hospitals of each city centre."""
+    return geo.nearest_hospitals(read_table(spark, root, "centers"), _places(spark, root))
+
+
+def distance_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Stated distance of each location against the distance from its city's centre."""
+    return geo.distance_consistency(read_table(spark, root, "centers"), _places(spark, root))
+
+
+def hospitals_per_grid_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct hospitals per tenth-of-a-degree cell."""
+    return geo.hospitals_per_grid_cell(_places(spark, root))
+
+
+def cities_without_nearby_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Work-list cities with no captured location within 20 miles of their centre."""
+    return geo.cities_without_nearby_hospital(
+        _ledger(spark, root), read_table(spark, root, "centers"), _places(spark, root)
+    )
+
+
+def archive_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The archive read back as one row per archived location entry."""
+    return archive.archive_entries(read_table(spark, root, "archive"))
+
+
+def archive_corrupt_report(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows whose payload cannot be read."""
+    return archive.archive_corrupt_report(read_table(spark, root, "archive"))
+
+
+def archive_day_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals added or removed per city key between consecutive archived days."""
+    return archive.archive_day_diff(read_table(spark, root, "archive"))
+
+
+def daily_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The archive with newly captured arrays merged in: per day and key the latest wins."""
+    new = archive.new_payloads(_captures(spark, root), _ledger(spark, root))
+    merged = archive.upsert_archive(read_table(spark, root, "archive"), new)
+    return merged.drop("is_new")
+
+
+def latest_hospital_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per hospital and city from its latest capture."""
+    return history.latest_hospital_snapshot(_captures(spark, root))
+
+
+def hospital_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of each hospital's listed address and phone."""
+    return history.hospital_change_history(_captures(spark, root))
