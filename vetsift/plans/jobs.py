@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetsift.operators import archive, attempts, details, geo, history, ledger, reports, search
+from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
+from vetsift.plans import directory
+from vetsift.sources import inputs
 from vetsift.sources.tables import read_table
 
 
@@ -289,3 +291,61 @@ def latest_hospital_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def hospital_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Dated versions of each hospital's listed address and phone."""
     return history.hospital_change_history(_captures(spark, root))
+
+
+def validate_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Every search and detail page checked against the structure extraction needs."""
+    return validate.validate_captures(_captures(spark, root))
+
+
+def discover_input_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every intake workbook in the file listing; fails when there is none."""
+    found = inputs.discover_input_files(read_table(spark, root, "input_files"))
+    return inputs.require_any(found)
+
+
+def first_input_file(spark: SparkSession, root: str) -> DataFrame:
+    """The single workbook a one-file run uses: the first matching path."""
+    listing = read_table(spark, root, "input_files")
+    inputs.require_any(inputs.discover_input_files(listing))
+    return inputs.first_input_file(listing)
+
+
+def hospital_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Detail-page hospitals grouped into businesses through shared email addresses."""
+    return clusters.hospital_entity_clusters(_captures(spark, root))
+
+
+def build_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch job's export: 16 text columns per hospital of every added city run."""
+    return directory.build_directory(_captures(spark, root), _ledger(spark, root))
+
+
+def export_directory_files(spark: SparkSession, root: str) -> DataFrame:
+    """One export file per added city run, with its name and record count."""
+    return directory.export_listing(_captures(spark, root), _ledger(spark, root))
+
+
+def standardize_records(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital records with all fourteen fields and the site's defaults."""
+    _, _, records = directory.build_records(_captures(spark, root))
+    return records
+
+
+def flatten_export_values(spark: SparkSession, root: str) -> DataFrame:
+    """Records with list and mapping fields rendered as export text."""
+    _, _, records = directory.build_records(_captures(spark, root))
+    return directory.flatten(records)
+
+
+def merge_detail_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Detail-page fields merged per location row, later pages winning field by field."""
+    captures = _captures(spark, root)
+    runs = directory.export_runs(captures)
+    locations = directory.export_locations(captures, runs)
+    return directory.merge_detail_fields(directory.matched_details(captures, locations))
+
+
+def phone_override_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Locations whose detail-page phone differs from the search data's phone."""
+    return directory.phone_override_conflicts(_captures(spark, root))
