@@ -36,18 +36,29 @@ def _sorted_attempts(fields: list[str]) -> Column:
     return F.array_sort(F.collect_set(F.struct("rk", "capture_id", *fields)))
 
 
-def search_attempts(captures: DataFrame) -> DataFrame:
+ATTEMPT_FACTS = ["entry_id", "run_id", "capture_id", "fetched_at", "page_class", "ok"]
+
+
+def search_facts(captures: DataFrame) -> DataFrame:
+    """The facts an outcome needs of each search capture: entry_id, run_id, capture_id,
+    fetched_at, page_class and ok."""
+    return search_pages(captures, dedup=False).select(*ATTEMPT_FACTS)
+
+
+def attempts_from_facts(facts: DataFrame) -> DataFrame:
     """Per (entry_id, run_id), the counted search attempts as a sorted array of
     (rk, capture_id, fetched_at, page_class, ok)."""
-    pages = search_pages(captures, dedup=False).select(
-        "entry_id", "run_id", "capture_id", "fetched_at", "page_class", "ok"
-    )
-    counted = first_attempts(pages, ["entry_id", "run_id"])
+    counted = first_attempts(facts.select(*ATTEMPT_FACTS), ["entry_id", "run_id"])
     return counted.groupBy("entry_id", "run_id").agg(
         _sorted_attempts(["fetched_at", "page_class", "ok"]).alias("atts")
     )
 
 
+def search_attempts(captures: DataFrame) -> DataFrame:
+    """Per (entry_id, run_id), the counted search attempts of the captures."""
+    return attempts_from_facts(search_facts(captures))
+
+
 def outcome_columns(atts="atts") -> list[Column]:
     """Status, reason and attempts used from a run's sorted attempts.
 
@@ -77,7 +88,12 @@ def city_outcomes(captures: DataFrame) -> DataFrame:
 
 def run_outcomes(captures: DataFrame) -> DataFrame:
     """City outcomes with the time and id of each run's first search capture, for ordering runs."""
-    runs = search_attempts(captures)
+    return outcomes_from_facts(search_facts(captures))
+
+
+def outcomes_from_facts(facts: DataFrame) -> DataFrame:
+    """``run_outcomes`` from search-capture facts."""
+    runs = attempts_from_facts(facts)
     first = F.col("atts")[0]
     return runs.select(
         "entry_id", "run_id", *outcome_columns(),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
 from vetsift.plans import directory
 from vetsift.sources import inputs
-from vetsift.sources.tables import read_table
+from vetsift.sources.tables import read_table, table_path
+from vetsift.streaming import captures as streams
 
 
 def classify_search_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -349,3 +350,39 @@ def merge_detail_fields(spark: SparkSession, root: str) -> DataFrame:
 def phone_override_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Locations whose detail-page phone differs from the search data's phone."""
     return directory.phone_override_conflicts(_captures(spark, root))
+
+
+def _stream_source(root):
+    return table_path(root, "captures")
+
+
+def stream_daily_capture_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Page loads per day and kind, maintained from the capture stream."""
+    return streams.daily_capture_counts(spark, _stream_source(root), streams.state_root(spark, "daily-counts"))
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bad pages routed out of the capture stream with a reason."""
+    return streams.quarantine(spark, _stream_source(root), streams.state_root(spark, "quarantine"))
+
+
+def stream_city_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each city run's status maintained from the capture stream, the ledger rewritten per batch."""
+    return streams.city_status(
+        spark, _stream_source(root), _ledger(spark, root), streams.state_root(spark, "city-status")
+    )
+
+
+def stream_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The daily archive kept current from the capture stream."""
+    return streams.archive_upsert(
+        spark, _stream_source(root), _ledger(spark, root), read_table(spark, root, "archive"),
+        streams.state_root(spark, "archive"),
+    )
+
+
+def incremental_directory_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The batch job's export built incrementally from the capture stream."""
+    return streams.directory_stream(
+        spark, _stream_source(root), _ledger(spark, root), streams.state_root(spark, "directory")
+    )
