@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetsift.functions import locations as L
+from vetsift.functions import sql as _S
+from vetsift.functions.sql import WS as _WS
 from vetsift.functions.text import strip
 from vetsift.operators.search import search_pages
 
@@ -106,3 +108,28 @@ def write_archive(merged: DataFrame, path: str) -> None:
         .partitionBy("day")
         .parquet(path)
     )
+
+
+
+# Reference SQL (DuckDB): archive rows whose payload cannot be read.
+ARCHIVE_CORRUPT_REPORT_SQL = f"""
+SELECT seq, day, key,
+       CASE WHEN payload IS NULL THEN 'null'
+            WHEN trim(payload, {_WS}) = '' THEN 'empty'
+            ELSE 'invalid' END AS problem
+FROM archive
+WHERE NOT {_S.is_json_array("payload")}
+"""
+
+# Reference SQL (DuckDB): the archive read back entry by entry.
+ARCHIVE_ENTRIES_SQL = f"""
+WITH l AS (SELECT day, key, arg_max(payload, seq) AS payload FROM archive GROUP BY day, key),
+p AS (SELECT day, key, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM l
+      WHERE {_S.is_json_array("payload")}),
+ix AS (SELECT day, key, j, unnest(range(json_array_length(j)::BIGINT)) AS pos FROM p),
+el AS (SELECT day, key, pos, json_extract(j, '$[' || pos || ']') AS e FROM ix)
+SELECT day, key, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(e) = 'OBJECT' AND json_type(json_extract(e, '$.name')) = 'VARCHAR'
+            THEN json_extract_string(e, '$.name') END AS name
+FROM el
+"""

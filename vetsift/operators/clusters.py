@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetsift.functions.text import strip
 from vetsift.operators import details as D
-from vetsift.session import checkpoint_dir
+from vetsift.session import materialise
 
 # Rounds of label propagation before giving up; each round shortens every path by one hop.
 MAX_ROUNDS = 64
@@ -26,14 +25,6 @@ def hospital_emails(captures: DataFrame) -> DataFrame:
     return df.filter(F.col("email") != "").distinct()
 
 
-def _materialise(df: DataFrame, use_checkpoint: bool) -> DataFrame:
-    if use_checkpoint:
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Connected components of a bipartite graph of (node, email) edges, ``node`` being a
     comparable struct: each node gets the smallest node of its component as ``label``.
@@ -42,16 +33,15 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     joins and grouped minimums (partially aggregated before each shuffle); lineage is cut every
     round with ``checkpoint()`` when the session names a checkpoint folder.
     """
-    use_checkpoint = checkpoint_dir(edges.sparkSession) is not None
-    edges = _materialise(edges.select("node", "email"), use_checkpoint)
-    labels = _materialise(edges.select("node").distinct().withColumn("label", F.col("node")), use_checkpoint)
+    edges = materialise(edges.select("node", "email"))
+    labels = materialise(edges.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         email_label = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("elabel"))
         offered = edges.join(email_label, "email").groupBy("node").agg(F.min("elabel").alias("offer"))
         new = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
         )
-        new = _materialise(new, use_checkpoint)
+        new = materialise(new)
         if new.filter("moved").isEmpty():
             return new.select("node", "label")
         labels = new.select("node", "label")

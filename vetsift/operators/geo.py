@@ -10,14 +10,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetsift.functions import sql as _S
 from vetsift.functions.geo import EARTH_RADIUS_MILES, haversine_miles
+from vetsift.session import materialise
 
 SEARCH_MILES = 20.0
-GRID_DEGREES = 0.5
+# Grid widths in degrees: each divides 180, so cells tile both latitude and the 360 degrees of
+# longitude exactly and wrap cleanly at the antimeridian.
+GRID_WIDTHS = (0.5, 1, 2, 3, 4, 5, 6, 9, 10, 12, 15, 18, 20, 30, 36, 45, 60, 90, 180)
+
+
+def grid_for(miles: float) -> float:
+    """The narrowest grid width at least as wide as a circle of ``miles`` (in latitude)."""
+    theta = math.degrees(miles / EARTH_RADIUS_MILES)
+    return next((g for g in GRID_WIDTHS if g >= theta), GRID_WIDTHS[-1])
 
 
 def _cells_around(lat: Column, lng: Column, miles: float, grid: float) -> Column:
@@ -56,8 +65,7 @@ def _cell_of(lat: Column, lng: Column, grid: float) -> list[Column]:
 def within(centres: DataFrame, points: DataFrame, miles: float, grid: float | None = None) -> DataFrame:
     """Pairs of a centre (entry_id, c_lat, c_lng) and a point (lat, lng, ...) at most ``miles``
     apart, with ``miles`` the distance. The grid is at least as wide as the radius."""
-    g = grid or max(GRID_DEGREES, math.ceil(math.degrees(miles / EARTH_RADIUS_MILES) * 2) / 2)
-    g = min(g, 180.0)
+    g = grid or grid_for(miles)
     c = centres.select("*", F.explode(_cells_around(F.col("c_lat"), F.col("c_lng"), miles, g)).alias("cell"))
     c = c.select("*", "cell.cell_lat", "cell.cell_lng").drop("cell")
     p = points.select("*", *_cell_of(F.col("lat"), F.col("lng"), g))
@@ -113,11 +121,11 @@ def nearest_hospitals(centers: DataFrame, places: DataFrame, k: int = 5, start_m
 
     Searches in widening rings: a centre with at least ``k`` hospitals within radius r has its
     answer among them, since every other hospital is farther than r. Centres short of ``k`` move
-    on to twice the radius, until the radius spans the globe. Each ring is a grid join, and the
+    on to four times the radius, until the radius spans the globe. Each ring is a grid join, and the
     per-centre ranking is a ``row_number() <= k`` filter that Spark limits before the shuffle.
     """
-    pts = hospitals(places).persist(StorageLevel.MEMORY_AND_DISK)
-    remaining = located_centres(centers)
+    pts = materialise(hospitals(places))
+    remaining = materialise(located_centres(centers))
     half_globe = math.pi * EARTH_RADIUS_MILES
     miles = start_miles
     results = []
@@ -127,16 +135,57 @@ def nearest_hospitals(centers: DataFrame, places: DataFrame, k: int = 5, start_m
         near = within(remaining, pts, min(miles, half_globe + 1))
         ranked = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         ranked = ranked.withColumn("n", F.count("*").over(Window.partitionBy("entry_id")))
-        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+        ranked = materialise(ranked)
         results.append(ranked.filter(F.col("n") >= k) if not last else ranked)
         if last:
             break
-        done = ranked.filter(F.col("n") >= k).select("entry_id").distinct()
-        remaining = remaining.join(done, "entry_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        done = ranked.filter(F.col("n") >= k).select("entry_id")
+        remaining = materialise(remaining.join(done, "entry_id", "left_anti"))
         if remaining.isEmpty():
             break
-        miles *= 2
+        miles *= 4
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("entry_id", F.col("rank").cast("int").alias("rank"), "name", "lat", "lng", "miles")
+
+
+
+# Reference SQL (DuckDB): distinct hospitals per tenth-of-a-degree cell.
+HOSPITALS_PER_GRID_CELL_SQL = "WITH " + _S.PLACES_CTE + """,
+h AS (SELECT DISTINCT name, lat, lng FROM pl)
+SELECT CAST(floor(lat * 10) AS INTEGER) AS cell_lat, CAST(floor(lng * 10) AS INTEGER) AS cell_lng, count(*) AS hospitals
+FROM h GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): every place within 20 miles of each located centre (brute force).
+RADIUS_SEARCH_SQL = "WITH " + _S.PLACES_CTE + f""",
+m AS (SELECT c.entry_id, capture_id, pos, name, {_S.haversine("c.lat", "c.lng", "pl.lat", "pl.lng")} AS miles
+      FROM centers c, pl WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL)
+SELECT entry_id, capture_id, CAST(pos AS INTEGER) AS pos, name, miles FROM m WHERE miles <= 20
+"""
+
+# Reference SQL (DuckDB): stated against computed distance per place.
+DISTANCE_CONSISTENCY_SQL = "WITH " + _S.PLACES_CTE + f"""
+SELECT capture_id, CAST(pos AS INTEGER) AS pos, pl.entry_id, distance AS stated_miles,
+       {_S.haversine("c.lat", "c.lng", "pl.lat", "pl.lng")} AS computed_miles,
+       distance - {_S.haversine("c.lat", "c.lng", "pl.lat", "pl.lng")} AS gap
+FROM pl JOIN centers c ON c.entry_id = pl.entry_id
+WHERE isfinite(distance) AND c.lat IS NOT NULL AND c.lng IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): located ledger cities with no place within 20 miles (brute force).
+CITIES_WITHOUT_NEARBY_HOSPITAL_SQL = "WITH " + _S.PLACES_CTE + f"""
+SELECT l.entry_id, l.country, l.city, l.state FROM ledger l JOIN centers c USING (entry_id)
+WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pl WHERE {_S.haversine("c.lat", "c.lng", "pl.lat", "pl.lng")} <= 20)
+"""
+
+# Reference SQL (DuckDB): five nearest distinct hospitals per located centre (brute force).
+NEAREST_HOSPITALS_TOP5_SQL = "WITH " + _S.PLACES_CTE + f""",
+h AS (SELECT DISTINCT name, lat, lng FROM pl),
+d AS (SELECT c.entry_id, h.name, h.lat, h.lng, {_S.haversine("c.lat", "c.lng", "h.lat", "h.lng")} AS miles
+      FROM centers c, h WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY miles, name, lat, lng) AS rank FROM d)
+SELECT entry_id, CAST(rank AS INTEGER) AS rank, name, lat, lng, miles FROM r WHERE rank <= 5
+"""

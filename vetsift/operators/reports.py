@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetsift.functions import locations as L
+from vetsift.functions import sql as _S
 from vetsift.functions.text import strip
 from vetsift.operators import details as D
 from vetsift.operators.search import location_elements, not_origin
@@ -235,3 +236,75 @@ def vets_at_multiple_hospitals(captures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("hospitals"))
         .filter(F.col("hospitals") >= 2)
     )
+
+
+
+# Reference SQL (DuckDB): per city and run, first and last load and pages of each kind.
+CITY_RUN_TIMELINE_SQL = """
+WITH d AS (SELECT DISTINCT capture_id, entry_id, run_id, kind, fetched_at, html IS NULL AS failed FROM captures)
+SELECT entry_id, run_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       count(*) FILTER (kind = 'search') AS searches, count(*) FILTER (kind = 'refresh') AS refreshes,
+       count(*) FILTER (kind = 'detail') AS details, count(*) FILTER (failed) AS failed_loads,
+       CAST(epoch(max(fetched_at)) - epoch(min(fetched_at)) AS BIGINT) AS span_seconds
+FROM d GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): per run, country and kind.
+RUN_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT capture_id, entry_id, run_id, kind, html IS NULL AS failed FROM captures)
+SELECT run_id, l.country, kind, count(*) AS captures, count(*) FILTER (failed) AS failed_loads,
+       count(DISTINCT d.entry_id) AS cities
+FROM d LEFT JOIN ledger l USING (entry_id) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): failed loads by kind and error class.
+FETCH_ERROR_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT capture_id, entry_id, kind, fetched_at, fetch_error FROM captures WHERE fetch_error IS NOT NULL)
+SELECT kind, {_S.strip("split_part(fetch_error, ':', 1)")} AS error_class, count(*) AS captures,
+       count(DISTINCT entry_id) AS cities, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM d GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): captures loaded more than a day before an earlier-arriving one.
+LATE_CAPTURE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT capture_id, entry_id, kind, fetched_at FROM captures),
+w AS (SELECT *, max(fetched_at) OVER (ORDER BY capture_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM d)
+SELECT capture_id, entry_id, kind, fetched_at, CAST(epoch(seen) - epoch(fetched_at) AS BIGINT) AS lag_seconds
+FROM w WHERE epoch(seen) - epoch(fetched_at) > 86400
+"""
+
+# Reference SQL (DuckDB): one row per capture_id with its number of deliveries.
+DEDUP_CAPTURES_SQL = """
+SELECT capture_id, any_value(entry_id) AS entry_id, any_value(run_id) AS run_id, any_value(kind) AS kind,
+       any_value(listed_name) AS listed_name, any_value(fetched_at) AS fetched_at, any_value(html) AS html,
+       any_value(fetch_error) AS fetch_error, CAST(count(*) AS INTEGER) AS copies
+FROM captures GROUP BY capture_id
+"""
+
+# Reference SQL (DuckDB): per field of location objects, how often it is absent, null, a number or a string.
+LOCATION_KEY_COMPLETENESS_SQL = "WITH " + _S.OBJECTS_CTE + """,
+f AS (SELECT unnest(['address','phone','lat','lng','distance','icon']) AS field),
+t AS (SELECT field, json_type(json_extract(e, '$.' || field)) AS jt FROM ob, f)
+SELECT field, count(*) AS elements, count(*) FILTER (jt IS NULL) AS absent,
+       count(*) FILTER (jt = 'NULL') AS nulls,
+       count(*) FILTER (jt IN ('BIGINT','UBIGINT','DOUBLE')) AS numbers,
+       count(*) FILTER (jt = 'VARCHAR') AS strings
+FROM t GROUP BY field
+"""
+
+# Reference SQL (DuckDB): listed locations by practice and state.
+PRACTICE_MIX_BY_STATE_SQL = "WITH " + _S.OBJECTS_CTE + f"""
+SELECT upper({_S.strip("l.state")}) AS state,
+       CASE WHEN json_extract(e, '$.icon') IS NULL THEN 'N/A'
+            WHEN json_type(json_extract(e, '$.icon')) = 'VARCHAR' THEN json_extract_string(e, '$.icon') END AS practice,
+       count(*) AS locations
+FROM ob JOIN ledger l USING (entry_id) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): (name, address) listings seen for two or more cities.
+DUPLICATE_HOSPITAL_LISTINGS_SQL = "WITH " + _S.OBJECTS_CTE + f"""
+SELECT {_S.strip("json_extract_string(e, '$.name')")} AS name, json_extract_string(e, '$.address') AS address,
+       count(DISTINCT entry_id) AS cities
+FROM ob WHERE json_type(json_extract(e, '$.name')) = 'VARCHAR' AND json_type(json_extract(e, '$.address')) = 'VARCHAR'
+GROUP BY ALL HAVING count(DISTINCT entry_id) >= 2
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetsift.functions import locations as L
+from vetsift.functions import sql as _S
 from vetsift.functions.text import strip, strip_all
 from vetsift.sources.pages import with_search_facts
 from vetsift.sources.tables import once_per_capture
@@ -214,3 +215,24 @@ def listing_json_mismatch(captures: DataFrame) -> DataFrame:
         "capture_id", F.explode(F.array_except("data", "shown")).alias("name"), F.lit("data_only").alias("side")
     )
     return list_only.unionByName(data_only)
+
+
+
+# Reference SQL (DuckDB): the embedded array text of every loaded search page.
+EMBEDDED_LOCATIONS_JSON_SQL = f"""
+WITH c AS (SELECT DISTINCT capture_id, html FROM captures WHERE kind = 'search' AND html IS NOT NULL),
+a AS (SELECT capture_id, nullif(regexp_extract(html, {_S.LOCATIONS_RE}, 1), '') AS array_text FROM c)
+SELECT capture_id, array_text,
+       {_S.is_json_array("array_text")} AS parses
+FROM a
+"""
+
+# Reference SQL (DuckDB): one row per raw element of every parsable array.
+RAW_LOCATION_ENTRIES_SQL = "WITH " + _S.ELEMENTS_CTE + """
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+       CASE json_type(e) WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'other' END AS element_type,
+       CASE WHEN json_type(e) = 'OBJECT' AND json_type(json_extract(e, '$.name')) = 'VARCHAR'
+            THEN json_extract_string(e, '$.name') END AS name,
+       CASE WHEN json_type(e) = 'OBJECT' THEN CAST(len(list_distinct(json_keys(e))) AS INTEGER) END AS key_count
+FROM el
+"""

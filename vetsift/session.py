@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Arrow batches carry whole pages into the HTML pass; a smaller batch bounds worker memory when
 # pages are large (a hot city's search page holds every listed hospital).
@@ -28,3 +29,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable ``checkpoint()`` into the shared
+    checkpoint folder when the session names one, else a disk-backed persist."""
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.DISK_ONLY)
+    df.count()
+    return df

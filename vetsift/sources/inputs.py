@@ -52,3 +52,17 @@ def list_files(spark, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modified"))
     )
+
+
+# Reference SQL (DuckDB): workbooks in the listing.
+DISCOVER_INPUT_FILES_SQL = """
+SELECT path, length, starts_with(string_split(path, '/')[-1], '~$') AS lock_file
+FROM input_files WHERE ends_with(string_split(path, '/')[-1], 'input.xlsx')
+"""
+
+# Reference SQL (DuckDB): the first workbook by path in code-point order.
+FIRST_INPUT_FILE_SQL = """
+SELECT path, length FROM input_files
+WHERE ends_with(string_split(path, '/')[-1], 'input.xlsx')
+ORDER BY path LIMIT 1
+"""
