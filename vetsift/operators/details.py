@@ -18,11 +18,14 @@ MISSION_TITLE = "Mission"
 
 def detail_pages(captures: DataFrame, dedup: bool = True) -> DataFrame:
     """Loaded detail captures with their page facts: capture_id, entry_id, run_id, fetched_at,
-    listed_name, hospital (listed name stripped), page."""
+    listed_name, hospital (listed name stripped), page, cards (``cards()``) and used (the cards
+    read before an hours table with a short row). Cards are computed once per page and then
+    referred to by name."""
     df = captures.filter((F.col("kind") == "detail") & F.col("html").isNotNull()).select(
         "capture_id", "entry_id", "run_id", "fetched_at", "listed_name", "html"
     )
     df = with_detail_facts(df).withColumn("hospital", strip("listed_name"))
+    df = df.withColumn("cards", cards()).withColumn("used", used_of(F.col("cards")))
     return once_per_capture(df) if dedup else df
 
 
@@ -64,13 +67,16 @@ def cards(page="page") -> Column:
     )
 
 
-def used_cards(page="page") -> Column:
+def used_of(cs: Column) -> Column:
     """Cards up to the first hours card with a short row; the ones after it are never read."""
-    cs = cards(page)
     bad = F.array_min(F.transform(cs, lambda c: F.when(c["bad_hours"], c["pos"])))
     return F.filter(cs, lambda c: bad.isNull() | (c["pos"] < bad))
 
 
+def used_cards(page="page") -> Column:
+    return used_of(cards(page))
+
+
 def last_titled(cs: Column, title: str) -> Column:
     """The last card of a title, or NULL."""
     return F.try_element_at(F.filter(cs, lambda c: c["title"] == title), F.lit(-1))
@@ -122,7 +128,7 @@ def social_links(captures: DataFrame) -> DataFrame:
 
 def detail_cards(captures: DataFrame) -> DataFrame:
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
-    df = df.select("capture_id", F.explode(cards()).alias("c"))
+    df = df.select("capture_id", F.explode("cards").alias("c"))
     out = df.select("capture_id", F.col("c")["pos"].cast("int").alias("card_pos"), F.col("c")["title"].alias("title"))
     return out.dropDuplicates(["capture_id", "card_pos"])
 
@@ -136,20 +142,19 @@ def card_list(cs: Column, title: str) -> Column:
 
 def card_lists(captures: DataFrame) -> DataFrame:
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
-    df = df.withColumn("_cs", used_cards())
     out = df.select(
         "capture_id",
-        card_list(F.col("_cs"), VETS_TITLE).alias("veterinarians"),
-        card_list(F.col("_cs"), SPECIES_TITLE).alias("species"),
+        card_list(F.col("used"), VETS_TITLE).alias("veterinarians"),
+        card_list(F.col("used"), SPECIES_TITLE).alias("species"),
     )
     return once_per_capture(out)
 
 
-def hours_entries(page="page") -> Column:
+def hours_entries(cs="cards") -> Column:
     """Opening hours of the last hours card as ordered day to hours entries (a repeated day keeps
     its first position and its last hours); NULL when any hours card has a short row or the last
     one has no table."""
-    cs = cards(page)
+    cs = F.col(cs) if isinstance(cs, str) else cs
     hours = F.filter(cs, lambda c: c["title"] == HOURS_TITLE)
     last = F.try_element_at(hours, F.lit(-1))
     broken = F.exists(hours, lambda c: c["bad_hours"])
@@ -168,7 +173,7 @@ def hospital_hours(captures: DataFrame) -> DataFrame:
 
 def mission_text(captures: DataFrame) -> DataFrame:
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
-    card = last_titled(used_cards(), MISSION_TITLE)
+    card = last_titled(F.col("used"), MISSION_TITLE)
     df = df.select("capture_id", card.alias("c")).filter(F.col("c").isNotNull())
     out = df.select("capture_id", F.coalesce(strip(F.col("c")["paragraph"]), F.lit("N/A")).alias("mission"))
     return once_per_capture(out)
@@ -202,7 +207,7 @@ def open_minutes(hours: Column) -> Column:
 
 def weekly_open_hours(captures: DataFrame) -> DataFrame:
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
-    last = last_titled(cards(), HOURS_TITLE)
+    last = last_titled(F.col("cards"), HOURS_TITLE)
     df = df.select("capture_id", last["rows"].alias("rows")).filter(
         F.col("rows").isNotNull() & F.forall("rows", lambda r: F.size(r) >= 2)
     )
@@ -217,7 +222,7 @@ def weekly_open_hours(captures: DataFrame) -> DataFrame:
     return once_per_capture(out)
 
 
-def detail_record(page="page") -> list[Column]:
+def detail_record(page="page", cards_col="cards", used_col="used") -> list[Column]:
     """Every field a detail page writes, NULL where it writes nothing, with an error marker.
 
     Fields are written in page order and an error stops the page: a page without a contact card
@@ -229,8 +234,8 @@ def detail_record(page="page") -> list[Column]:
     contact = F.coalesce(has_contact(p), F.lit(False))
     socials_ok = contact & social_ok(p)
     below_ok = socials_ok & F.coalesce(p["below"], F.lit(False))
-    broken = F.coalesce(F.exists(cards(p), lambda c: c["bad_hours"]), F.lit(False))
-    cs = used_cards(p)
+    broken = F.coalesce(F.exists(F.col(cards_col), lambda c: c["bad_hours"]), F.lit(False))
+    cs = F.col(used_col)
     hours_card = last_titled(cs, HOURS_TITLE)
     mission_card = last_titled(cs, MISSION_TITLE)
     error = (

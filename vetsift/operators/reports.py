@@ -219,7 +219,7 @@ def social_platform_counts(captures: DataFrame) -> DataFrame:
 
 def _card_items(captures: DataFrame, title: str) -> DataFrame:
     pages = D.detail_pages(captures, dedup=False).filter(F.col("page")["below"])
-    items = D.card_list(D.used_cards(), title)
+    items = D.card_list(F.col("used"), title)
     return pages.select("entry_id", "hospital", F.explode(items).alias("item")).distinct()
 
 

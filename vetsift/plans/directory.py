@@ -186,3 +186,31 @@ def phone_override_conflicts(captures: DataFrame) -> DataFrame:
     return df.filter(F.col("detail_phone").isNotNull() & ~F.col("detail_phone").eqNullSafe(F.col("phone"))).select(
         "entry_id", "run_id", "capture_id", "pos", "name", F.col("phone").alias("search_phone"), "detail_phone"
     )
+
+
+def write_exports(captures: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
+    """Write one workbook per added city run under ``folder``, partitioned by country and state
+    (``country=<c>/State=<s>/<file_name>``): a header row and the 16 text columns, rows in array
+    order. Returns the listing with each written path."""
+    from vetsift.sources.workbooks import write_workbooks
+
+    export = build_directory(captures, ledger)
+    listing = export_listing(captures, ledger)
+    places = ledger.select("entry_id", "country", F.col("state").alias("_state"))
+    rows = export.join(listing.select("entry_id", "run_id", "file_name"), ["entry_id", "run_id"]).join(places, "entry_id")
+    rows = rows.withColumn(
+        "_path",
+        F.concat(
+            F.lit("country="), F.regexp_replace("country", "[/\\\\]", "-"),
+            F.lit("/State="), F.regexp_replace("_state", "[/\\\\]", "-"),
+            F.lit("/"), F.col("file_name"),
+        ),
+    ).withColumn("_sheet", F.lit("Sheet1"))
+    written = write_workbooks(rows, folder, "_path", "_sheet", "pos", EXPORT_COLUMNS)
+    return listing.join(
+        rows.select("entry_id", "run_id", "_path").distinct().join(
+            written.select(F.col("file").alias("path"), F.element_at(F.split("file", "/"), -1).alias("_name")),
+            F.col("_path").endswith(F.col("_name")) & F.col("path").endswith(F.col("_path")),
+        ),
+        ["entry_id", "run_id"],
+    ).select("entry_id", "run_id", "file_name", "row_count", "path")

@@ -386,3 +386,23 @@ def incremental_directory_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.directory_stream(
         spark, _stream_source(root), _ledger(spark, root), streams.state_root(spark, "directory")
     )
+
+
+def orphan_detail_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Detail pages whose listed name matches no location of their run's search page."""
+    return attempts.orphan_details(attempts.match_details(_captures(spark, root)))
+
+
+def unreadable_archive_days(spark: SparkSession, root: str) -> DataFrame:
+    """(day, key) whose current archive payload cannot be read, so it yields no entries."""
+    return archive.unreadable_archive_days(read_table(spark, root, "archive"))
+
+
+def repeated_capture_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """How many capture deliveries repeated an earlier one."""
+    return reports.repeated_deliveries(reports.dedup_captures(_captures(spark, root)))
+
+
+def export_directory_files_written(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the per-city export workbooks under ``folder`` and list them."""
+    return directory.write_exports(_captures(spark, root), _ledger(spark, root), folder)
