@@ -194,19 +194,32 @@ def read_ledger_workbooks(spark: SparkSession, folder: str, suffix: str = "input
     return files.mapInPandas(_ledger_rows, WORKBOOK_ROWS)
 
 
+def _filesystem(uri: str):
+    """A pyarrow filesystem and path for a local path, a ``file:`` URI or a remote URI
+    (``hdfs://``, ``s3://``, ``gs://`` ...), so executors can write to the shared folder."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        uri = "/" + uri[len("file:"):].lstrip("/")
+    if "://" not in uri:
+        return fs.LocalFileSystem(), os.path.abspath(uri)
+    return fs.FileSystem.from_uri(uri)
+
+
 def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str]):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        target = os.path.join(folder, str(pdf[name_col].iloc[0]))
+        filesystem, root = _filesystem(folder)
+        target = f"{root.rstrip('/')}/{pdf[name_col].iloc[0]}"
         sheets = []
         pdf = pdf.sort_values("_row", kind="stable")
         for sheet, part in pdf.groupby(sheet_col, sort=False):
             rows = [columns] + part[columns].astype(object).where(part[columns].notna(), None).values.tolist()
             sheets.append((str(sheet), rows))
-        os.makedirs(os.path.dirname(target), exist_ok=True)
+        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
         tmp = f"{target}.part-{os.getpid()}"
-        with open(tmp, "wb") as fh:
+        with filesystem.open_output_stream(tmp) as fh:
             fh.write(workbook_bytes(sheets))
-        os.replace(tmp, target)
+        filesystem.move(tmp, target)
         return pd.DataFrame({"file": [target], "rows": [len(pdf)]})
 
     return write
