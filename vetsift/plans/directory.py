@@ -207,10 +207,6 @@ def write_exports(captures: DataFrame, ledger: DataFrame, folder: str) -> DataFr
         ),
     ).withColumn("_sheet", F.lit("Sheet1"))
     written = write_workbooks(rows, folder, "_path", "_sheet", "pos", EXPORT_COLUMNS)
-    return listing.join(
-        rows.select("entry_id", "run_id", "_path").distinct().join(
-            written.select(F.col("file").alias("path"), F.element_at(F.split("file", "/"), -1).alias("_name")),
-            F.col("_path").endswith(F.col("_name")) & F.col("path").endswith(F.col("_path")),
-        ),
-        ["entry_id", "run_id"],
-    ).select("entry_id", "run_id", "file_name", "row_count", "path")
+    keys = rows.select("entry_id", "run_id", F.col("_path").alias("file")).distinct()
+    files = keys.join(written.select("file", "path"), "file").drop("file")
+    return listing.join(files, ["entry_id", "run_id"]).select("entry_id", "run_id", "file_name", "row_count", "path")

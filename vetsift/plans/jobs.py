@@ -323,8 +323,11 @@ def build_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_directory_files(spark: SparkSession, root: str) -> DataFrame:
-    """One export file per added city run, with its name and record count."""
-    return directory.export_listing(_captures(spark, root), _ledger(spark, root))
+    """Write one export workbook per added city run (into a fresh folder under the session's
+    checkpoint folder) and list each file with its name and record count."""
+    folder = streams.state_root(spark, "exports")
+    written = directory.write_exports(_captures(spark, root), _ledger(spark, root), folder)
+    return written.select("entry_id", "run_id", "file_name", "row_count")
 
 
 def standardize_records(spark: SparkSession, root: str) -> DataFrame:

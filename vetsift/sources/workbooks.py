@@ -16,14 +16,19 @@ from __future__ import annotations
 import io
 import os
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The per-file helpers travel with their tasks, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
@@ -220,7 +225,7 @@ def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str])
         with filesystem.open_output_stream(tmp) as fh:
             fh.write(workbook_bytes(sheets))
         filesystem.move(tmp, target)
-        return pd.DataFrame({"file": [target], "rows": [len(pdf)]})
+        return pd.DataFrame({"file": [str(pdf[name_col].iloc[0])], "path": [target], "rows": [len(pdf)]})
 
     return write
 
@@ -229,10 +234,11 @@ def write_workbooks(rows: DataFrame, folder: str, file_col: str, sheet_col: str,
                     columns: list[str]) -> DataFrame:
     """Write one workbook per value of ``file_col`` (a relative path under ``folder``), one sheet
     per value of ``sheet_col``, rows in ``order_col`` order under a header of ``columns``. Runs
-    one task per file; a retried task rewrites the same file. Returns (file, rows) per file."""
+    one task per file; a retried task rewrites the same file. Returns (file, path, rows) per
+    file, ``file`` being the value of ``file_col``."""
     df = rows.select(
         F.col(file_col).alias("_file"), F.col(sheet_col).alias("_sheet"), F.col(order_col).alias("_row"),
         *[F.col(f"`{c}`").cast("string").alias(c) for c in columns],
     )
     fn = _write_group(folder, "_file", "_sheet", columns)
-    return df.groupBy("_file").applyInPandas(fn, "file string, rows long")
+    return df.groupBy("_file").applyInPandas(fn, "file string, path string, rows long")
