@@ -46,3 +46,19 @@ def test_detail_attempts_stop_at_first_good_page(spark):
     ]
     out = attempts.resolve_detail_attempts(spark.createDataFrame(rows, CAPTURES_DDL)).collect()
     assert [(r.listed_name, r.attempts_used, r.good_capture_id) for r in out] == [("Oak", 3, 3)]
+
+
+def test_coverage_keeps_runs_with_an_empty_list(spark):
+    empty = search_page("You are here")
+    listed = ('<div class="hospital-locator">You are here<div id="hospitalLocatorResultsList">'
+              '<a class="recno-lookup"><strong>Oak</strong></a><a class="recno-lookup"> Elm </a></div></div>')
+    good = '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"></div></div><div id="HospitalLocatorDetailsBelowMap"></div>'
+    rows = [
+        capture(1, 1, "a", "search", empty, 0),
+        capture(2, 2, "b", "search", listed, 0),
+        capture(3, 2, "b", "detail", None, 1, listed_name="Oak"),
+        capture(4, 2, "b", "detail", good, 2, listed_name="Elm"),
+    ]
+    out = attempts.detail_coverage_per_city(spark.createDataFrame(rows, CAPTURES_DDL)).collect()
+    got = sorted((r.entry_id, r.listed, r.opened, r.good) for r in out)
+    assert got == [(1, 0, 0, 0), (2, 2, 2, 1)]

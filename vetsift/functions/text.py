@@ -91,7 +91,8 @@ def py_repr(c) -> Column:
         )
 
     body = F.array_join(F.transform(chars, esc), "")
-    return F.concat(quote, body, quote)
+    plain = ~s.rlike(_NON_PRINTABLE) & ~s.contains("\\") & ~(s.contains("'") & s.contains('"'))
+    return F.when(plain, F.concat(quote, s, quote)).otherwise(F.concat(quote, body, quote))
 
 
 def dict_text(entries) -> Column:

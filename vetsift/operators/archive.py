@@ -133,3 +133,23 @@ SELECT day, key, CAST(pos AS INTEGER) AS pos,
             THEN json_extract_string(e, '$.name') END AS name
 FROM el
 """
+
+# Reference SQL (DuckDB): names added or removed per key between consecutive readable days.
+ARCHIVE_DAY_DIFF_SQL = f"""
+WITH l AS (SELECT day, key, arg_max(payload, seq) AS payload FROM archive GROUP BY day, key),
+p AS (SELECT day, key, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM l
+      WHERE {_S.is_json_array("payload")}),
+ix AS (SELECT day, key, j, unnest(range(json_array_length(j)::BIGINT)) AS pos FROM p),
+el AS (SELECT day, key, json_extract(j, '$[' || pos || ']') AS e FROM ix),
+nm AS (SELECT day, key, {_S.strip("json_extract_string(e, '$.name')")} AS name FROM el
+       WHERE json_type(e) = 'OBJECT' AND json_type(json_extract(e, '$.name')) = 'VARCHAR'
+         AND strpos(json_extract_string(e, '$.name'), 'Your Location') = 0),
+d AS (SELECT p.day, p.key, coalesce(list_distinct(list(nm.name) FILTER (nm.name IS NOT NULL)), []) AS names
+      FROM p LEFT JOIN nm ON p.day = nm.day AND p.key = nm.key GROUP BY p.day, p.key),
+w AS (SELECT key, day, names, lag(names) OVER (PARTITION BY key ORDER BY day) AS prev FROM d)
+SELECT key, day, unnest(list_filter(names, lambda x: NOT list_contains(prev, x))) AS name, 'added' AS change
+FROM w WHERE prev IS NOT NULL
+UNION ALL
+SELECT key, day, unnest(list_filter(prev, lambda x: NOT list_contains(names, x))) AS name, 'removed' AS change
+FROM w WHERE prev IS NOT NULL
+"""

@@ -170,7 +170,10 @@ def detail_coverage_per_city(captures: DataFrame) -> DataFrame:
         pages.filter("has_div")
         .groupBy("entry_id", "run_id")
         .agg(F.min_by(F.col("page")["list_names"], F.struct("fetched_at", "capture_id")).alias("names"))
-        .select("entry_id", "run_id", F.explode(F.array_distinct(F.transform("names", lambda n: strip(n)))).alias("hospital"))
+        .select(
+            "entry_id", "run_id",
+            F.explode_outer(F.array_distinct(F.transform("names", lambda n: strip(n)))).alias("hospital"),
+        )
     )
     opened = (
         detail_attempts(captures)
@@ -179,7 +182,7 @@ def detail_coverage_per_city(captures: DataFrame) -> DataFrame:
     )
     joined = listed.join(opened, ["entry_id", "run_id", "hospital"], "left")
     return joined.groupBy("entry_id", "run_id").agg(
-        F.count("*").alias("listed"),
+        F.count("hospital").alias("listed"),
         F.count("good").alias("opened"),
         F.sum(F.coalesce(F.col("good"), F.lit(0))).cast("long").alias("good"),
     )

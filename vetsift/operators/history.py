@@ -44,10 +44,54 @@ def merge_sightings(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).dropDuplicates(["entry_id", "name", "capture_id"])
 
 
+def change_versions(seen: DataFrame) -> DataFrame:
+    """Versions of (address, phone) per hospital from its sightings, without sorting a whole
+    hospital's history in one task.
+
+    Sightings are ordered within (hospital, day); a small per-day summary (at most one row per
+    hospital and calendar day) carries the previous day's last value, the running count of
+    versions and the next day's first version start, and is joined back to each day's boundary
+    rows. A hospital seen in a third of all captures is still split by day.
+    """
+    h = ["entry_id", "name"]
+    order = F.struct("fetched_at", "capture_id")
+    value = F.struct("address", "phone")
+    rows = seen.withColumn("day", F.to_date("fetched_at"))
+    in_day = Window.partitionBy(*h, "day").orderBy("fetched_at", "capture_id")
+    rows = rows.withColumn("prev_in_day", F.lag(value).over(in_day))
+    days = rows.groupBy(*h, "day").agg(F.max_by(value, order).alias("last_value"))
+    by_day = Window.partitionBy(*h).orderBy("day")
+    days = days.withColumn("prev_day_value", F.lag("last_value").over(by_day)).drop("last_value")
+    rows = rows.join(days, [*h, "day"])
+    prev = F.when(F.col("prev_in_day").isNotNull(), F.col("prev_in_day")).otherwise(F.col("prev_day_value"))
+    same = F.col("address").eqNullSafe(prev["address"]) & F.col("phone").eqNullSafe(prev["phone"])
+    starts = rows.filter(prev.isNull() | ~same).select(*h, "day", "fetched_at", "capture_id", "address", "phone")
+    starts = starts.withColumn("n_in_day", F.row_number().over(in_day))
+    starts = starts.withColumn("next_in_day", F.lead("fetched_at").over(in_day))
+    per_day = starts.groupBy(*h, "day").agg(
+        F.count("*").alias("n"), F.min_by("fetched_at", order).alias("first_start")
+    )
+    per_day = per_day.withColumn(
+        "before", F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("next_day_start", F.lead("first_start").over(by_day))
+    out = starts.join(per_day.select(*h, "day", "before", "next_day_start"), [*h, "day"])
+    return out.select(
+        *h,
+        (F.col("before") + F.col("n_in_day")).cast("int").alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.coalesce("next_in_day", "next_day_start").alias("valid_to"),
+        "address", "phone",
+    )
+
+
 def hospital_change_history(captures: DataFrame) -> DataFrame:
     """Dated versions of each hospital's (address, phone): a version starts at its first capture
     and whenever the pair differs from the previous capture's (NULL equals NULL)."""
-    seen = sightings(captures)
+    return change_versions(sightings(captures))
+
+
+def change_versions_by_window(seen: DataFrame) -> DataFrame:
+    """The same versions with one window per hospital; simple, used to check the split form."""
     w = Window.partitionBy("entry_id", "name").orderBy("fetched_at", "capture_id")
     prev = F.lag(F.struct("address", "phone")).over(w)
     first = F.row_number().over(w) == 1
@@ -55,11 +99,10 @@ def hospital_change_history(captures: DataFrame) -> DataFrame:
         "starts",
         first | ~(F.col("address").eqNullSafe(prev["address"]) & F.col("phone").eqNullSafe(prev["phone"])),
     ).filter("starts")
-    v = Window.partitionBy("entry_id", "name").orderBy("fetched_at", "capture_id")
     return changed.select(
         "entry_id", "name",
-        F.row_number().over(v).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(v).alias("valid_to"),
+        F.lead("fetched_at").over(w).alias("valid_to"),
         "address", "phone",
     )

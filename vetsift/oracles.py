@@ -25,6 +25,7 @@ ORACLE_SQL: dict[str, str] = {
     "nearest_hospitals_top5": geo.NEAREST_HOSPITALS_TOP5_SQL,
     "archive_corrupt_report": archive.ARCHIVE_CORRUPT_REPORT_SQL,
     "archive_entries": archive.ARCHIVE_ENTRIES_SQL,
+    "archive_day_diff": archive.ARCHIVE_DAY_DIFF_SQL,
     "embedded_locations_json": search.EMBEDDED_LOCATIONS_JSON_SQL,
     "raw_location_entries": search.RAW_LOCATION_ENTRIES_SQL,
 }

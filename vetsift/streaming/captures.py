@@ -26,6 +26,10 @@ from vetsift.session import checkpoint_dir, prepare
 from vetsift.sources import versions
 from vetsift.sources.tables import SCHEMAS
 
+FACTS_SCHEMA = (
+    "entry_id bigint, run_id string, capture_id bigint, fetched_at timestamp_ntz, page_class string, "
+    "ok boolean, batch bigint, run_day string"
+)
 OUTCOMES_SCHEMA = (
     "entry_id bigint, run_id string, status string, reason string, attempts int, "
     "first_at timestamp_ntz, first_capture_id bigint"
@@ -71,6 +75,12 @@ def _batches(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:012d}"
 
 
+def run_day(run_id="run_id"):
+    """The crawl day a run id starts with (``YYYYMMDD-k``); stores of per-run rows are
+    partitioned by it, so a batch reads back only the days it touched."""
+    return F.substring(F.col(run_id), 1, 8)
+
+
 def daily_capture_counts(spark: SparkSession, source: str, state: str) -> DataFrame:
     """Page loads per day and kind: distinct captures and failed loads. A complete-mode streaming
     aggregation over deduplicated captures; each batch writes the full result as a version."""
@@ -119,10 +129,13 @@ def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str)
 
     def batch(df: DataFrame, bid: int) -> None:
         searches = df.filter(F.col("kind") == "search")
-        T.search_facts(searches).write.mode("overwrite").parquet(_batches(facts_base, bid))
-        facts = spark.read.parquet(facts_base).filter(F.col("batch") <= bid).drop("batch")
-        touched = searches.select("entry_id", "run_id").distinct()
-        fresh = T.outcomes_from_facts(facts.join(touched, ["entry_id", "run_id"], "left_semi"))
+        T.search_facts(searches).withColumn("run_day", run_day()).write.mode("overwrite").partitionBy(
+            "run_day"
+        ).parquet(_batches(facts_base, bid))
+        facts = spark.read.schema(FACTS_SCHEMA).parquet(facts_base).filter(F.col("batch") <= bid).drop("batch")
+        touched = searches.select("entry_id", "run_id", run_day().alias("run_day")).distinct()
+        mine = facts.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
+        fresh = T.outcomes_from_facts(mine)
         prev = versions.read_latest(spark, outcomes_base, before=bid, schema=OUTCOMES_SCHEMA)
         kept_added = prev.filter(F.col("status") == T.ADDED)
         fresh = fresh.join(kept_added.select("entry_id", "run_id"), ["entry_id", "run_id"], "left_anti")
@@ -189,10 +202,12 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
     landed, export = f"{state}/captures", f"{state}/export"
 
     def batch(df: DataFrame, bid: int) -> None:
-        df.write.mode("overwrite").parquet(_batches(landed, bid))
-        touched = df.select("entry_id", "run_id").distinct()
-        caps = spark.read.schema(SCHEMAS["captures"] + ", batch bigint").parquet(landed)
-        caps = caps.filter(F.col("batch") <= bid).drop("batch").join(touched, ["entry_id", "run_id"], "left_semi")
+        df.withColumn("run_day", run_day()).write.mode("overwrite").partitionBy("run_day").parquet(_batches(landed, bid))
+        touched = df.select("entry_id", "run_id", run_day().alias("run_day")).distinct()
+        caps = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
+        caps = caps.filter(F.col("batch") <= bid).drop("batch")
+        caps = caps.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
+        touched = touched.drop("run_day")
         rebuilt = directory.build_directory(caps, ledger)
         prev = versions.read_latest(spark, export, before=bid, schema=EXPORT_SCHEMA)
         kept = prev.join(touched, ["entry_id", "run_id"], "left_anti")
