@@ -153,3 +153,11 @@ UNION ALL
 SELECT key, day, unnest(list_filter(prev, lambda x: NOT list_contains(names, x))) AS name, 'removed' AS change
 FROM w WHERE prev IS NOT NULL
 """
+
+# Reference SQL (DuckDB): (day, key) whose latest payload cannot be read.
+UNREADABLE_ARCHIVE_DAYS_SQL = f"""
+WITH l AS (SELECT day, key, max(seq) AS seq, arg_max(payload, seq) AS payload FROM archive GROUP BY day, key)
+SELECT day, key, seq,
+       CASE WHEN payload IS NULL THEN 'null' WHEN trim(payload, {_WS}) = '' THEN 'empty' ELSE 'invalid' END AS problem
+FROM l WHERE NOT {_S.is_json_array("payload")}
+"""

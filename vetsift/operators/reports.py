@@ -308,3 +308,8 @@ SELECT {_S.strip("json_extract_string(e, '$.name')")} AS name, json_extract_stri
 FROM ob WHERE json_type(json_extract(e, '$.name')) = 'VARCHAR' AND json_type(json_extract(e, '$.address')) = 'VARCHAR'
 GROUP BY ALL HAVING count(DISTINCT entry_id) >= 2
 """
+
+# Reference SQL (DuckDB): deliveries that repeated an earlier capture_id.
+REPEATED_CAPTURE_DELIVERIES_SQL = """
+SELECT CAST(count(*) - count(DISTINCT capture_id) AS BIGINT) AS repeated_deliveries FROM captures
+"""

@@ -2,6 +2,7 @@
 
 from vetsift.operators import archive, geo, ledger, reports, search
 from vetsift.sources import inputs
+from vetsift.streaming import captures as streams
 
 ORACLE_SQL: dict[str, str] = {
     "pending_cities": ledger.PENDING_CITIES_SQL,
@@ -26,6 +27,9 @@ ORACLE_SQL: dict[str, str] = {
     "archive_corrupt_report": archive.ARCHIVE_CORRUPT_REPORT_SQL,
     "archive_entries": archive.ARCHIVE_ENTRIES_SQL,
     "archive_day_diff": archive.ARCHIVE_DAY_DIFF_SQL,
+    "unreadable_archive_days": archive.UNREADABLE_ARCHIVE_DAYS_SQL,
+    "repeated_capture_deliveries": reports.REPEATED_CAPTURE_DELIVERIES_SQL,
+    "stream_daily_capture_counts": streams.DAILY_CAPTURE_COUNTS_SQL,
     "embedded_locations_json": search.EMBEDDED_LOCATIONS_JSON_SQL,
     "raw_location_entries": search.RAW_LOCATION_ENTRIES_SQL,
 }

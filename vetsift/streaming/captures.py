@@ -216,3 +216,11 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
     return versions.read_latest(spark, export, schema=EXPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB): the daily counts a caught-up stream ends with.
+DAILY_CAPTURE_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT capture_id, fetched_at, kind, html IS NULL AS failed FROM captures)
+SELECT CAST(fetched_at AS DATE) AS day, kind, count(*) AS captures, count(*) FILTER (failed) AS failed_loads
+FROM d GROUP BY ALL
+"""
