@@ -15,21 +15,7 @@ from vetsift.sources import html_facts
 cloudpickle.register_pickle_by_value(html_facts)
 
 
-def spread_pages(df: DataFrame, key: str = "capture_id") -> DataFrame:
-    """Spread pages over every core when the scan gives fewer partitions than the session's
-    parallelism (a few large row groups can put every page in one task).
-
-    Large inputs split into many partitions and are left as they are, so pages are only ever
-    shuffled when there are few of them. Hashing on ``capture_id`` also puts the copies of a
-    capture together."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and key in df.columns:
-        return df.repartition(target, key)
-    return df
-
-
 def _with_facts(df: DataFrame, kind: str, html_col: str, out_col: str) -> DataFrame:
-    df = spread_pages(df)
     ddl = html_facts.SEARCH_DDL if kind == "search" else html_facts.DETAIL_DDL
     fields = [f for f in df.schema.fields if f.name != html_col]
     schema = StructType(fields + [StructField(out_col, DataType.fromDDL(ddl), True)])

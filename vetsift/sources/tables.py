@@ -25,12 +25,28 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema. Captured pages are spread over the cores when
+    the scan gives too few splits (see ``spread_pages``)."""
     prepare(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread_pages(df) if name == "captures" else df
+
+
+def spread_pages(scan: DataFrame, key: str = "capture_id") -> DataFrame:
+    """Spread a scan of pages over every core when it gives fewer partitions than the session's
+    parallelism (a file with a single row group puts every page in one task).
+
+    Large inputs split into many partitions and are left as they are, so pages are only ever
+    shuffled when there are few of them. Hashing on ``capture_id`` also puts the copies of a
+    capture together. Call it on a plain scan: counting partitions plans the scan only.
+    """
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target, key)
+    return scan
 
 
 def once_per_capture(df: DataFrame) -> DataFrame:
