@@ -74,3 +74,14 @@ def test_routing_writes_separate_outputs(spark, scratch):
     verdicts = {r.capture_id: r.verdict for r in validate.validate_captures(caps).collect()}
     assert verdicts == {1: "accepted", 2: "quarantined", 3: "accepted", 4: "failed"}
     assert validate.validate_captures(caps).filter(F.col("verdict") == "skipped").count() == 0
+
+
+def test_run_batch_writes_every_output(spark, scratch, data_root):
+    from vetsift.plans.batch import run_batch
+
+    out = os.path.join(scratch, f"batch-{uuid.uuid4().hex}")
+    result = run_batch(spark, os.path.join(data_root, "sf0.001"), out, os.path.join(out, "ledger"), os.path.join(out, "archive"))
+    assert result["ledger_version"] == 1 and result["export_files"] > 0
+    for part in ("export", "workbooks", "outcomes", "accepted", "quarantine", "archive", "ledger"):
+        assert os.path.isdir(os.path.join(out, part)), part
+    assert spark.read.parquet(os.path.join(out, "export")).count() > 0

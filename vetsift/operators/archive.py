@@ -97,11 +97,14 @@ def upsert_archive(old: DataFrame, new: DataFrame) -> DataFrame:
     ).select("day", "key", "w.country", "w.payload", (F.col("w.is_new") == 1).alias("is_new"))
 
 
-def write_archive(merged: DataFrame, path: str) -> None:
+def write_archive(merged: DataFrame, path: str, only_new_days: bool = True) -> None:
     """Write the archive partitioned by day, replacing only the days that received new payloads
-    (dynamic partition overwrite); other days, unreadable payloads included, stay untouched."""
-    touched = merged.filter("is_new").select("day").distinct()
-    rows = merged.join(touched, "day", "left_semi").drop("is_new")
+    (dynamic partition overwrite); other days, unreadable payloads included, stay untouched.
+    ``only_new_days=False`` writes every day, for a first write to an empty folder."""
+    rows = merged.drop("is_new")
+    if only_new_days:
+        touched = merged.filter("is_new").select("day").distinct()
+        rows = merged.join(touched, "day", "left_semi").drop("is_new")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -77,7 +77,8 @@ def _batches(base: str, batch_id: int) -> str:
 
 def run_day(run_id="run_id"):
     """The crawl day a run id starts with (``YYYYMMDD-k``); stores of per-run rows are
-    partitioned by it, so a batch reads back only the days it touched."""
+    partitioned by it, so a batch reads back only the days it touched. Each batch is clustered
+    by day before writing, giving one file per batch and day."""
     return F.substring(F.col(run_id), 1, 8)
 
 
@@ -113,7 +114,7 @@ def quarantine(spark: SparkSession, source: str, state: str) -> DataFrame:
 
 
 def _read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    fs, p, _ = versions._fs(spark, base)
+    fs, p, _ = versions.filesystem(spark, base)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     names = [f.split()[0] for f in schema.split(",")]
@@ -128,10 +129,10 @@ def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str)
     facts_base, outcomes_base, ledger_base = f"{state}/facts", f"{state}/outcomes", f"{state}/ledger"
 
     def batch(df: DataFrame, bid: int) -> None:
+        df = df.persist()
         searches = df.filter(F.col("kind") == "search")
-        T.search_facts(searches).withColumn("run_day", run_day()).write.mode("overwrite").partitionBy(
-            "run_day"
-        ).parquet(_batches(facts_base, bid))
+        facts_now = T.search_facts(searches).withColumn("run_day", run_day())
+        facts_now.repartition("run_day").write.mode("overwrite").partitionBy("run_day").parquet(_batches(facts_base, bid))
         facts = spark.read.schema(FACTS_SCHEMA).parquet(facts_base).filter(F.col("batch") <= bid).drop("batch")
         touched = searches.select("entry_id", "run_id", run_day().alias("run_day")).distinct()
         mine = facts.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
@@ -144,6 +145,7 @@ def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str)
         versions.write_version(current, outcomes_base, bid)
         latest = versions.read_latest(spark, outcomes_base)
         versions.write_version(update_ledger(ledger, latest), ledger_base, bid)
+        df.unpersist()
 
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
@@ -164,18 +166,19 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         "key", "country", "payload", F.lit(0).alias("prio"), F.lit(None).cast("timestamp_ntz").alias("at"),
         F.col("seq").alias("id"), "day",
     )
-    fs, path, _ = versions._fs(spark, table)
+    fs, path, _ = versions.filesystem(spark, table)
     if not fs.exists(path):
         start.write.partitionBy("day").parquet(table)
 
     def batch(df: DataFrame, bid: int) -> None:
-        new = A.new_payloads(df, ledger).select(
+        new = A.new_payloads(df.persist(), ledger).select(
             "key", "country", "payload", F.lit(1).alias("prio"), F.col("fetched_at").alias("at"),
             F.col("capture_id").alias("id"), "day",
         ).persist()
         days = new.select("day").distinct()
         if days.isEmpty():
             new.unpersist()
+            df.unpersist()
             return
         current = spark.read.schema(ARCHIVE_STATE).parquet(table).join(days, "day", "left_semi")
         merged = current.unionByName(new).groupBy("day", "key").agg(
@@ -184,6 +187,7 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         merged = merged.checkpoint(eager=True)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
         new.unpersist()
+        df.unpersist()
 
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
@@ -202,8 +206,13 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
     landed, export = f"{state}/captures", f"{state}/export"
 
     def batch(df: DataFrame, bid: int) -> None:
-        df.withColumn("run_day", run_day()).write.mode("overwrite").partitionBy("run_day").parquet(_batches(landed, bid))
-        touched = df.select("entry_id", "run_id", run_day().alias("run_day")).distinct()
+        df = df.persist()
+        # pages are not shuffled here: a micro-batch spans few crawl days, so each task writes
+        # few day folders
+        df.withColumn("run_day", run_day()).write.mode("overwrite").partitionBy("run_day").parquet(
+            _batches(landed, bid)
+        )
+        touched = df.select("entry_id", "run_id", run_day().alias("run_day")).distinct().persist()
         caps = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
         caps = caps.filter(F.col("batch") <= bid).drop("batch")
         caps = caps.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
@@ -212,6 +221,8 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
         prev = versions.read_latest(spark, export, before=bid, schema=EXPORT_SCHEMA)
         kept = prev.join(touched, ["entry_id", "run_id"], "left_anti")
         versions.write_version(kept.unionByName(rebuilt), export, bid)
+        touched.unpersist()
+        df.unpersist()
 
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
