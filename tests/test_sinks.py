@@ -85,3 +85,32 @@ def test_run_batch_writes_every_output(spark, scratch, data_root):
     for part in ("export", "workbooks", "outcomes", "accepted", "quarantine", "archive", "ledger"):
         assert os.path.isdir(os.path.join(out, part)), part
     assert spark.read.parquet(os.path.join(out, "export")).count() > 0
+
+
+def test_daily_json_files_read_back(spark, scratch):
+    from vetsift.operators.archive import read_daily_json, unreadable_daily_json
+
+    folder = os.path.join(scratch, f"json-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "locations_json_20240301.json"), "w", encoding="utf-8") as fh:
+        fh.write('{\n    "o\'fallon_IL": [{"name": "Your Location"}, {"name": "Oak Vet", "lat": 38.6}],\n    "nome_AK": []\n}')
+    with open(os.path.join(folder, "locations_json_20240302.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"o\'fallon_IL": [')  # made up for the test: a truncated file
+    rows = sorted((str(r.day), r.key, r.payload) for r in read_daily_json(spark, folder).collect())
+    assert rows == [
+        ("2024-03-01", "nome_AK", "[]"),
+        ("2024-03-01", "o'fallon_IL", '[{"name":"Your Location"},{"lat":38.6,"name":"Oak Vet"}]'),
+    ]
+    assert [r.path.endswith("20240302.json") for r in unreadable_daily_json(spark, folder).collect()] == [True]
+
+
+def test_fill_blanks_and_append(spark):
+    from vetsift.operators.ledger import fill_blanks
+    from vetsift.plans.directory import append_records
+
+    ledger = spark.createDataFrame([ledger_row(1, "a", "IL", None)], LEDGER_DDL)
+    assert fill_blanks(ledger).first().data == ""
+    a = spark.createDataFrame([("Oak", "1 St")], "Name string, Address string")
+    b = spark.createDataFrame([("Elm", "x")], "Name string, Website string")
+    out = append_records(a, b).orderBy("Name").collect()
+    assert [tuple(r) for r in out] == [("Elm", None, "x"), ("Oak", "1 St", None)]

@@ -12,6 +12,33 @@ from vetsift.functions.text import strip
 from vetsift.operators.search import search_pages
 
 
+# Day-named archive files: one JSON object per day, ``{city}_{state}`` to the raw array.
+DAILY_FILE_PATTERN = r"locations_json_(\d{8})\.json$"
+
+
+def read_daily_json(spark, folder: str) -> DataFrame:
+    """Archive rows (day, key, payload) from day-named JSON files. Each file is read whole (one
+    row per file) and split into its keys natively; an unreadable or corrupt file gives no rows
+    and is listed by ``unreadable_daily_json`` instead of being overwritten."""
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value")
+    )
+    day = F.to_date(F.regexp_extract("path", DAILY_FILE_PATTERN, 1), "yyyyMMdd")
+    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    return files.select(day.alias("day"), F.explode(obj).alias("key", "v")).select(
+        "day", "key", F.to_json("v").alias("payload")
+    )
+
+
+def unreadable_daily_json(spark, folder: str) -> DataFrame:
+    """Day-named archive files that are not a JSON object."""
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value")
+    )
+    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    return files.filter(obj.isNull()).select("path")
+
+
 def latest_rows(archive: DataFrame) -> DataFrame:
     """The last write (largest seq) of each (day, key), with its country and payload as stored."""
     return archive.groupBy("day", "key").agg(
