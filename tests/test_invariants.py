@@ -61,3 +61,26 @@ def test_copies_never_double_count(spark, data_root):
     doubled = caps.unionByName(caps)
     assert rows_of(search.search_locations(caps)) == rows_of(search.search_locations(doubled))
     assert rows_of(attempts.city_outcomes(caps)) == rows_of(attempts.city_outcomes(doubled))
+
+
+def test_late_captures_with_sparse_ids_match_a_global_scan(spark):
+    import datetime
+    import random
+
+    from pyspark.sql import Window
+    from vetsift.operators import reports
+
+    rnd = random.Random(5)
+    base = datetime.datetime(2024, 1, 1)
+    ids = sorted(rnd.sample(range(1, 1 << 62), 400))
+    rows = []
+    for i, cid in enumerate(ids):
+        lag = rnd.randint(30, 200) if rnd.random() < 0.05 else 0
+        rows.append((cid, 1, "r", "search", None, base + datetime.timedelta(hours=i - lag), None, None))
+    caps = spark.createDataFrame(rows, "capture_id bigint, entry_id bigint, run_id string, kind string, listed_name string, fetched_at timestamp_ntz, html string, fetch_error string")
+    got = rows_of(reports.late_capture_report(caps, buckets=16))
+    w = Window.orderBy("capture_id").rowsBetween(Window.unboundedPreceding, -1)
+    brute = caps.withColumn("seen", F.max("fetched_at").over(w)).withColumn(
+        "lag_seconds", F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("seen"))
+    ).filter("lag_seconds > 86400").select("capture_id", "entry_id", "kind", "fetched_at", "lag_seconds")
+    assert got == rows_of(brute) and len(got) > 0

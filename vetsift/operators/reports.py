@@ -6,6 +6,7 @@ that are joined to the ledger are reduced to one row per city first, so the join
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from vetsift.operators import details as D
 from vetsift.operators.search import location_elements, not_origin
 from vetsift.sources.tables import once_per_capture
 
-# Width of the capture-id buckets the late-arrival scan runs in; each bucket is sorted in one task.
-LATE_BUCKET = 1 << 20
+# Number of capture-id ranges the late-arrival scan is cut into; each range is sorted in one task.
+LATE_BUCKETS = 1024
 ONE_DAY_SECONDS = 86400
 
 
@@ -88,21 +89,29 @@ def fetch_error_summary(captures: DataFrame) -> DataFrame:
     )
 
 
-def late_capture_report(captures: DataFrame, bucket: int = LATE_BUCKET) -> DataFrame:
+def late_capture_report(captures: DataFrame, buckets: int = LATE_BUCKETS) -> DataFrame:
     """Captures loaded more than a day before the latest capture that arrived ahead of them.
 
-    Arrival order is capture-id order. The running maximum is computed in fixed-width id buckets
-    (each at most ``bucket`` distinct ids, sorted in one task) plus a small table of bucket
-    maxima, instead of one global window that would put every row in a single task.
+    Arrival order is capture-id order. Instead of one global window (every row in one task), the
+    ids are cut into ``buckets`` ranges at approximate quantiles (a list of at most ``buckets``
+    numbers on the driver); the running maximum is taken inside each range, and a table of one
+    row per range carries the maximum of all earlier ranges. Ranges are contiguous in id order,
+    so the result is exact whatever the ids look like.
     """
     df = once_per_capture(captures.select("capture_id", "entry_id", "kind", "fetched_at"))
-    df = df.withColumn("bucket", F.floor(F.col("capture_id") / bucket))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile("capture_id", probs, 1.0 / (4 * buckets))))
+    bucketizer = Bucketizer(
+        splits=[-float("inf")] + [float(c) for c in cuts] + [float("inf")],
+        inputCol="_id", outputCol="bucket", handleInvalid="keep",
+    )
+    df = bucketizer.transform(df.withColumn("_id", F.col("capture_id").cast("double"))).drop("_id")
     within = Window.partitionBy("bucket").orderBy("capture_id").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("seen_in_bucket", F.max("fetched_at").over(within))
     maxima = df.groupBy("bucket").agg(F.max("fetched_at").alias("bucket_max"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.withColumn("seen_before", F.max("bucket_max").over(before)).select("bucket", "seen_before")
-    df = df.join(F.broadcast(prefix), "bucket")
+    df = df.join(prefix, "bucket")
     seen = F.greatest("seen_in_bucket", "seen_before")
     df = df.withColumn("lag_seconds", seconds_between(seen, F.col("fetched_at")))
     return df.filter(F.col("lag_seconds") > ONE_DAY_SECONDS).select(
