@@ -43,12 +43,17 @@ def spread_pages(scan: DataFrame, key: str = "capture_id") -> DataFrame:
     shuffled when there are few of them. Hashing on ``capture_id`` also puts the copies of a
     capture together. Call it on a plain scan: counting partitions plans the scan only.
     """
-    target = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < target:
-        return scan.repartition(target, key)
+    if too_few_splits(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
     return scan
 
 
+def too_few_splits(scan: DataFrame) -> bool:
+    """Whether a plain scan gives fewer partitions than the session's parallelism (planning
+    only: call it on a scan, not on a plan with shuffles)."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def once_per_capture(df: DataFrame) -> DataFrame:
     """Keep one row per ``capture_id``.
 

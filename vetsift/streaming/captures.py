@@ -24,7 +24,7 @@ from vetsift.operators.ledger import update_ledger
 from vetsift.plans import directory
 from vetsift.session import checkpoint_dir, prepare
 from vetsift.sources import versions
-from vetsift.sources.tables import SCHEMAS
+from vetsift.sources.tables import SCHEMAS, too_few_splits
 
 FACTS_SCHEMA = (
     "entry_id bigint, run_id string, capture_id bigint, fetched_at timestamp_ntz, page_class string, "
@@ -213,9 +213,11 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
             _batches(landed, bid)
         )
         touched = df.select("entry_id", "run_id", run_day().alias("run_day")).distinct().persist()
-        caps = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
-        caps = caps.filter(F.col("batch") <= bid).drop("batch")
+        scan = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
+        caps = scan.filter(F.col("batch") <= bid).drop("batch")
         caps = caps.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
+        if too_few_splits(scan):
+            caps = caps.repartition(spark.sparkContext.defaultParallelism, "capture_id")
         touched = touched.drop("run_day")
         rebuilt = directory.build_directory(caps, ledger)
         prev = versions.read_latest(spark, export, before=bid, schema=EXPORT_SCHEMA)
