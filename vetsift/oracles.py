@@ -9,6 +9,7 @@ ORACLE_SQL: dict[str, str] = {
     "search_requests": ledger.SEARCH_REQUESTS_SQL,
     "ledger_status_summary": ledger.LEDGER_STATUS_SUMMARY_SQL,
     "repeated_work_list_cities": ledger.REPEATED_WORK_LIST_CITIES_SQL,
+    "city_title_case": ledger.CITY_TITLE_CASE_SQL,
     "discover_input_files": inputs.DISCOVER_INPUT_FILES_SQL,
     "first_input_file": inputs.FIRST_INPUT_FILE_SQL,
     "city_run_timeline": reports.CITY_RUN_TIMELINE_SQL,
