@@ -7,10 +7,11 @@ Every job takes ``(spark, root)`` where ``root`` is the folder holding ``ledger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
-from vetsift.plans import directory
-from vetsift.sources import inputs
+from vetsift.plans import directory, ledger_store
+from vetsift.sources import inputs, versions
 from vetsift.sources.tables import read_table, table_path
 from vetsift.streaming import captures as streams
 
@@ -131,9 +132,12 @@ def requeue_blocked_cities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger with each pending city's status written back from its crawl runs."""
-    outcomes = attempts.run_outcomes(_captures(spark, root))
-    return ledger.update_ledger(_ledger(spark, root), outcomes)
+    """The ledger with each pending city's status written back from its crawl runs, committed as
+    a new complete version after a backup of the ledger as it was (in a fresh folder under the
+    session's checkpoint folder), and read back from that version."""
+    base = streams.state_root(spark, "ledger")
+    version = ledger_store.commit_ledger(spark, base, _captures(spark, root), initial=_ledger(spark, root))
+    return spark.read.parquet(versions.version_path(base, version))
 
 
 def pending_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -278,15 +282,28 @@ def archive_day_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The archive with newly captured arrays merged in: per day and key the latest wins."""
+    """The archive with newly captured arrays merged in: per day and key the latest wins. The
+    stored archive is written partitioned by day (in a fresh folder under the session's
+    checkpoint folder), then only the days with new payloads are rewritten; the result is read
+    back from that table."""
+    old = read_table(spark, root, "archive")
+    folder = streams.state_root(spark, "archive-table")
+    archive.write_archive(archive.latest_rows(old).drop("seq").withColumn("is_new", F.lit(False)), folder, only_new_days=False)
     new = archive.new_payloads(_captures(spark, root), _ledger(spark, root))
-    merged = archive.upsert_archive(read_table(spark, root, "archive"), new)
-    return merged.drop("is_new")
+    archive.write_archive(archive.upsert_archive(old, new), folder)
+    return spark.read.parquet(folder).select("day", "key", "country", "payload")
 
 
 def latest_hospital_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per hospital and city from its latest capture."""
-    return history.latest_hospital_snapshot(_captures(spark, root))
+    """One current row per hospital and city from its latest capture. Sightings are merged into
+    a stored table keyed by (hospital, capture) (in a fresh folder under the session's
+    checkpoint folder), so applying the same captures again changes nothing; the snapshot is
+    computed from the stored table."""
+    base = streams.state_root(spark, "sightings")
+    seen = history.sightings(_captures(spark, root))
+    versions.write_version(history.merge_sightings(seen.limit(0), seen), base, 0)
+    stored = versions.read_latest(spark, base)
+    return history.snapshot(stored)
 
 
 def hospital_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -295,8 +312,13 @@ def hospital_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Every search and detail page checked against the structure extraction needs."""
-    return validate.validate_captures(_captures(spark, root))
+    """Every search and detail page checked against the structure extraction needs. Accepted
+    and quarantined pages are written to separate outputs (in a fresh folder under the session's
+    checkpoint folder); a bad page never fails the job."""
+    captures = _captures(spark, root)
+    folder = streams.state_root(spark, "routed")
+    validate.route_captures(captures, f"{folder}/accepted", f"{folder}/quarantine")
+    return validate.validate_captures(captures)
 
 
 def discover_input_files(spark: SparkSession, root: str) -> DataFrame:
