@@ -62,3 +62,30 @@ def test_coverage_keeps_runs_with_an_empty_list(spark):
     out = attempts.detail_coverage_per_city(spark.createDataFrame(rows, CAPTURES_DDL)).collect()
     got = sorted((r.entry_id, r.listed, r.opened, r.good) for r in out)
     assert got == [(1, 0, 0, 0), (2, 2, 2, 1)]
+
+
+def test_refresh_classes(spark):
+    rows = [
+        capture(1, 1, "r", "refresh", '<div class="hospital-locator">Showing updated results</div>', 0),
+        capture(2, 1, "r", "refresh", '<div class="hospital-locator">Please try again later</div>', 1),
+        capture(3, 1, "r", "refresh", "<p>no locator</p>", 2),
+        capture(4, 1, "r", "refresh", None, 3),
+    ]
+    from vetsift.operators import search
+
+    out = {r.capture_id: r.refresh_class for r in search.classify_refresh_pages(spark.createDataFrame(rows, CAPTURES_DDL)).collect()}
+    assert out == {1: "refreshed", 2: "failed", 3: "failed", 4: "failed"}
+
+
+def test_requeue_only_cities_blocked_every_counted_time(spark):
+    from pages import LEDGER_DDL, ledger_row
+
+    rows = [capture(i, 1, "r2", "search", BLOCKED, i) for i in range(1, 5)]
+    rows += [capture(10, 2, "r1", "search", BLOCKED, 0), capture(11, 2, "r1", "search", NO_RESULTS, 1)]
+    rows += [capture(20, 3, "r1", "search", BLOCKED, 0)]
+    ledger = spark.createDataFrame(
+        [ledger_row(1, "a", "IL", " not found"), ledger_row(2, "b", "IL", "not found"), ledger_row(3, "c", "IL", "added")],
+        LEDGER_DDL,
+    )
+    out = attempts.requeue_blocked_cities(spark.createDataFrame(rows, CAPTURES_DDL), ledger).collect()
+    assert [(r.entry_id, r.last_run_id) for r in out] == [(1, "r2")]

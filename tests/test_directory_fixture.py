@@ -86,3 +86,19 @@ def test_copies_do_not_change_results(spark):
     assert a == b
     assert details.parse_detail_pages(doubled).count() == 2
     assert search.search_locations(doubled).select(F.count("*")).first()[0] == 3
+
+
+def test_weekly_minutes(spark):
+    rows = "".join(
+        f"<tr><td>{d}</td><td>{h}</td></tr>"
+        for d, h in [("Mon", "8:00 AM - 6:00 PM"), ("Tue", "Closed"), ("Wed", "24 Hours"),
+                     ("Thu", "10:00 PM - 2:00 AM"), ("Fri", "By appointment"), ("Mon", "12:00 AM - 12:00 PM")]
+    )
+    page = (
+        '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"></div></div>'
+        '<div id="HospitalLocatorDetailsBelowMap"><div class="card"><div class="card-header">Hospital Hours</div>'
+        f"<table>{rows}</table></div></div>"
+    )
+    caps = spark.createDataFrame([capture(1, 1, "r", "detail", page, 0, listed_name="x")], CAPTURES_DDL)
+    r = details.weekly_open_hours(caps).first()
+    assert (r.days, r.unknown_days, r.open_minutes) == (5, 1, 720 + 0 + 1440 + 240)
