@@ -134,7 +134,8 @@ def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str)
         facts_now = T.search_facts(searches).withColumn("run_day", run_day())
         facts_now.repartition("run_day").write.mode("overwrite").partitionBy("run_day").parquet(_batches(facts_base, bid))
         facts = spark.read.schema(FACTS_SCHEMA).parquet(facts_base).filter(F.col("batch") <= bid).drop("batch")
-        touched = searches.select("entry_id", "run_id", run_day().alias("run_day")).distinct()
+        this_batch = spark.read.schema(FACTS_SCHEMA.replace(", batch bigint", "")).parquet(_batches(facts_base, bid))
+        touched = this_batch.select("entry_id", "run_id", "run_day").distinct()
         mine = facts.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
         fresh = T.outcomes_from_facts(mine)
         prev = versions.read_latest(spark, outcomes_base, before=bid, schema=OUTCOMES_SCHEMA)
@@ -212,7 +213,10 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
         df.withColumn("run_day", run_day()).write.mode("overwrite").partitionBy("run_day").parquet(
             _batches(landed, bid)
         )
-        touched = df.select("entry_id", "run_id", run_day().alias("run_day")).distinct().persist()
+        # read the batch back through the job's own session, so the rebuild is planned as a
+        # batch query (adaptive execution included) rather than inside the stream's plan
+        this_batch = spark.read.schema(SCHEMAS["captures"] + ", run_day string").parquet(_batches(landed, bid))
+        touched = this_batch.select("entry_id", "run_id", "run_day").distinct().persist()
         scan = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
         caps = scan.filter(F.col("batch") <= bid).drop("batch")
         caps = caps.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
