@@ -172,14 +172,15 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         start.write.partitionBy("day").parquet(table)
 
     def batch(df: DataFrame, bid: int) -> None:
-        new = A.new_payloads(df.persist(), ledger).select(
+        arrived = A.new_payloads(df, ledger).select(
             "key", "country", "payload", F.lit(1).alias("prio"), F.col("fetched_at").alias("at"),
             F.col("capture_id").alias("id"), "day",
-        ).persist()
+        )
+        # the batch's payloads are kept per batch and read back through the job's own session
+        arrived.write.mode("overwrite").parquet(_batches(f"{state}/arrived", bid))
+        new = spark.read.schema(ARCHIVE_STATE).parquet(_batches(f"{state}/arrived", bid))
         days = new.select("day").distinct()
         if days.isEmpty():
-            new.unpersist()
-            df.unpersist()
             return
         current = spark.read.schema(ARCHIVE_STATE).parquet(table).join(days, "day", "left_semi")
         merged = current.unionByName(new).groupBy("day", "key").agg(
@@ -187,8 +188,6 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         ).select("w.*", "day")
         merged = merged.checkpoint(eager=True)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
-        new.unpersist()
-        df.unpersist()
 
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
