@@ -207,11 +207,11 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
 
     def batch(df: DataFrame, bid: int) -> None:
         df = df.persist()
-        # pages are not shuffled here: a micro-batch spans few crawl days, so each task writes
-        # few day folders
-        df.withColumn("run_day", run_day()).write.mode("overwrite").partitionBy("run_day").parquet(
-            _batches(landed, bid)
-        )
+        # the batch arrives hash-partitioned by capture_id (from the dedup); cluster it by crawl
+        # day so each day folder gets one file per batch instead of one per task
+        df.withColumn("run_day", run_day()).repartition("run_day").write.mode("overwrite").partitionBy(
+            "run_day"
+        ).parquet(_batches(landed, bid))
         # read the batch back through the job's own session, so the rebuild is planned as a
         # batch query (adaptive execution included) rather than inside the stream's plan
         this_batch = spark.read.schema(SCHEMAS["captures"] + ", run_day string").parquet(_batches(landed, bid))
