@@ -29,19 +29,26 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     """Connected components of a bipartite graph of (node, email) edges, ``node`` being a
     comparable struct: each node gets the smallest node of its component as ``label``.
 
-    Labels flow node -> email -> node, keeping the minimum, until no label changes. All work is
-    joins and grouped minimums (partially aggregated before each shuffle); lineage is cut every
-    round with ``checkpoint()`` when the session names a checkpoint folder.
+    Labels flow node -> email -> node, keeping the minimum, and each node then also takes its
+    label's own label (pointer jumping), until no label changes; long chains converge in a number
+    of rounds that grows with the logarithm of their length. All work is joins and grouped
+    minimums (partially aggregated before each shuffle); lineage is cut every round with
+    ``checkpoint()`` when the session names a checkpoint folder.
     """
     edges = materialise(edges.select("node", "email"))
     labels = materialise(edges.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         email_label = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("elabel"))
         offered = edges.join(email_label, "email").groupBy("node").agg(F.min("elabel").alias("offer"))
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
+        step = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        new = materialise(new)
+        # pointer jumping: a node also takes its label's own label, so long chains shrink fast
+        targets = step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        new = step.join(targets, "label", "left").select(
+            "node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "old"
+        )
+        new = materialise(new.withColumn("moved", F.col("label") < F.col("old")).drop("old"))
         if new.filter("moved").isEmpty():
             return new.select("node", "label")
         labels = new.select("node", "label")
