@@ -90,6 +90,7 @@ def finite_double(v) -> Column:
 
 
 def name_is_string(obj) -> Column:
+    """Whether an object's name is a JSON string."""
     o = _col(obj)
     return value_type(o["name"]) == "string"
 
@@ -113,14 +114,6 @@ def array_of_named_objects(arr) -> Column:
     )
 
 
-def with_array(df: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add ``array_text`` and ``elements`` (``array<variant>``, NULL unless it parses as a strict
-    JSON array) from each page's html."""
-    return df.withColumn("array_text", array_text(html_col)).withColumn(
-        "elements", as_array(parse_strict("array_text"))
-    )
-
-
 def explode_objects(df: DataFrame, arr_col: str = "elements") -> DataFrame:
     """One row per array element: ``pos`` (0-based) and ``obj`` (``map<string,variant>``, NULL for
     non-objects)."""

@@ -15,6 +15,7 @@ def is_json_array(expr: str) -> str:
 
 
 def strip(expr: str) -> str:
+    """SQL for Python's strip of an expression."""
     return f"trim({expr}, {WS})"
 
 
@@ -55,6 +56,7 @@ pl AS (SELECT * FROM pl0 WHERE isfinite(lat) AND isfinite(lng))
 
 
 def haversine(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """SQL for the haversine distance in miles between two points in degrees."""
     return (
         f"2 * 3958.8 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2))))"

@@ -66,6 +66,7 @@ def archive_corrupt_report(archive: DataFrame) -> DataFrame:
 
 
 def archive_entries(archive: DataFrame) -> DataFrame:
+    """The archive read back as one row per entry of each (day, key)'s latest readable payload: position and string name."""
     df = latest_rows(archive).select("day", "key", L.as_array(L.parse_strict("payload")).alias("elements"))
     df = L.explode_objects(df.filter(F.col("elements").isNotNull()))
     return df.select(

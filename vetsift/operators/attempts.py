@@ -82,6 +82,7 @@ def outcome_columns(atts="atts") -> list[Column]:
 
 
 def city_outcomes(captures: DataFrame) -> DataFrame:
+    """Status, reason and attempts used per (entry_id, run_id) from its first four search attempts."""
     runs = search_attempts(captures)
     return runs.select("entry_id", "run_id", *outcome_columns())
 
@@ -111,6 +112,7 @@ def detail_attempts(captures: DataFrame) -> DataFrame:
 
 
 def resolve_detail_attempts(captures: DataFrame) -> DataFrame:
+    """Per hospital opened in a run: attempts up to the first good detail page (four at most) and that page."""
     df = detail_attempts(captures).select("entry_id", "run_id", "hospital", "capture_id", "fetched_at", "good")
     counted = first_attempts(df, ["entry_id", "run_id", "hospital"])
     grouped = counted.groupBy("entry_id", "run_id", "hospital").agg(_sorted_attempts(["good"]).alias("atts"))
@@ -165,6 +167,7 @@ def orphan_details(matched: DataFrame) -> DataFrame:
 
 
 def detail_coverage_per_city(captures: DataFrame) -> DataFrame:
+    """Per city run with a results list: names listed, names opened, names with a good detail page."""
     pages = search_pages(captures, dedup=False).withColumn("has_div", F.coalesce(F.col("page")["results_div"], F.lit(False)))
     listed = (
         pages.filter("has_div")

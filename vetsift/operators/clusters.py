@@ -56,6 +56,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
 
 
 def hospital_entity_clusters(captures: DataFrame) -> DataFrame:
+    """Detail-page hospitals grouped into clusters through shared email addresses, each labelled by its smallest member."""
     pairs = hospital_emails(captures)
     edges = pairs.select(F.struct("entry_id", "listed_name").alias("node"), "email")
     labels = connected_labels(edges)

@@ -30,6 +30,7 @@ def detail_pages(captures: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def has_contact(page="page") -> Column:
+    """Whether the above-map section holds a card body (the contact card)."""
     p = F.col(page) if isinstance(page, str) else page
     return p["above"] & (p["card_bodies"] > 0)
 
@@ -74,6 +75,7 @@ def used_of(cs: Column) -> Column:
 
 
 def used_cards(page="page") -> Column:
+    """``used_of`` over the page's cards."""
     return used_of(cards(page))
 
 
@@ -94,6 +96,7 @@ def hours_pairs(card: Column) -> Column:
 
 
 def contact_fields(page="page") -> list[Column]:
+    """Website, phone and email of the contact card, ``N/A`` where absent."""
     p = F.col(page) if isinstance(page, str) else page
     return [
         F.coalesce(strip(p["website_href"]), F.lit("N/A")).alias("website"),
@@ -103,6 +106,7 @@ def contact_fields(page="page") -> list[Column]:
 
 
 def contact_details(captures: DataFrame) -> DataFrame:
+    """One row per loaded detail page with a contact card: website, phone, email."""
     df = detail_pages(captures, dedup=False).filter(has_contact())
     return once_per_capture(df.select("capture_id", *contact_fields()))
 
@@ -117,6 +121,7 @@ def social_entries(page="page") -> Column:
 
 
 def social_links(captures: DataFrame) -> DataFrame:
+    """One row per distinct social label of a detail page: first position, last address."""
     df = detail_pages(captures, dedup=False).filter(has_contact() & social_ok())
     df = df.select("capture_id", F.posexplode(social_entries()).alias("p", "e"))
     out = df.select(
@@ -127,6 +132,7 @@ def social_links(captures: DataFrame) -> DataFrame:
 
 
 def detail_cards(captures: DataFrame) -> DataFrame:
+    """One row per card below the map, in page order, with its stripped title."""
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
     df = df.select("capture_id", F.explode("cards").alias("c"))
     out = df.select("capture_id", F.col("c")["pos"].cast("int").alias("card_pos"), F.col("c")["title"].alias("title"))
@@ -141,6 +147,7 @@ def card_list(cs: Column, title: str) -> Column:
 
 
 def card_lists(captures: DataFrame) -> DataFrame:
+    """Veterinarian and species lists of each detail page with a section below the map."""
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
     out = df.select(
         "capture_id",
@@ -162,6 +169,7 @@ def hours_entries(cs="cards") -> Column:
 
 
 def hospital_hours(captures: DataFrame) -> DataFrame:
+    """One row per distinct day of each detail page's opening hours."""
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
     df = df.select("capture_id", F.posexplode(hours_entries()).alias("p", "e"))
     out = df.select(
@@ -172,6 +180,7 @@ def hospital_hours(captures: DataFrame) -> DataFrame:
 
 
 def mission_text(captures: DataFrame) -> DataFrame:
+    """The mission statement of each detail page with a mission card."""
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
     card = last_titled(F.col("used"), MISSION_TITLE)
     df = df.select("capture_id", card.alias("c")).filter(F.col("c").isNotNull())
@@ -206,6 +215,7 @@ def open_minutes(hours: Column) -> Column:
 
 
 def weekly_open_hours(captures: DataFrame) -> DataFrame:
+    """Days, unknown days and minutes open per week from each detail page's hours table."""
     df = detail_pages(captures, dedup=False).filter(F.col("page")["below"])
     last = last_titled(F.col("cards"), HOURS_TITLE)
     df = df.select("capture_id", last["rows"].alias("rows")).filter(

@@ -75,18 +75,21 @@ def within(centres: DataFrame, points: DataFrame, miles: float, grid: float | No
 
 
 def located_centres(centers: DataFrame) -> DataFrame:
+    """City centres with both coordinates, as entry_id, c_lat, c_lng."""
     return centers.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "entry_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
     )
 
 
 def radius_search(centers: DataFrame, places: DataFrame, miles: float = SEARCH_MILES) -> DataFrame:
+    """Every place within ``miles`` of each located centre, with its distance."""
     pts = places.select("capture_id", "pos", "name", "lat", "lng")
     return within(located_centres(centers), pts, miles).select("entry_id", "capture_id", "pos", "name", "miles")
 
 
 def cities_without_nearby_hospital(ledger: DataFrame, centers: DataFrame, places: DataFrame,
                                    miles: float = SEARCH_MILES) -> DataFrame:
+    """Ledger rows whose located centre has no place within ``miles``."""
     pts = places.select("lat", "lng").distinct()
     centres = located_centres(centers)
     near = within(centres, pts, miles).select("entry_id").distinct()
@@ -95,6 +98,7 @@ def cities_without_nearby_hospital(ledger: DataFrame, centers: DataFrame, places
 
 
 def distance_consistency(centers: DataFrame, places: DataFrame) -> DataFrame:
+    """Stated against computed distance (centre to place) for places with a stated distance."""
     centres = located_centres(centers)
     df = places.filter(F.col("distance").isNotNull()).join(centres, "entry_id")
     computed = haversine_miles(F.col("c_lat"), F.col("c_lng"), F.col("lat"), F.col("lng"))
@@ -109,6 +113,7 @@ def hospitals(places: DataFrame) -> DataFrame:
 
 
 def hospitals_per_grid_cell(places: DataFrame) -> DataFrame:
+    """Distinct hospitals per tenth-of-a-degree cell."""
     df = hospitals(places).select(
         F.floor(F.col("lat") * 10).cast("int").alias("cell_lat"),
         F.floor(F.col("lng") * 10).cast("int").alias("cell_lng"),

@@ -35,6 +35,7 @@ def snapshot(seen: DataFrame) -> DataFrame:
 
 
 def latest_hospital_snapshot(captures: DataFrame) -> DataFrame:
+    """One current row per (entry_id, name) from valid search pages."""
     return snapshot(sightings(captures))
 
 

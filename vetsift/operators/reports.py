@@ -34,6 +34,7 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
 
 
 def dedup_captures(captures: DataFrame) -> DataFrame:
+    """One row per capture_id with all columns and the number of deliveries."""
     cols = [c for c in captures.columns if c != "capture_id"]
     return captures.groupBy("capture_id").agg(
         *[F.any_value(c).alias(c) for c in cols], F.count("*").cast("int").alias("copies")
@@ -46,6 +47,7 @@ def repeated_deliveries(deduped: DataFrame) -> DataFrame:
 
 
 def city_run_timeline(captures: DataFrame) -> DataFrame:
+    """Per city run: first and last load, pages of each kind, failed loads, span."""
     df = once_per_capture(
         captures.select("capture_id", "entry_id", "run_id", "kind", "fetched_at", F.col("html").isNull().alias("failed"))
     )
@@ -61,6 +63,7 @@ def city_run_timeline(captures: DataFrame) -> DataFrame:
 
 
 def run_report(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per run, country and page kind: loads, failed loads and cities."""
     df = once_per_capture(
         captures.select("capture_id", "entry_id", "run_id", "kind", F.col("html").isNull().alias("failed"))
     )
@@ -76,6 +79,7 @@ def run_report(captures: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def fetch_error_summary(captures: DataFrame) -> DataFrame:
+    """Failed loads per page kind and error class, with cities and first and last time seen."""
     df = captures.filter(F.col("fetch_error").isNotNull()).select(
         "capture_id", "entry_id", "kind", "fetched_at",
         strip(F.substring_index("fetch_error", ":", 1)).alias("error_class"),
@@ -129,6 +133,7 @@ KEY_PROFILE = ["address", "phone", "lat", "lng", "distance", "icon"]
 
 
 def location_key_completeness(captures: DataFrame) -> DataFrame:
+    """Per location field: elements, absent, null, number and string counts."""
     df = _element_rows(captures)
     df = df.select("capture_id", "pos", *[L.value_type(F.col("obj")[k]).alias(k) for k in KEY_PROFILE])
     df = df.dropDuplicates(["capture_id", "pos"])
@@ -145,6 +150,7 @@ def location_key_completeness(captures: DataFrame) -> DataFrame:
 
 
 def practice_mix_by_state(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Listed locations per state and practice type."""
     df = _element_rows(captures)
     icon = F.col("obj")["icon"]
     t = L.value_type(icon)
@@ -156,6 +162,7 @@ def practice_mix_by_state(captures: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_hospital_listings(captures: DataFrame) -> DataFrame:
+    """(name, address) listings seen for two or more cities."""
     df = _element_rows(captures)
     o = F.col("obj")
     df = df.filter((L.value_type(o["name"]) == "string") & (L.value_type(o["address"]) == "string"))
@@ -197,6 +204,7 @@ def approx_distinct_hospitals_by_state(captures: DataFrame, ledger: DataFrame, l
 
 
 def approx_distance_quantiles(captures: DataFrame, ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per state: places with a stated distance, and approximate median and 90th percentile."""
     df = places(captures).filter(F.col("distance").isNotNull())
     joined = df.join(ledger_state(ledger), "entry_id")
     q = F.percentile_approx("distance", [0.5, 0.9], accuracy)
@@ -205,11 +213,8 @@ def approx_distance_quantiles(captures: DataFrame, ledger: DataFrame, accuracy:
     )
 
 
-def hospital_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("hospital", strip("listed_name"))
-
-
 def email_domain_counts(captures: DataFrame) -> DataFrame:
+    """Hospitals per email domain of the contact card's first mail link."""
     pages = D.detail_pages(captures, dedup=False).filter(D.has_contact())
     href = F.try_element_at(F.col("page")["mail_hrefs"], F.lit(1))
     email = strip(F.substring_index(F.replace(href, F.lit("mailto:"), F.lit("")), "?", 1))
@@ -219,6 +224,7 @@ def email_domain_counts(captures: DataFrame) -> DataFrame:
 
 
 def social_platform_counts(captures: DataFrame) -> DataFrame:
+    """Hospitals per social media label."""
     pages = D.detail_pages(captures, dedup=False).filter(D.has_contact() & D.social_ok())
     df = pages.select(
         "entry_id", "hospital", F.explode(F.transform(F.col("page")["socials"], lambda s: strip(s["label"]))).alias("label")
@@ -233,12 +239,14 @@ def _card_items(captures: DataFrame, title: str) -> DataFrame:
 
 
 def species_by_state(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Hospitals treating each species, per state."""
     df = _card_items(captures, D.SPECIES_TITLE)
     joined = df.join(ledger_state(ledger), "entry_id")
     return joined.groupBy("state", F.col("item").alias("species")).agg(F.count("*").alias("hospitals"))
 
 
 def vets_at_multiple_hospitals(captures: DataFrame) -> DataFrame:
+    """Veterinarians listed by two or more hospitals."""
     df = _card_items(captures, D.VETS_TITLE)
     return (
         df.groupBy(F.col("item").alias("veterinarian"))

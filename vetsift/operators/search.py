@@ -78,12 +78,14 @@ def search_pages(captures: DataFrame, kinds=("search",), dedup: bool = True) ->
 
 
 def classify_search_pages(captures: DataFrame) -> DataFrame:
+    """Class of every search capture by the first locator element's text."""
     df = captures.filter(F.col("kind") == "search").select("capture_id", "entry_id", "run_id", "html")
     df = with_search_facts(df).select("capture_id", "entry_id", "run_id", page_class().alias("page_class"))
     return once_per_capture(df)
 
 
 def classify_refresh_pages(captures: DataFrame) -> DataFrame:
+    """Refreshed or failed for every refresh capture."""
     df = captures.filter(F.col("kind") == "refresh").select("capture_id", "entry_id", "run_id", "html")
     df = with_search_facts(df).select(
         "capture_id", "entry_id", "run_id", refresh_class().alias("refresh_class")
@@ -116,6 +118,7 @@ def location_elements(captures: DataFrame) -> DataFrame:
 
 
 def raw_location_entries(captures: DataFrame) -> DataFrame:
+    """One row per element of each parsable array: type, string name and distinct key count."""
     df = location_elements(captures)
     elem = F.col("_elem")
     out = df.select(
@@ -153,12 +156,14 @@ def location_rows(valid: DataFrame) -> DataFrame:
 
 
 def search_locations(captures: DataFrame) -> DataFrame:
+    """Location rows with the seven fixed fields from every valid search page."""
     valid = search_pages(captures, dedup=False).filter("ok")
     rows = location_rows(valid).drop("fetched_at")
     return rows.dropDuplicates(["capture_id", "pos"])
 
 
 def listing_names(captures: DataFrame) -> DataFrame:
+    """Names in each search page's results list, in page order, repeats kept."""
     df = captures.filter(F.col("kind") == "search").select("capture_id", "html")
     df = with_search_facts(df).filter(F.col("page")["results_div"])
     df = df.select("capture_id", F.posexplode(F.col("page")["list_names"]).alias("p", "raw"))
@@ -202,6 +207,7 @@ def data_names(elements="elements") -> Column:
 
 
 def listing_json_mismatch(captures: DataFrame) -> DataFrame:
+    """Per valid search page, names only in the results list or only in the embedded data."""
     valid = search_pages(captures, dedup=False).filter("ok")
     df = valid.select(
         "capture_id",

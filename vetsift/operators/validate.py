@@ -67,6 +67,7 @@ def detail_verdicts(captures: DataFrame) -> DataFrame:
 
 
 def validate_captures(captures: DataFrame) -> DataFrame:
+    """Verdict and reason for every search and detail capture."""
     out = search_verdicts(captures).unionByName(detail_verdicts(captures))
     return once_per_capture(out).select("capture_id", "kind", "verdict", "reason")
 

@@ -16,6 +16,7 @@ class NoInputFiles(RuntimeError):
 
 
 def file_name(path="path"):
+    """The last component of a path."""
     return F.element_at(F.split(F.col(path), "/"), -1)
 
 

@@ -21,6 +21,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table's Parquet data under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
