@@ -1,10 +1,11 @@
 """Attempts: what each city's searches and each hospital's detail pages came to.
 
 A crawl run may load the same search or detail page several times; only the first few attempts
-count. "First four by (fetched_at, capture_id)" is a ``dense_rank() <= 4`` filter, which Spark
-plans as a partial ``WindowGroupLimit`` before the shuffle, so even a city with a third of all
-captures ships at most four rows per map task. Copies of a capture share a rank and collapse in
-the bounded ``collect_set`` that follows.
+count. The compact attempt facts are first reduced to one row per capture (a partial
+aggregation, so even a capture delivered a great many times collapses before any shuffle); then
+"first four by (fetched_at, capture_id)" is a ``dense_rank() <= 4`` filter, which Spark plans as
+a partial ``WindowGroupLimit`` before the shuffle, so a city with a third of all captures ships
+at most four rows per map task.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ ATTEMPT_FACTS = ["entry_id", "run_id", "capture_id", "fetched_at", "page_class",
 def search_facts(captures: DataFrame) -> DataFrame:
     """The facts an outcome needs of each search capture: entry_id, run_id, capture_id,
     fetched_at, page_class and ok."""
-    return search_pages(captures, dedup=False).select(*ATTEMPT_FACTS)
+    return once_per_capture(search_pages(captures, dedup=False).select(*ATTEMPT_FACTS))
 
 
 def attempts_from_facts(facts: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def detail_attempts(captures: DataFrame) -> DataFrame:
 def resolve_detail_attempts(captures: DataFrame) -> DataFrame:
     """Per hospital opened in a run: attempts up to the first good detail page (four at most) and that page."""
     df = detail_attempts(captures).select("entry_id", "run_id", "hospital", "capture_id", "fetched_at", "good")
-    counted = first_attempts(df, ["entry_id", "run_id", "hospital"])
+    counted = first_attempts(once_per_capture(df), ["entry_id", "run_id", "hospital"])
     grouped = counted.groupBy("entry_id", "run_id", "hospital").agg(_sorted_attempts(["good"]).alias("atts"))
     first_good = F.array_min(F.transform("atts", lambda x, i: F.when(x["good"], i + 1)))
     return grouped.select(
@@ -194,8 +195,8 @@ def detail_coverage_per_city(captures: DataFrame) -> DataFrame:
 def requeue_blocked_cities(captures: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows marked not found whose last run's counted searches were blocked and never
     reached a results or no-results page."""
-    pages = search_pages(captures, dedup=False).select(
-        "entry_id", "run_id", "capture_id", "fetched_at", "page_class"
+    pages = once_per_capture(
+        search_pages(captures, dedup=False).select("entry_id", "run_id", "capture_id", "fetched_at", "page_class")
     )
     last_run = pages.groupBy("entry_id").agg(
         F.max_by("run_id", F.struct("fetched_at", "capture_id")).alias("last_run_id")
