@@ -102,3 +102,19 @@ def test_weekly_minutes(spark):
     caps = spark.createDataFrame([capture(1, 1, "r", "detail", page, 0, listed_name="x")], CAPTURES_DDL)
     r = details.weekly_open_hours(caps).first()
     assert (r.days, r.unknown_days, r.open_minutes) == (5, 1, 720 + 0 + 1440 + 240)
+
+
+def test_links_match_by_substring_and_mismatches(spark):
+    html = (
+        '<div class="hospital-locator">You are here<div id="hospitalLocatorResultsList">'
+        '<a class="recno-lookup"><strong>Oak Vet Clinic</strong></a>'
+        '<a class="recno-lookup"><strong>Oak Vet</strong></a>'
+        '<a class="recno-lookup"><strong>Dr. &quot;Paws&quot; Place</strong></a>'
+        "</div></div>"
+        '<script>var locations = [{"name": "Your Location"}, {"name": "Oak Vet"}, {"name": " Birch "}];</script>'
+    )
+    caps = spark.createDataFrame([capture(1, 1, "r", "search", html, 0)], CAPTURES_DDL)
+    links = sorted((r.list_pos, r.name, r.link_pos, r.exact) for r in search.resolve_listing_links(caps).collect())
+    assert links == [(1, "Oak Vet Clinic", 1, True), (2, "Oak Vet", 1, False), (3, 'Dr. "Paws" Place', 3, True)]
+    mism = sorted((r.name, r.side) for r in search.listing_json_mismatch(caps).collect())
+    assert mism == [("Birch", "data_only"), ('Dr. "Paws" Place', "list_only"), ("Oak Vet Clinic", "list_only")]
