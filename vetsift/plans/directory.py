@@ -22,6 +22,7 @@ from vetsift.operators.attempts import ADDED, outcome_columns, run_outcomes, sea
 from vetsift.operators.ledger import update_ledger
 from vetsift.functions import locations as L
 from vetsift.operators.search import location_rows, not_origin, search_pages
+from vetsift.session import materialise
 
 # The fourteen record fields, in export order, with the location column each starts from.
 RECORD_FIELDS = [
@@ -130,17 +131,18 @@ def with_city(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return records.join(names, "entry_id", "left")
 
 
-def build_records(captures: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(runs, locations, standardized records) of every exported city run."""
-    runs = export_runs(captures)
+def build_records(captures: DataFrame, runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(runs, locations, standardized records) of every exported city run; ``runs`` may be given
+    when already computed."""
+    runs = export_runs(captures) if runs is None else runs
     locations = export_locations(captures, runs)
     merged = merge_detail_fields(matched_details(captures, locations))
     return runs, locations, standardize(locations, merged)
 
 
-def build_directory(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+def build_directory(captures: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """The 16-column export of every city run that was added, with entry_id, run_id and pos."""
-    _, _, records = build_records(captures)
+    _, _, records = build_records(captures, runs)
     flat = flatten(with_city(records, ledger))
     return flat.select("entry_id", "run_id", "pos", *[F.col(f"`{c}`") for c in EXPORT_COLUMNS])
 
@@ -169,10 +171,10 @@ def export_file_name(city: Column, state: Column, at: Column) -> Column:
     return F.concat(F.regexp_replace(base, "[/\\\\]", "-"), F.lit(".xlsx"))
 
 
-def export_listing(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+def export_listing(captures: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """One row per exported city run: entry_id, run_id, file_name and row_count (array entries
     whose name does not hold the origin marker)."""
-    runs = export_runs(captures)
+    runs = export_runs(captures) if runs is None else runs
     pages = search_pages(captures, dedup=False).join(runs.select("capture_id"), "capture_id", "left_semi")
     counts = pages.dropDuplicates(["capture_id"]).select(
         "capture_id",
@@ -203,8 +205,9 @@ def write_exports(captures: DataFrame, ledger: DataFrame, folder: str) -> DataFr
     order. Returns the listing with each written path."""
     from vetsift.sources.workbooks import write_workbooks
 
-    export = build_directory(captures, ledger)
-    listing = export_listing(captures, ledger)
+    runs = materialise(export_runs(captures))
+    export = build_directory(captures, ledger, runs)
+    listing = export_listing(captures, ledger, runs)
     places = ledger.select("entry_id", "country", F.col("state").alias("_state"))
     rows = export.join(listing.select("entry_id", "run_id", "file_name"), ["entry_id", "run_id"]).join(places, "entry_id")
     rows = rows.withColumn(
