@@ -118,3 +118,14 @@ def test_links_match_by_substring_and_mismatches(spark):
     assert links == [(1, "Oak Vet Clinic", 1, True), (2, "Oak Vet", 1, False), (3, 'Dr. "Paws" Place', 3, True)]
     mism = sorted((r.name, r.side) for r in search.listing_json_mismatch(caps).collect())
     assert mism == [("Birch", "data_only"), ('Dr. "Paws" Place', "list_only"), ("Oak Vet Clinic", "list_only")]
+
+
+def test_repeated_json_key_keeps_last_value(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    html = (
+        '<div class="hospital-locator">You are here<div id="hospitalLocatorResultsList"></div></div>'
+        '<script>var locations = [{"name": "Oak", "phone": "1", "phone": "2"}];</script>'
+    )
+    caps = spark.createDataFrame([capture(1, 1, "r", "search", html, 0)], CAPTURES_DDL)
+    rows = search.search_locations(caps).collect()
+    assert [(r.name, r.phone) for r in rows] == [("Oak", "2")]

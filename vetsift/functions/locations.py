@@ -7,10 +7,11 @@ can be told absent from null, and a number from a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetsift.functions.text import strip
+from vetsift.session import prepare
 
 # The pattern that pulls the array out of the page source (lazy: it stops at the first "];").
 LOCATIONS_PATTERN = r"var locations\s*=\s*(\[[\s\S]*?\]);"
@@ -41,7 +42,11 @@ def array_text(html) -> Column:
 
 
 def parse_strict(text) -> Column:
-    """Strict JSON text to VARIANT; NULL when the text is not valid JSON."""
+    """Strict JSON text to VARIANT; NULL when the text is not valid JSON. A repeated key keeps its
+    last value (the active session is prepared for that)."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        prepare(active)
     return F.try_parse_json(_col(text))
 
 
