@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import tempfile
 
-# Arrow batches carry whole pages into the HTML pass; a smaller batch bounds worker memory when
-# pages are large (a hot city's search page holds every listed hospital).
-PAGE_BATCH_ROWS = "1000"
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -17,25 +14,31 @@ def prepare(spark: SparkSession) -> SparkSession:
     ``json`` module, the last value must win instead of the page being rejected.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", PAGE_BATCH_ROWS)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), if any."""
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables and stream state: the session's checkpoint folder
+    (``spark.checkpoint.dir``).
+
+    A session that runs on one machine only (``local[...]``) gets a folder of its own when it names
+    none. On a cluster a missing setting is an error, since executors share no local folder.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
+    if folder:
+        return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="vetsift-checkpoints-")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable ``checkpoint()`` into the shared
-    checkpoint folder when the session names one, else a disk-backed persist."""
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.DISK_ONLY)
-    df.count()
-    return df
+    """Compute ``df`` once and cut its lineage with a reliable ``checkpoint()``: later steps read the
+    stored rows, and losing an executor costs none of them."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
