@@ -51,7 +51,7 @@ def test_components_equal_brute_force(spark):
 
 
 def test_groups_split_into_blocks_keep_their_links(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    monkeypatch.setattr(near_dedup, "BLOCK_VALUES", 500)
     texts = list(variants(random.Random(8), 100, 150, 16))
     got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
     assert got == {i: c for i, (_, c) in enumerate(by_brute_force(texts))}

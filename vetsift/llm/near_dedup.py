@@ -9,10 +9,12 @@ that agree in fewer than ``MATCHES`` are given up (a link is missed with a chanc
   share one of the first ``64 - MATCHES + 1``. Only those are posted, so values that very many
   documents share are hardly ever posted, and values that occur once never are;
 * skip: the other values are not merged. Each posting list names its most central member, the list's
-  leader, and members are compared with their leader first, on whole shingle sets. Members that link
-  to it are connected; only those that don't are compared with the rest of the leader's lists, in
-  blocks of bounded size. No pairs within a group are ever written out, and no link between groups
-  is lost.
+  leader, and members are compared with their leader first. Members that link to it are connected; only
+  those that don't are compared with the rest of the leader's lists, in blocks of bounded size. No pairs
+  within a group are ever written out, and no link between groups is lost.
+
+Signatures are compared first. Whole shingle sets, which confirm every link, are only made for documents
+that agree with another one in ``MATCHES`` coordinates.
 """
 
 from __future__ import annotations
@@ -21,20 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetsift.llm.arrow import pieces, utf8
 from vetsift.llm.components import connected_components
-from vetsift.llm.words import distinct_by_row, hashed_words, lower_ascii, mix, word_pairs
+from vetsift.llm.words import hashed_words, lower_ascii, mix, word_pairs
 from vetsift.session import materialise
 
 COORDINATES = 64
 MATCHES = 38
 # Linked: 100 * |A and B| >= SIMILARITY * |A or B|.
 SIMILARITY = 80
-# Shingles in one block of a group; two blocks are compared by one task step.
-BLOCK_SHINGLES = 1 << 19
+# Values (coordinates or shingles) in one block of a group; two blocks are compared by one task step.
+BLOCK_VALUES = 1 << 19
 # Ids sent to every executor to select texts; beyond that, the join shuffles.
 BROADCAST_IDS = 4_000_000
 
@@ -54,14 +56,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, begins, filled = _shingle_sets(batch.column("text"))
         size = np.zeros(batch.num_rows, np.int64)
         keys = np.zeros((2, batch.num_rows), np.int64)
-        values = np.zeros((batch.num_rows, COORDINATES), np.int64)
+        values = np.zeros((batch.num_rows, COORDINATES), np.uint32)
         if len(begins):
             size[filled] = np.diff(begins, append=len(hashes))
             keys[0, filled] = np.add.reduceat(hashes, begins).view(np.int64)
             keys[1, filled] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), begins).view(np.int64)
             for k, factor in enumerate(_FACTORS):
-                least = np.minimum.reduceat(hashes * factor, begins) >> np.uint64(32)
-                values[filled, k] = least.astype(np.int64) | (k << 32)
+                values[filled, k] = np.minimum.reduceat(hashes * factor, begins) >> np.uint64(32)
         empty = size == 0
         ends = np.concatenate(([0], np.cumsum(~empty * COORDINATES))).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -70,7 +71,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(size),
                 pa.array(keys[0], mask=empty),
                 pa.array(keys[1], mask=empty),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values[~empty].ravel())),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(values[~empty].ravel().view(np.int32))),
             ],
             names=["doc_id", "n_shingles", "key", "key2", "coordinates"],
         )
@@ -83,8 +84,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.append(begins[1:], len(hashes))
         asked = batch.column("key").to_numpy(zero_copy_only=False)[filled] == keys  # a repeated id can have another text
         sets = [hashes[a:b].tobytes() for a, b in zip(begins[asked], ends[asked])]
-        ids = batch.column("id").take(pa.array(filled[asked]))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], names=["id", "shingles"])
+        own = [batch.column(c).take(pa.array(filled[asked])) for c in ("id", "n")]
+        yield pa.RecordBatch.from_arrays([*own, pa.array(sets, pa.binary())], names=["id", "n", "shingles"])
 
 
 def linked(common: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
@@ -135,20 +136,43 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row in range(batch.num_rows):
             asked, members = (batch.column(c)[row].values for c in ("asked", "members"))
             ids = [block.field("id").to_numpy() for block in (asked, members)]
-            sets = [block.field("shingles").to_pylist() for block in (asked, members)]
+            sets = [block.field("content").to_pylist() for block in (asked, members)]
             found = links_between(sets[0], ids[0], sets[1], ids[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"]
             )
 
 
-def _postings(sketches: DataFrame) -> DataFrame:
-    """``(value, score, id)``: each class under the coordinate values of its prefix. ``score`` is higher
-    for a class whose values are common, which makes it a good leader."""
-    classes = sketches.filter("n_shingles > 0").groupBy("key", "key2").agg(
+def _find_agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members asked about that agree with another member in ``MATCHES`` coordinates, and those members."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            asked, members = (batch.column(c)[row].values for c in ("asked", "members"))
+            ids = [block.field("id").to_numpy() for block in (asked, members)]
+            signs = [
+                np.frombuffer(b"".join(block.field("content").to_pylist()), np.uint32).reshape(-1, COORDINATES)
+                for block in (asked, members)
+            ]
+            found = set()
+            for own, signature in zip(ids[0], signs[0]):
+                near = ids[1][((signs[1] == signature).sum(axis=1) >= MATCHES) & (ids[1] != own)]
+                found.update(near.tolist(), [int(own)] if len(near) else [])
+            leaders = pa.array([batch.column("leader")[row].as_py()] * len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([leaders, pa.array(sorted(found), pa.int64())], names=["leader", "id"])
+
+
+def _classes(sketches: DataFrame) -> DataFrame:
+    """``id`` (the smallest of its documents) and ``coordinates`` of each distinct shingle set."""
+    return sketches.filter("n_shingles > 0").groupBy("key", "key2").agg(
         F.min("doc_id").alias("id"), F.first("coordinates").alias("coordinates")
     )
-    values = classes.select("id", F.explode("coordinates").alias("value"))
+
+
+def _postings(classes: DataFrame) -> DataFrame:
+    """``(value, score, id)``: each class under the coordinate values of its prefix. ``score`` is higher
+    for a class whose values are common, which makes it a good leader."""
+    value = F.shiftleft(F.col("k").cast("long"), 32).bitwiseOR(F.col("v").cast("long").bitwiseAND(0xFFFFFFFF))
+    values = classes.select("id", F.posexplode("coordinates").alias("k", "v")).select("id", value.alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("documents")).filter("documents > 1")
     ranked = values.join(shared, "value").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("shared")
@@ -179,32 +203,35 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialise(
         texts.mapInArrow(
-            _sketches, "doc_id long, n_shingles long, key long, key2 long, coordinates array<long>"
+            _sketches, "doc_id long, n_shingles long, key long, key2 long, coordinates array<int>"
         )
     )
     named = sketches.filter("doc_id is not null")
-    postings = materialise(_postings(named))
-    leaders = postings.groupBy("value").agg(F.max(F.struct("score", (-F.col("id")).alias("minus_id"))).alias("top"), F.count("*").alias("n"))
-    pairs = materialise(
+    postings = materialise(_postings(_classes(named)))
+    leaders = postings.groupBy("value").agg(
+        F.max(F.struct("score", (-F.col("id")).alias("minus_id"))).alias("top"), F.count("*").alias("n")
+    )
+    pairs = (
         postings.join(leaders.filter("n > 1"), "value")
         .select((-F.col("top.minus_id")).alias("leader"), "id")
         .filter("leader <> id")
         .distinct()
     )
+    pairs = _agreeing_pairs(pairs, named)
     compared = pairs.select(F.explode(F.array("leader", "id")).alias("id")).distinct()
-    keys = named.select(F.col("doc_id").alias("id"), "key", F.col("n_shingles").alias("n")).distinct()
-    keys = keys.groupBy("id").agg(F.min(F.struct("key", "n")).alias("set"))
+    keys = named.groupBy(F.col("doc_id").alias("id")).agg(F.min(F.struct("key", F.col("n_shingles").alias("n"))).alias("set"))
     wanted = materialise(compared.join(keys, "id").select("id", "set.key", "set.n"))
     asked = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = texts.join(asked, texts["doc_id"] == asked["id"]).select("id", "key", "text")
-    sets = sets.mapInArrow(_whole_sets, "id long, shingles binary").dropDuplicates(["id"])
-    sets = materialise(sets.join(wanted.select("id", "n"), "id"))
+    sets = texts.join(asked, texts["doc_id"] == asked["id"]).select("id", "key", "n", "text")
+    sets = materialise(sets.mapInArrow(_whole_sets, "id long, n long, shingles binary"))
     leader_sets = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles"))
     star = materialise(
         pairs.join(sets, "id").join(leader_sets, "leader")
         .mapInArrow(_compare_with_leader, "leader long, id long, n long, linked boolean")
     )
-    found = star.filter("linked").select(F.col("leader").alias("a"), F.col("id").alias("b")).union(_rest(star, sets))
+    open_members = star.join(sets.select("id", F.col("shingles").alias("content")), "id")
+    rest = _in_blocks(open_members, ~F.col("linked")).mapInArrow(_compare_blocks, "a long, b long")
+    found = star.filter("linked").select(F.col("leader").alias("a"), F.col("id").alias("b")).union(rest)
     components = connected_components(found)
     classes = named.filter("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("id"))
     classes = classes.join(components, "id", "left").select("key", "key2", F.coalesce("component", "id").alias("component"))
@@ -216,16 +243,40 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _rest(star: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of members that aren't linked with their leader, found block by block in its group."""
-    groups = star.groupBy("leader").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("members"),
-        F.count_if(~F.col("linked")).alias("open"),
+def _agreeing_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The (leader, id) pairs of members that agree with their leader, or with another member of its lists, in
+    ``MATCHES`` coordinates."""
+    signature = F.struct("n_shingles", "coordinates")
+    signs = sketches.filter("n_shingles > 0").select(F.col("doc_id").alias("id"), signature.alias("own"))
+    ids = pairs.select(F.explode(F.array("leader", "id")).alias("id")).distinct()
+    signs = materialise(signs.join(ids, "id", "left_semi").select("id", F.col("own.coordinates").alias("own")))
+    led = signs.select(F.col("id").alias("leader"), F.col("own").alias("other"))
+    same = F.size(F.filter(F.zip_with("own", "other", lambda a, b: a == b), lambda equal: equal))
+    compared = materialise(
+        pairs.join(signs, "id").join(led, "leader")
+        .select("leader", "id", F.lit(COORDINATES).alias("n"), (same >= MATCHES).alias("linked"))
+    )
+    as_bytes = signs.mapInArrow(_signature_bytes, "id long, content binary")
+    others = _in_blocks(compared.join(as_bytes, "id"), ~F.col("linked")).mapInArrow(_find_agreeing, "leader long, id long")
+    return materialise(compared.filter("linked").select("leader", "id").union(others).distinct())
+
+
+def _signature_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signs = batch.column("own").flatten().to_numpy().reshape(-1, COORDINATES)
+        content = pa.array([s.tobytes() for s in signs], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), content], names=["id", "content"])
+
+
+def _in_blocks(rows: DataFrame, asked: Column) -> DataFrame:
+    """Members of each leader's group, in pairs of blocks: ``asked``, those for which the condition holds, and
+    ``members``, all of the group. ``rows`` has ``leader``, ``id``, ``n`` (values in ``content``) and ``content``.
+    A block holds about ``BLOCK_VALUES`` values, however large the group is. Groups with nothing to ask are left out."""
+    groups = rows.groupBy("leader").agg(
+        F.ceil(F.sum("n") / BLOCK_VALUES).alias("blocks"), F.count("*").alias("size"), F.count_if(asked).alias("open")
     )
-    open_groups = groups.filter("members > 1 and open > 0").select("leader", "blocks")
-    rows = star.join(open_groups, "leader").join(sets.select("id", "shingles"), "id")
+    rows = rows.join(groups.filter("size > 1 and open > 0").select("leader", "blocks"), "leader")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    content = F.collect_list(F.struct("id", "shingles"))
-    members = rows.groupBy("leader", block).agg(content.alias("members")).drop("block")
-    asked = rows.filter(~F.col("linked")).groupBy("leader", block).agg(content.alias("asked")).drop("block")
-    return asked.join(members, "leader").select("asked", "members").mapInArrow(_compare_blocks, "a long, b long")
+    listed = F.collect_list(F.struct("id", "content"))
+    members = rows.groupBy("leader", block).agg(listed.alias("members")).drop("block")
+    return rows.filter(asked).groupBy("leader", block).agg(listed.alias("asked")).drop("block").join(members, "leader")
