@@ -48,6 +48,6 @@ def test_long_chain_converges(spark):
     # a made-up chain of 300 hospitals, each sharing one address with the next
     rows = [(i, f"h{i}", f"e{i}@x.example") for i in range(300)] + [(i + 1, f"h{i + 1}", f"e{i}@x.example") for i in range(299)]
     df = spark.createDataFrame(rows, "entry_id bigint, listed_name string, email string")
-    labels = C.connected_labels(df.selectExpr("struct(entry_id, listed_name) AS node", "email"), max_rounds=30)
+    labels = C.connected_labels(df.selectExpr("struct(entry_id, listed_name) AS node", "email"))
     got = {r.label.entry_id for r in labels.collect()}
     assert got == {0}

@@ -75,7 +75,7 @@ def test_detail_fields(spark):
 def test_export_listing_counts_rows(spark):
     caps, ledger = _tables(spark)
     rows = directory.export_listing(caps, ledger).collect()
-    assert [(r.file_name, r.row_count) for r in rows] == [("o'fallon_IL_20240301_090000.xlsx", 3)]
+    assert [(r.file_name, r.row_count) for r in rows] == [("o'fallon_IL_20240301_090000_7_r1.xlsx", 3)]
 
 
 def test_copies_do_not_change_results(spark):

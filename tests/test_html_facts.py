@@ -58,3 +58,13 @@ def test_cards_find_the_next_list_and_paragraph_anywhere_after_their_start():
     assert cards[2]["rows"] == [[], ["Mon", "1"]]
     assert cards[0]["paragraph"] == "After"
     assert cards[2]["items"] is None
+
+
+def test_bare_less_than_stays_in_its_text():
+    from vetsift.sources.html_facts import _parse
+
+    root = _parse("<p>Cats < Dogs <b>5 < 6</b><![foo[x]]> end</p>").root
+    paragraph = root.children[0]
+    assert paragraph.children[0] == "Cats < Dogs "
+    assert paragraph.children[1].sole_string() == "5 < 6"
+    assert paragraph.children[-1] == " end"

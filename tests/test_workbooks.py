@@ -3,13 +3,12 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
 from pages import CAPTURES_DDL, DETAIL_OAK, LEDGER_DDL, SEARCH_OFALLON, capture, ledger_row
 from vetsift.plans import directory
 from vetsift.plans.ledger_store import commit_ledger
 from vetsift.sources import versions
-from vetsift.sources.workbooks import read_ledger_workbooks, read_sheets, workbook_bytes, write_workbooks
+from sheets import read_sheets
+from vetsift.sources.workbooks import read_ledger_workbooks, workbook_bytes
 
 
 def test_sheets_round_trip_text_exactly():
@@ -20,31 +19,44 @@ def test_sheets_round_trip_text_exactly():
     assert back[1] == ("Canada", [["City"]])
 
 
-def test_ledger_workbooks_round_trip(spark, scratch):
-    folder = os.path.join(scratch, f"wb-{uuid.uuid4().hex}")
-    ledger = spark.createDataFrame(
+def test_ledger_rows_of_intake_workbooks(spark):
+    rows = [
+        ("/in/a.xlsx", 0, "United States", 0, ["City", "note", "State", "Data"]),
+        ("/in/a.xlsx", 0, "United States", 1, ["nome", None, "AK", "NA"]),
+        ("/in/a.xlsx", 0, "United States", 2, [None, " ", None]),
+        ("/in/a.xlsx", 0, "United States", 3, [" o'fallon", "x", "il"]),
+        ("/in/a.xlsx", 1, "Canada", 0, ["state", " city "]),
+        ("/in/a.xlsx", 1, "Canada", 1, ["QC", "trois-rivières"]),
+        ("/in/a.xlsx", 2, "Notes", 0, ["free text"]),
+        ("/in/a.xlsx", 2, "Notes", 1, ["more"]),
+        ("/in/other.xlsx", 0, "Canada", 0, ["City"]),
+        ("/in/other.xlsx", 0, "Canada", 1, ["banff"]),
+    ]
+    cells = spark.createDataFrame(rows, "path string, sheet_pos int, sheet_name string, row_pos int, cells array<string>")
+    files = spark.createDataFrame([("/in/a.xlsx",)], "path string")
+    got = sorted((tuple(r)[1:] for r in read_ledger_workbooks(cells, files).collect()), key=repr)
+    assert got == [
+        ("Canada", 1, 0, "trois-rivières", "QC", None),
+        ("United States", 0, 0, "nome", "AK", "NA"),
+        ("United States", 0, 2, " o'fallon", "il", None),
+    ]
+
+
+def test_runs_in_one_second_and_runs_without_records_get_files_of_their_own(spark, scratch):
+    only_origin = """<div class="hospital-locator">You are here</div><div id="hospitalLocatorResultsList"></div>
+    <script>var locations = [{"name": "Your Location"}];</script>"""
+    caps = spark.createDataFrame(
         [
-            (1, "/in/a/cities_input.xlsx", "United States", 0, 0, "o'fallon", "IL", None),
-            (2, "/in/a/cities_input.xlsx", "United States", 0, 1, "nome", "AK", "not found\t"),
-            (3, "/in/a/cities_input.xlsx", "Canada", 1, 0, "trois-rivières", "QC", "NA"),
-            (4, "/in/b/cities_input.xlsx", "Canada", 0, 0, " ca'mi", "on", ""),
+            capture(1, 7, "r1", "search", SEARCH_OFALLON, 0), capture(2, 8, "r1", "search", SEARCH_OFALLON, 0),
+            capture(3, 9, "r1", "search", only_origin, 0),
         ],
-        LEDGER_DDL,
-    )
-    rows = ledger.select(
-        F.regexp_replace("source_file", "^/+", "").alias("file"), "country",
-        (F.col("sheet_pos") * 1000 + F.col("row_pos")).alias("order"),
-        F.col("city").alias("City"), F.col("state").alias("State"), F.col("data").alias("Data"),
+        CAPTURES_DDL,
     )
-    assert write_workbooks(rows, folder, "file", "country", "order", ["City", "State", "Data"]).count() == 2
-    back = read_ledger_workbooks(spark, folder)
-    got = sorted((r.source_file.split("/in/")[1], r.country, r.row_pos, r.city, r.state, r.data) for r in back.collect())
-    assert got == [
-        ("a/cities_input.xlsx", "Canada", 0, "trois-rivières", "QC", "NA"),
-        ("a/cities_input.xlsx", "United States", 0, "o'fallon", "IL", None),
-        ("a/cities_input.xlsx", "United States", 1, "nome", "AK", "not found\t"),
-        ("b/cities_input.xlsx", "Canada", 0, " ca'mi", "on", ""),
-    ]
+    ledger = spark.createDataFrame([ledger_row(i, "o'fallon", "IL", "") for i in (7, 8, 9)], LEDGER_DDL)
+    folder = os.path.join(scratch, f"exports-{uuid.uuid4().hex}")
+    listing = directory.write_exports(caps, ledger, folder).collect()
+    sizes = {r.entry_id: (r.row_count, len(read_sheets(open(r.path, "rb").read())[0][1])) for r in listing}
+    assert sizes == {7: (3, 4), 8: (3, 4), 9: (0, 1)}
 
 
 def test_exports_are_written_per_city_run(spark, scratch):
@@ -55,8 +67,8 @@ def test_exports_are_written_per_city_run(spark, scratch):
     ledger = spark.createDataFrame([ledger_row(7, "o'fallon", "IL", "")], LEDGER_DDL)
     folder = os.path.join(scratch, f"exports-{uuid.uuid4().hex}")
     listing = directory.write_exports(caps, ledger, folder).collect()
-    assert [(r.file_name, r.row_count) for r in listing] == [("o'fallon_IL_20240301_090000.xlsx", 3)]
-    path = os.path.join(folder, "country=United States", "State=IL", "o'fallon_IL_20240301_090000.xlsx")
+    assert [(r.file_name, r.row_count) for r in listing] == [("o'fallon_IL_20240301_090000_7_r1.xlsx", 3)]
+    path = os.path.join(folder, "country=United States", "State=IL", "o'fallon_IL_20240301_090000_7_r1.xlsx")
     assert listing[0].path == path
     (name, rows), = read_sheets(open(path, "rb").read())
     EXPORT_SOCIAL = directory.EXPORT_COLUMNS.index("Social Media")

@@ -42,12 +42,16 @@ def array_text(html) -> Column:
 
 
 def parse_strict(text) -> Column:
-    """Strict JSON text to VARIANT; NULL when the text is not valid JSON. A repeated key keeps its
-    last value (the active session is prepared for that)."""
+    """Strict JSON text to VARIANT; NULL when the text is not one valid JSON value. A repeated key
+    keeps its last value (the active session is prepared for that).
+
+    The parser ignores what follows a complete value, so the text is read as the first of exactly two
+    elements of an array, where anything after it is an error or changes their number."""
     active = SparkSession.getActiveSession()
     if active is not None:
         prepare(active)
-    return F.try_parse_json(_col(text))
+    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]"))))
+    return F.get(F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def as_array(v) -> Column:

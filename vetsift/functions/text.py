@@ -61,12 +61,9 @@ def join_list(c) -> Column:
     return F.array_join(_col(c), "; ")
 
 
-# Characters Python prints as escapes inside a quoted string (control, format and separator
-# characters other than the plain space).
-_NON_PRINTABLE = (
-    "[\\x00-\\x1f\\x7f-\\xa0\\xad\\u0600-\\u0605\\u061c\\u06dd\\u070f\\u1680\\u180e"
-    "\\u2000-\\u200f\\u2028-\\u202f\\u205f-\\u2064\\u2066-\\u206f\\u3000\\ufeff\\ufff9-\\ufffb]"
-)
+# Characters Python prints as escapes inside a quoted string: control, format, private-use and
+# separator characters other than the plain space.
+_NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Co}\p{Cs}\p{Z}&&[^ ]]"
 
 
 def py_repr(c) -> Column:
@@ -86,7 +83,8 @@ def py_repr(c) -> Column:
             .when(ch == "\t", F.lit("\\t"))
             .when((ch == "'") & ~use_double, F.lit("\\'"))
             .when(ch.rlike(_NON_PRINTABLE) & (code < 256), F.format_string("\\x%02x", code))
-            .when(ch.rlike(_NON_PRINTABLE), F.format_string("\\u%04x", code))
+            .when(ch.rlike(_NON_PRINTABLE) & (code < 65536), F.format_string("\\u%04x", code))
+            .when(ch.rlike(_NON_PRINTABLE), F.format_string("\\U%08x", code))
             .otherwise(ch)
         )
 

@@ -9,9 +9,6 @@ from vetsift.functions.text import strip
 from vetsift.operators import details as D
 from vetsift.session import materialise
 
-# Rounds of label propagation before giving up; each round shortens every path by one hop.
-MAX_ROUNDS = 64
-
 
 def hospital_emails(captures: DataFrame) -> DataFrame:
     """Distinct (entry_id, listed_name, email): every mail link of a detail page's contact card,
@@ -25,19 +22,18 @@ def hospital_emails(captures: DataFrame) -> DataFrame:
     return df.filter(F.col("email") != "").distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph of (node, email) edges, ``node`` being a
     comparable struct: each node gets the smallest node of its component as ``label``.
 
     Labels flow node -> email -> node, keeping the minimum, and each node then also takes its
     label's own label (pointer jumping), until no label changes; long chains converge in a number
     of rounds that grows with the logarithm of their length. All work is joins and grouped
-    minimums (partially aggregated before each shuffle); lineage is cut every round with
-    ``checkpoint()`` when the session names a checkpoint folder.
+    minimums (partially aggregated before each shuffle); lineage is cut every round with ``checkpoint()``.
     """
     edges = materialise(edges.select("node", "email"))
     labels = materialise(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         email_label = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("elabel"))
         offered = edges.join(email_label, "email").groupBy("node").agg(F.min("elabel").alias("offer"))
         step = labels.join(offered, "node", "left").select(
@@ -52,7 +48,6 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         if new.filter("moved").isEmpty():
             return new.select("node", "label")
         labels = new.select("node", "label")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def hospital_entity_clusters(captures: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def late_capture_report(captures: DataFrame, buckets: int = LATE_BUCKETS) -> Dat
     """
     df = once_per_capture(captures.select("capture_id", "entry_id", "kind", "fetched_at"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile("capture_id", probs, 1.0 / (4 * buckets))))
+    cuts = sorted(set(df.approxQuantile("capture_id", probs, 1.0 / (4 * buckets)))) or [0.0]
     bucketizer = Bucketizer(
         splits=[-float("inf")] + [float(c) for c in cuts] + [float("inf")],
         inputCol="_id", outputCol="bucket", handleInvalid="keep",

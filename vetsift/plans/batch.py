@@ -10,6 +10,7 @@ from vetsift.operators.archive import write_archive
 from vetsift.operators.validate import route_captures
 from vetsift.plans import directory
 from vetsift.plans.ledger_store import commit_ledger
+from vetsift.session import materialise
 from vetsift.sources import versions
 from vetsift.sources.tables import read_table
 
@@ -20,14 +21,17 @@ def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archiv
     - ``out/export``: the 16-column export, Parquet partitioned by country and State, and
       ``out/workbooks``: one XLSX file per added city run;
     - ``out/outcomes``: status, reason and attempts per city run;
-    - ``archive_path``: the daily archive, only the days that received new payloads rewritten;
+    - ``archive_path``: the daily archive, begun from the table ``archive`` and then merged with what is
+      stored there, only the days that received new payloads rewritten;
     - ``ledger_base``: a new complete ledger version (the first run also keeps a backup);
     - ``out/accepted`` and ``out/quarantine``: pages split by verdict.
     Returns the ledger version written and the number of export files.
     """
     captures = read_table(spark, root, "captures")
     ledger = read_table(spark, root, "ledger")
-    outputs = directory.build_outputs(captures, ledger, read_table(spark, root, "archive"))
+    fs, stored, _ = versions.filesystem(spark, f"{archive_path}/_SUCCESS")
+    archive = spark.read.parquet(archive_path) if fs.exists(stored) else read_table(spark, root, "archive")
+    outputs = directory.build_outputs(captures, ledger, archive)
     countries = ledger.select("entry_id", "country")
     (
         outputs["export"].join(countries, "entry_id")
@@ -35,8 +39,8 @@ def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archiv
     )
     files = directory.write_exports(captures, ledger, os.path.join(out, "workbooks")).count()
     outputs["outcomes"].write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
-    fs, path, _ = versions.filesystem(spark, archive_path)
-    write_archive(outputs["archive"], archive_path, only_new_days=fs.exists(path))
+    # stored first: the merge reads the folder that is written to
+    write_archive(materialise(outputs["archive"]), archive_path, only_new_days=fs.exists(stored))
     version = commit_ledger(spark, ledger_base, captures, initial=ledger)
     route_captures(captures, os.path.join(out, "accepted"), os.path.join(out, "quarantine"))
     return {"ledger_version": version, "export_files": files}

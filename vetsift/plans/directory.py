@@ -164,10 +164,11 @@ def build_outputs(captures: DataFrame, ledger: DataFrame, archive: DataFrame) ->
     }
 
 
-def export_file_name(city: Column, state: Column, at: Column) -> Column:
-    """``{city}_{state}_{yyyyMMdd_HHmmss}.xlsx`` from the raw ledger text; path separators in the
-    text are replaced so a name can never leave its folder."""
-    base = F.concat_ws("_", city, state, run_stamp(at))
+def export_file_name(city: Column, state: Column, at: Column, entry_id: Column, run_id: Column) -> Column:
+    """``{city}_{state}_{yyyyMMdd_HHmmss}_{entry_id}_{run_id}.xlsx`` from the raw ledger text: one name per
+    city run, also where a city is listed twice. Path separators in the text are replaced so a name can
+    never leave its folder."""
+    base = F.concat_ws("_", city, state, run_stamp(at), entry_id, run_id)
     return F.concat(F.regexp_replace(base, "[/\\\\]", "-"), F.lit(".xlsx"))
 
 
@@ -182,7 +183,7 @@ def export_listing(captures: DataFrame, ledger: DataFrame, runs: DataFrame | Non
     )
     named = runs.join(counts, "capture_id").join(ledger.select("entry_id", "city", "state", "country"), "entry_id")
     return named.select(
-        "entry_id", "run_id", export_file_name(F.col("city"), F.col("state"), F.col("fetched_at")).alias("file_name"),
+        "entry_id", "run_id", export_file_name(*map(F.col, ("city", "state", "fetched_at", "entry_id", "run_id"))).alias("file_name"),
         "row_count",
     )
 
@@ -209,7 +210,8 @@ def write_exports(captures: DataFrame, ledger: DataFrame, folder: str) -> DataFr
     export = build_directory(captures, ledger, runs)
     listing = export_listing(captures, ledger, runs)
     places = ledger.select("entry_id", "country", F.col("state").alias("_state"))
-    rows = export.join(listing.select("entry_id", "run_id", "file_name"), ["entry_id", "run_id"]).join(places, "entry_id")
+    # a run without records keeps one row without a position, which gives a file of headers only
+    rows = listing.select("entry_id", "run_id", "file_name").join(export, ["entry_id", "run_id"], "left").join(places, "entry_id")
     rows = rows.withColumn(
         "_path",
         F.concat(

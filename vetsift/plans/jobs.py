@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
 from vetsift.plans import directory, ledger_store
-from vetsift.sources import inputs, versions
+from vetsift.sources import inputs, versions, workbooks
 from vetsift.sources.tables import read_table, table_path
 from vetsift.streaming import captures as streams
 
@@ -428,6 +428,7 @@ def repeated_capture_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeated_deliveries(reports.dedup_captures(_captures(spark, root)))
 
 
-def export_directory_files_written(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Write the per-city export workbooks under ``folder`` and list them."""
-    return directory.write_exports(_captures(spark, root), _ledger(spark, root), folder)
+def read_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet of the current intake workbooks as ledger rows, tagged by country and position."""
+    files = inputs.discover_input_files(read_table(spark, root, "input_files"))
+    return workbooks.read_ledger_workbooks(read_table(spark, root, "workbook_rows"), files)

@@ -100,8 +100,10 @@ class _TreeBuilder(HTMLParser):
         self.open_counts = {}
         self.count = 0
         self.elements = []
+        self.in_text = False  # whether the last event was text of the same node
 
     def _push(self, tag, attrs):
+        self.in_text = False
         self.count += 1
         node = _Node(tag, dict((k, v if v is not None else "") for k, v in attrs), self.count)
         self.stack[-1].children.append(node)
@@ -118,6 +120,7 @@ class _TreeBuilder(HTMLParser):
         self._push(tag, attrs)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         if not self.open_counts.get(tag):
             return
         while len(self.stack) > 1:
@@ -130,10 +133,21 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1]
         if parent.tag in ("script", "style"):
             parent.children.append(_RawText(data))
+        elif self.in_text:  # the parser delivers text around a bare "<" in pieces
+            parent.children[-1] += data
         else:
             parent.children.append(data)
+            self.in_text = True
+
+    def parse_marked_section(self, i, report=1):
+        """Sections other than CDATA and the like are comments, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_comment(self, data):
+        self.in_text = False
         self.stack[-1].children.append(_Comment(data))
 
 

@@ -17,6 +17,7 @@ SCHEMAS = {
     "centers": "entry_id bigint, lat double, lng double",
     "archive": "seq bigint, day date, key string, country string, payload string",
     "input_files": "path string, length bigint, modified timestamp_ntz",
+    "workbook_rows": "row_id bigint, path string, sheet_pos int, sheet_name string, row_pos int, cells array<string>",
 }
 
 
@@ -26,33 +27,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema. Captured pages are spread over the cores when
-    the scan gives too few splits (see ``spread_pages``)."""
+    """Read one table with its declared schema."""
     prepare(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(root, name))
-    return spread_pages(df) if name == "captures" else df
-
-
-def spread_pages(scan: DataFrame, key: str = "capture_id") -> DataFrame:
-    """Spread a scan of pages over every core when it gives fewer partitions than the session's
-    parallelism (a file with a single row group puts every page in one task).
-
-    Large inputs split into many partitions and are left as they are, so pages are only ever
-    shuffled when there are few of them. Hashing on ``capture_id`` also puts the copies of a
-    capture together. Call it on a plain scan: counting partitions plans the scan only.
-    """
-    if too_few_splits(scan):
-        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
-    return scan
-
-
-def too_few_splits(scan: DataFrame) -> bool:
-    """Whether a plain scan gives fewer partitions than the session's parallelism (planning
-    only: call it on a scan, not on a plan with shuffles)."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return reader.parquet(table_path(root, name))
 
 
 def once_per_capture(df: DataFrame) -> DataFrame:

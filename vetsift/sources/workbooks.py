@@ -1,14 +1,8 @@
-"""Excel workbooks (XLSX) in and out, on executors.
+"""Intake workbooks as ledger rows, and exports as Excel workbooks (XLSX).
 
-Intake workbooks hold the work list, one sheet per country with a header row ``City``, ``State``,
-``Data``. Exports are one single-sheet workbook per city run. No spreadsheet library is needed:
-an XLSX file is a zip of XML parts, and only what these files use is supported — inline and
-shared strings, numbers, booleans and empty cells. Every value is written as a text cell, so
-scraped text starting with ``=`` is never evaluated as a formula.
-
-Reading runs in ``mapInPandas`` over Spark's ``binaryFile`` source (one file per row); writing
-runs in ``applyInPandas`` with one group per output file. Both are per-file helpers; grouping,
-joins and everything else stay in Spark.
+Intake workbooks hold the work list, one sheet per country; their cells are a table. Exports are one
+single-sheet workbook per city run, written in ``applyInPandas`` with one group per file. Every value is
+written as a text cell, so scraped text starting with ``=`` is never evaluated as a formula.
 """
 
 from __future__ import annotations
@@ -18,25 +12,20 @@ import os
 import re
 import sys
 import zipfile
-from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The per-file helpers travel with their tasks, so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 LEDGER_COLUMNS = ["City", "State", "Data"]
-WORKBOOK_ROWS = (
-    "source_file string, country string, sheet_pos int, row_pos int, city string, state string, data string"
-)
 
 
 def _cell_text(text: str) -> str:
@@ -121,82 +110,27 @@ def workbook_bytes(sheets: list[tuple[str, list[list]]]) -> bytes:
     return buf.getvalue()
 
 
-def _unescape_cell(text: str) -> str:
-    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
-
-
-def _col_index(ref: str) -> int:
-    n = 0
-    for ch in ref:
-        if not ch.isalpha():
-            break
-        n = n * 26 + (ord(ch.upper()) - 64)
-    return n - 1
-
-
-def read_sheets(data: bytes) -> list[tuple[str, list[list]]]:
-    """Sheets of an XLSX file as (name, rows); cell text is kept as written (``NA`` stays)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        rels = {
-            r.get("Id"): r.get("Target")
-            for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        }
-        out = []
-        for sheet in ET.fromstring(z.read("xl/workbook.xml")).find("m:sheets", _NS):
-            target = rels[sheet.get(_REL)].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            rows = []
-            for row in ET.fromstring(z.read(path)).iter(f"{{{_NS['m']}}}row"):
-                values = {}
-                for c in row.findall("m:c", _NS):
-                    kind, ref = c.get("t"), c.get("r", "")
-                    if kind == "inlineStr":
-                        value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                    else:
-                        v = c.find("m:v", _NS)
-                        raw = v.text if v is not None else None
-                        value = shared[int(raw)] if kind == "s" and raw is not None else raw
-                    if value is not None:
-                        values[_col_index(ref) if ref else len(values)] = _unescape_cell(value)
-                width = max(values) + 1 if values else 0
-                rows.append([values.get(i) for i in range(width)])
-            out.append((sheet.get("name"), rows))
-        return out
-
-
-def _ledger_rows(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for sheet_pos, (name, rows) in enumerate(read_sheets(bytes(content))):
-                if not rows:
-                    continue
-                header = [str(h) if h is not None else "" for h in rows[0]]
-                idx = {h: header.index(h) for h in LEDGER_COLUMNS if h in header}
-                for row_pos, row in enumerate(rows[1:]):
-                    def cell(h):
-                        i = idx.get(h)
-                        return row[i] if i is not None and i < len(row) else None
-                    out.append((path, name, sheet_pos, row_pos, cell("City"), cell("State"), cell("Data")))
-        yield pd.DataFrame(out, columns=["source_file", "country", "sheet_pos", "row_pos", "city", "state", "data"])
-
-
-def read_ledger_workbooks(spark: SparkSession, folder: str, suffix: str = "input.xlsx") -> DataFrame:
-    """Every sheet of every workbook whose name ends in ``suffix`` under ``folder`` (any depth),
-    as ledger rows tagged by file, sheet name (the country), sheet and row position."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .load(folder)
-        .select("path", "content")
+def read_ledger_workbooks(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Ledger rows of the intake workbooks in ``files`` (column ``path``), from the cells of their sheets.
+
+    A sheet's header row names the columns City, State and Data in any order and case; Data may be
+    missing. Sheets without a City column and blank rows are left out, and cell text is kept as typed.
+    Returns ``source_file``, ``country`` (the sheet's name), ``sheet_pos``, ``row_pos`` (from 0, below the
+    header), ``city``, ``state`` and ``data``.
+    """
+    cells = cells.join(files.select("path"), "path", "left_semi")
+    names = F.transform("cells", lambda c: F.lower(F.trim(c)))
+    places = [F.array_position(names, n.lower()).cast("int").alias(f"{n.lower()}_at") for n in LEDGER_COLUMNS]
+    headers = cells.filter("row_pos = 0").select("path", "sheet_pos", *places).filter("city_at > 0")
+    rows = cells.filter("row_pos > 0").filter(F.exists("cells", lambda c: F.coalesce(F.trim(c) != "", F.lit(False))))
+
+    def cell(name: str) -> Column:
+        return F.get("cells", F.when(F.col(f"{name}_at") > 0, F.col(f"{name}_at") - 1)).alias(name)
+
+    return rows.join(headers, ["path", "sheet_pos"]).select(
+        F.col("path").alias("source_file"), F.col("sheet_name").alias("country"), "sheet_pos",
+        (F.col("row_pos") - 1).alias("row_pos"), cell("city"), cell("state"), cell("data"),
     )
-    return files.mapInPandas(_ledger_rows, WORKBOOK_ROWS)
 
 
 def _filesystem(uri: str):
@@ -218,6 +152,7 @@ def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str])
         sheets = []
         pdf = pdf.sort_values("_row", kind="stable")
         for sheet, part in pdf.groupby(sheet_col, sort=False):
+            part = part[part["_row"].notna()]
             rows = [columns] + part[columns].astype(object).where(part[columns].notna(), None).values.tolist()
             sheets.append((str(sheet), rows))
         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)

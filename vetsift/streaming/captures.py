@@ -11,7 +11,6 @@ a replayed batch rewrites the same files instead of adding rows.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,11 @@ from vetsift.operators.ledger import update_ledger
 from vetsift.plans import directory
 from vetsift.session import checkpoint_dir, prepare
 from vetsift.sources import versions
-from vetsift.sources.tables import SCHEMAS, too_few_splits
+from vetsift.sources.tables import SCHEMAS
 
 FACTS_SCHEMA = (
     "entry_id bigint, run_id string, capture_id bigint, fetched_at timestamp_ntz, page_class string, "
-    "ok boolean, batch bigint, run_day string"
+    "ok boolean, batch bigint, run_part int"
 )
 OUTCOMES_SCHEMA = (
     "entry_id bigint, run_id string, status string, reason string, attempts int, "
@@ -37,14 +36,8 @@ OUTCOMES_SCHEMA = (
 
 
 def state_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's checkpoint and outputs, under the shared checkpoint folder
-    the session names. A session without one (a local run) is given a new scratch folder."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        root = tempfile.mkdtemp(prefix="vetsift-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for one job's checkpoint and outputs, under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def capture_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -75,11 +68,20 @@ def _batches(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:012d}"
 
 
-def run_day(run_id="run_id"):
-    """The crawl day a run id starts with (``YYYYMMDD-k``); stores of per-run rows are
-    partitioned by it, so a batch reads back only the days it touched. Each batch is clustered
-    by day before writing, giving one file per batch and day."""
-    return F.substring(F.col(run_id), 1, 8)
+# Parts that stores of per-run rows are split into.
+RUN_PARTS = 64
+
+
+def run_part(run_id="run_id"):
+    """The part of a store that a crawl run's rows lie in. Each batch is clustered by it before
+    writing, giving one file per batch and part."""
+    return F.pmod(F.xxhash64(run_id), F.lit(RUN_PARTS)).cast("int")
+
+
+def touched_parts(rows: DataFrame) -> list[int]:
+    """The parts that a batch has rows in (``RUN_PARTS`` at most). Filtering a store by them lets the
+    scan skip all others."""
+    return [r.run_part for r in rows.select("run_part").distinct().collect()]
 
 
 def daily_capture_counts(spark: SparkSession, source: str, state: str) -> DataFrame:
@@ -124,23 +126,27 @@ def _read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
 def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str) -> DataFrame:
     """Each city run's status kept current as search captures arrive, and the ledger rewritten as
     a new version after each batch. Only the runs a batch touches are recomputed, from the facts
-    of all their search captures so far (late ones included); a status once ``added`` is never
-    revised."""
+    of all their search captures so far (late ones included). A status once ``added`` stays, but its
+    number of attempts follows late captures."""
     facts_base, outcomes_base, ledger_base = f"{state}/facts", f"{state}/outcomes", f"{state}/ledger"
 
     def batch(df: DataFrame, bid: int) -> None:
         df = df.persist()
         searches = df.filter(F.col("kind") == "search")
-        facts_now = T.search_facts(searches).withColumn("run_day", run_day())
-        facts_now.repartition("run_day").write.mode("overwrite").partitionBy("run_day").parquet(_batches(facts_base, bid))
+        facts_now = T.search_facts(searches).withColumn("run_part", run_part())
+        facts_now.repartition("run_part").write.mode("overwrite").partitionBy("run_part").parquet(_batches(facts_base, bid))
         facts = spark.read.schema(FACTS_SCHEMA).parquet(facts_base).filter(F.col("batch") <= bid).drop("batch")
         this_batch = spark.read.schema(FACTS_SCHEMA.replace(", batch bigint", "")).parquet(_batches(facts_base, bid))
-        touched = this_batch.select("entry_id", "run_id", "run_day").distinct()
-        mine = facts.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
+        touched = this_batch.select("entry_id", "run_id", "run_part").distinct()
+        facts = facts.filter(F.col("run_part").isin(touched_parts(this_batch)))
+        mine = facts.join(touched, ["run_part", "entry_id", "run_id"], "left_semi").drop("run_part")
         fresh = T.outcomes_from_facts(mine)
         prev = versions.read_latest(spark, outcomes_base, before=bid, schema=OUTCOMES_SCHEMA)
-        kept_added = prev.filter(F.col("status") == T.ADDED)
-        fresh = fresh.join(kept_added.select("entry_id", "run_id"), ["entry_id", "run_id"], "left_anti")
+        added = prev.filter(F.col("status") == T.ADDED).select("entry_id", "run_id", F.struct("status", "reason").alias("was"))
+        now = F.coalesce("was", F.struct("status", "reason"))
+        fresh = fresh.join(added, ["entry_id", "run_id"], "left").withColumns(
+            {"status": now["status"], "reason": now["reason"]}
+        ).select(*prev.columns)
         untouched = prev.join(fresh.select("entry_id", "run_id"), ["entry_id", "run_id"], "left_anti")
         current = untouched.unionByName(fresh)
         versions.write_version(current, outcomes_base, bid)
@@ -167,9 +173,9 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         "key", "country", "payload", F.lit(0).alias("prio"), F.lit(None).cast("timestamp_ntz").alias("at"),
         F.col("seq").alias("id"), "day",
     )
-    fs, path, _ = versions.filesystem(spark, table)
-    if not fs.exists(path):
-        start.write.partitionBy("day").parquet(table)
+    fs, loaded, _ = versions.filesystem(spark, f"{table}/_SUCCESS")
+    if not fs.exists(loaded):  # a load that was cut short is done again
+        start.write.mode("overwrite").partitionBy("day").parquet(table)
 
     def batch(df: DataFrame, bid: int) -> None:
         arrived = A.new_payloads(df, ledger).select(
@@ -179,10 +185,10 @@ def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive:
         # the batch's payloads are kept per batch and read back through the job's own session
         arrived.write.mode("overwrite").parquet(_batches(f"{state}/arrived", bid))
         new = spark.read.schema(ARCHIVE_STATE).parquet(_batches(f"{state}/arrived", bid))
-        days = new.select("day").distinct()
-        if days.isEmpty():
+        days = [r.day for r in new.select("day").distinct().collect()]
+        if not days:
             return
-        current = spark.read.schema(ARCHIVE_STATE).parquet(table).join(days, "day", "left_semi")
+        current = spark.read.schema(ARCHIVE_STATE).parquet(table).filter(F.col("day").isin(days))
         merged = current.unionByName(new).groupBy("day", "key").agg(
             F.max_by(F.struct("key", "country", "payload", "prio", "at", "id"), F.struct("prio", "at", "id")).alias("w")
         ).select("w.*", "day")
@@ -207,21 +213,19 @@ def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state:
 
     def batch(df: DataFrame, bid: int) -> None:
         df = df.persist()
-        # the batch arrives hash-partitioned by capture_id (from the dedup); cluster it by crawl
-        # day so each day folder gets one file per batch instead of one per task
-        df.withColumn("run_day", run_day()).repartition("run_day").write.mode("overwrite").partitionBy(
-            "run_day"
+        # the batch arrives hash-partitioned by capture_id (from the dedup); cluster it by part
+        # so each part's folder gets one file per batch instead of one per task
+        df.withColumn("run_part", run_part()).repartition("run_part").write.mode("overwrite").partitionBy(
+            "run_part"
         ).parquet(_batches(landed, bid))
         # read the batch back through the job's own session, so the rebuild is planned as a
         # batch query (adaptive execution included) rather than inside the stream's plan
-        this_batch = spark.read.schema(SCHEMAS["captures"] + ", run_day string").parquet(_batches(landed, bid))
-        touched = this_batch.select("entry_id", "run_id", "run_day").distinct().persist()
-        scan = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_day string").parquet(landed)
-        caps = scan.filter(F.col("batch") <= bid).drop("batch")
-        caps = caps.join(touched, ["run_day", "entry_id", "run_id"], "left_semi").drop("run_day")
-        if too_few_splits(scan):
-            caps = caps.repartition(spark.sparkContext.defaultParallelism, "capture_id")
-        touched = touched.drop("run_day")
+        this_batch = spark.read.schema(SCHEMAS["captures"] + ", run_part int").parquet(_batches(landed, bid))
+        touched = this_batch.select("entry_id", "run_id", "run_part").distinct().persist()
+        scan = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_part int").parquet(landed)
+        caps = scan.filter((F.col("batch") <= bid) & F.col("run_part").isin(touched_parts(this_batch))).drop("batch")
+        caps = caps.join(touched, ["run_part", "entry_id", "run_id"], "left_semi").drop("run_part")
+        touched = touched.drop("run_part")
         rebuilt = directory.build_directory(caps, ledger)
         prev = versions.read_latest(spark, export, before=bid, schema=EXPORT_SCHEMA)
         kept = prev.join(touched, ["entry_id", "run_id"], "left_anti")
