@@ -113,18 +113,19 @@ def held_out() -> Column:
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Train on up to ``TRAINING_DOCUMENTS`` labelled documents that aren't held out, chosen by a hash of the
-    id. Only their subword shares reach the driver."""
+    id. Of rows with the same id, the one with the smallest text counts. Only subword shares reach the driver."""
     labelled = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = labelled.select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_DOCUMENTS)
+    chosen = labelled.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_DOCUMENTS)
     ids = [row.chosen for row in chosen.collect()]
+    sample = labelled.filter(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row"))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=256):
             own = [row.tobytes() for row in subword_shares(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(own, pa.binary())], names=["lang", "shares"])
 
-    rows = labelled.filter(F.col("doc_id").isin(ids)).select("text", "lang").mapInArrow(shares, "lang string, shares binary").collect()
-    rows = sorted(rows, key=lambda r: bytes(r.shares))[: TRAINING_DOCUMENTS]
+    rows = sample.select("row.*").mapInArrow(shares, "lang string, shares binary").collect()
+    rows = sorted(rows, key=lambda r: bytes(r.shares))
     order = np.random.default_rng(3).permutation(len(rows))
     content = np.frombuffer(b"".join(bytes(rows[i].shares) for i in order), np.float32).reshape(-1, BUCKETS)
     return train(content, [rows[i].lang for i in order])
