@@ -109,7 +109,10 @@ def new_payloads(captures: DataFrame, ledger: DataFrame) -> DataFrame:
 def upsert_archive(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge new payloads into the archive: per (day, key) a new payload beats any archived row;
     among new ones the latest (fetched_at, capture_id) wins; among archived rows the largest seq,
-    kept as stored (unreadable payloads included)."""
+    kept as stored (unreadable payloads included). A stored archive, which has one row per (day, key),
+    needs no seq."""
+    if "seq" not in old.columns:
+        old = old.withColumn("seq", F.lit(0))
     order = "struct<prio:int,at:timestamp_ntz,id:bigint>"
     olds = old.select(
         "day", "key", "country", "payload",

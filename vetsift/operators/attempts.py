@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from vetsift.functions import locations as L
 from vetsift.functions.text import strip
 from vetsift.operators.details import good_page
-from vetsift.operators.search import search_pages
+from vetsift.operators.search import array_pages, search_pages
+from vetsift.session import materialise
 from vetsift.sources.pages import with_detail_facts
 from vetsift.sources.tables import once_per_capture
 
@@ -146,9 +147,8 @@ def location_names(pages: DataFrame) -> DataFrame:
 def match_details(captures: DataFrame) -> DataFrame:
     """Each loaded detail page with the location row it enriches: the first location of the same
     stripped name on its run's search page. ``matched_pos`` is NULL for an orphan."""
-    pages = search_pages(captures, dedup=False)
-    runs = run_search_page(pages, "ok")
-    names = location_names(pages.join(runs.select(F.col("search_capture_id").alias("capture_id")), "capture_id", "left_semi"))
+    runs = materialise(run_search_page(search_pages(captures, dedup=False), "ok"))
+    names = location_names(array_pages(captures).join(runs.select(F.col("search_capture_id").alias("capture_id")), "capture_id", "left_semi"))
     details = (
         captures.filter((F.col("kind") == "detail") & F.col("html").isNotNull())
         .select("capture_id", "entry_id", "run_id", strip("listed_name").alias("hospital"))

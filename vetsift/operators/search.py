@@ -105,16 +105,22 @@ def embedded_locations_json(captures: DataFrame) -> DataFrame:
     return once_per_capture(df)
 
 
+def array_pages(captures: DataFrame) -> DataFrame:
+    """Search pages whose embedded array parses: capture_id, entry_id, run_id, fetched_at and
+    elements. Needs no HTML pass. Copies of a capture are not removed."""
+    df = captures.filter((F.col("kind") == "search") & F.col("html").isNotNull()).select(
+        "capture_id", "entry_id", "run_id", "fetched_at",
+        L.as_array(L.parse_strict(L.array_text("html"))).alias("elements"),
+    )
+    return df.filter(F.col("elements").isNotNull())
+
+
 def location_elements(captures: DataFrame) -> DataFrame:
     """One row per element of each search page's parsable array (origin included): capture_id,
     entry_id, run_id, fetched_at, pos, obj (``map<string,variant>``, NULL for non-objects) and
     ``_elem``. Copies of a capture are not removed here; callers dedup on (capture_id, pos) once
     they have projected what they need."""
-    df = captures.filter((F.col("kind") == "search") & F.col("html").isNotNull()).select(
-        "capture_id", "entry_id", "run_id", "fetched_at",
-        L.as_array(L.parse_strict(L.array_text("html"))).alias("elements"),
-    )
-    return L.explode_objects(df.filter(F.col("elements").isNotNull()))
+    return L.explode_objects(array_pages(captures))
 
 
 def raw_location_entries(captures: DataFrame) -> DataFrame:

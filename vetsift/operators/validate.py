@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetsift.functions import locations as L
 from vetsift.operators import details as D
 from vetsift.operators.search import page_class
+from vetsift.session import materialise
 from vetsift.sources.pages import with_detail_facts, with_search_facts
 from vetsift.sources.tables import once_per_capture
 
@@ -72,11 +73,12 @@ def validate_captures(captures: DataFrame) -> DataFrame:
     return once_per_capture(out).select("capture_id", "kind", "verdict", "reason")
 
 
-def route_captures(captures: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+def route_captures(captures: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted pages and quarantined pages (with their reason) to separate outputs; a bad
-    page never fails the job."""
-    verdicts = once_per_capture(search_verdicts(captures).unionByName(detail_verdicts(captures)))
+    page never fails the job. Returns the verdicts, for which every page is parsed once."""
+    verdicts = materialise(validate_captures(captures))
     pages = captures.join(verdicts.select("capture_id", "verdict", "reason"), "capture_id")
     pages = pages.dropDuplicates(["capture_id"])
     pages.filter(F.col("verdict") == "accepted").drop("verdict", "reason").write.mode("overwrite").parquet(accepted_path)
     pages.filter(F.col("verdict") == "quarantined").drop("verdict").write.mode("overwrite").parquet(quarantine_path)
+    return verdicts

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
-
-from vetsift.operators.archive import write_archive
+from vetsift.operators.archive import new_payloads, upsert_archive, write_archive
+from vetsift.operators.attempts import ADDED
+from vetsift.operators.ledger import is_pending
 from vetsift.operators.validate import route_captures
 from vetsift.plans import directory
 from vetsift.plans.ledger_store import commit_ledger
@@ -15,32 +16,53 @@ from vetsift.sources import versions
 from vetsift.sources.tables import read_table
 
 
+def deciding_runs(runs: DataFrame) -> DataFrame:
+    """The run that decides each city: its earliest one, by first search, that came to a status."""
+    run = F.struct("run_id", "status", "capture_id", "fetched_at")
+    decided = runs.filter(F.col("status").isNotNull()).groupBy("entry_id")
+    return decided.agg(F.min_by(run, F.struct("first_at", "first_capture_id")).alias("run")).select("entry_id", "run.*")
+
+
 def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archive_path: str) -> dict:
-    """Run the directory job over the tables in ``root`` and write every output.
+    """Take every unfinished city from its captured pages to export, archive and ledger.
+
+    Cities that the ledger stored at ``ledger_base`` lists as finished are skipped; the first run begins
+    from the table ``ledger``. ``out`` belongs to one run, the other two folders are kept from run to run:
 
     - ``out/export``: the 16-column export, Parquet partitioned by country and State, and
-      ``out/workbooks``: one XLSX file per added city run;
+      ``out/workbooks``: one XLSX file per added city;
     - ``out/outcomes``: status, reason and attempts per city run;
+    - ``out/accepted`` and ``out/quarantine``: pages split by verdict;
     - ``archive_path``: the daily archive, begun from the table ``archive`` and then merged with what is
       stored there, only the days that received new payloads rewritten;
-    - ``ledger_base``: a new complete ledger version (the first run also keeps a backup);
-    - ``out/accepted`` and ``out/quarantine``: pages split by verdict.
-    Returns the ledger version written and the number of export files.
+    - ``ledger_base``: a new complete ledger version (the first run also keeps a backup). It is written
+      last, so a run that was stopped is done again.
+
+    Returns ``ledger_version``, ``export_files`` and ``cities``: one row per unfinished city with the
+    run_id and status that decided it and, for an added one, its number of records.
     """
-    captures = read_table(spark, root, "captures")
-    ledger = read_table(spark, root, "ledger")
+    ledger = versions.read_latest(spark, ledger_base)
+    ledger = read_table(spark, root, "ledger") if ledger is None else ledger
+    pending = ledger.filter(is_pending())
+    captures = read_table(spark, root, "captures").join(pending.select("entry_id"), "entry_id", "left_semi")
+
+    runs = materialise(directory.run_results(captures))
+    runs.select("entry_id", "run_id", "status", "reason", "attempts").write.mode("overwrite").parquet(f"{out}/outcomes")
+    decided = deciding_runs(runs)
+    added = decided.filter(F.col("status") == ADDED).drop("status")
+    export = materialise(directory.build_directory(captures, ledger, added))
+    placed = export.join(ledger.select("entry_id", "country"), "entry_id")
+    placed.write.mode("overwrite").partitionBy("country", "State").parquet(f"{out}/export")
+    files = materialise(directory.write_exports(captures, ledger, f"{out}/workbooks", added, export))
+    route_captures(captures, f"{out}/accepted", f"{out}/quarantine")
+
     fs, stored, _ = versions.filesystem(spark, f"{archive_path}/_SUCCESS")
-    archive = spark.read.parquet(archive_path) if fs.exists(stored) else read_table(spark, root, "archive")
-    outputs = directory.build_outputs(captures, ledger, archive)
-    countries = ledger.select("entry_id", "country")
-    (
-        outputs["export"].join(countries, "entry_id")
-        .write.mode("overwrite").partitionBy("country", "State").parquet(os.path.join(out, "export"))
-    )
-    files = directory.write_exports(captures, ledger, os.path.join(out, "workbooks")).count()
-    outputs["outcomes"].write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    begun = fs.exists(stored)
+    archive = spark.read.parquet(archive_path) if begun else read_table(spark, root, "archive")
     # stored first: the merge reads the folder that is written to
-    write_archive(materialise(outputs["archive"]), archive_path, only_new_days=fs.exists(stored))
-    version = commit_ledger(spark, ledger_base, captures, initial=ledger)
-    route_captures(captures, os.path.join(out, "accepted"), os.path.join(out, "quarantine"))
-    return {"ledger_version": version, "export_files": files}
+    write_archive(materialise(upsert_archive(archive, new_payloads(captures, ledger))), archive_path, only_new_days=begun)
+    version = commit_ledger(spark, ledger_base, captures, initial=ledger, outcomes=runs)
+
+    records = files.select("entry_id", F.col("row_count").alias("records"))
+    cities = pending.select("entry_id").join(decided.select("entry_id", "run_id", "status"), "entry_id", "left")
+    return {"ledger_version": version, "export_files": files.count(), "cities": cities.join(records, "entry_id", "left")}

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from vetsift.functions.text import dict_text, join_list, run_stamp, title_case
 from vetsift.operators import details as D
-from vetsift.operators.attempts import ADDED, outcome_columns, run_outcomes, search_attempts
-from vetsift.operators.ledger import update_ledger
+from vetsift.operators.attempts import ADDED, outcome_columns, search_attempts
 from vetsift.functions import locations as L
-from vetsift.operators.search import location_rows, not_origin, search_pages
+from vetsift.operators.search import array_pages, location_rows, not_origin
 from vetsift.session import materialise
 
 # The fourteen record fields, in export order, with the location column each starts from.
@@ -38,21 +37,34 @@ DETAIL_FIELDS = ["website", "phone", "email", "social", "veterinarians", "specie
 _ENTRIES = "array<struct<key:string,value:string>>"
 
 
+def run_results(captures: DataFrame) -> DataFrame:
+    """Every city run's outcome (status, reason, attempts), its first search (first_at,
+    first_capture_id) and the good results page among the counted attempts (capture_id, fetched_at;
+    NULL without one)."""
+    good = F.try_element_at(F.filter("atts", lambda a: a["ok"]), F.lit(1))
+    first = F.col("atts")[0]
+    return search_attempts(captures).select(
+        "entry_id", "run_id", *outcome_columns(),
+        first["fetched_at"].alias("first_at"), first["capture_id"].alias("first_capture_id"),
+        good["capture_id"].alias("capture_id"), good["fetched_at"].alias("fetched_at"),
+    )
+
+
 def export_runs(captures: DataFrame) -> DataFrame:
     """City runs that end ``added``: entry_id, run_id and the good results page (capture_id,
     fetched_at) among the counted attempts."""
-    runs = search_attempts(captures)
-    runs = runs.select("entry_id", "run_id", "atts", *outcome_columns())
-    good = F.try_element_at(F.filter("atts", lambda a: a["ok"]), F.lit(1))
-    return runs.filter(F.col("status") == ADDED).select(
-        "entry_id", "run_id", good["capture_id"].alias("capture_id"), good["fetched_at"].alias("fetched_at")
-    )
+    return run_results(captures).filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
+
+
+def exported_pages(captures: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each exported run's results page with its embedded array, read without another HTML pass."""
+    pages = array_pages(captures).join(runs.select("capture_id"), "capture_id", "left_semi")
+    return pages.dropDuplicates(["capture_id"])
 
 
 def export_locations(captures: DataFrame, runs: DataFrame) -> DataFrame:
     """Location rows of each exported run's results page."""
-    pages = search_pages(captures, dedup=False).join(runs.select("capture_id"), "capture_id", "left_semi")
-    return location_rows(pages.dropDuplicates(["capture_id"]))
+    return location_rows(exported_pages(captures, runs))
 
 
 def matched_details(captures: DataFrame, locations: DataFrame) -> DataFrame:
@@ -134,7 +146,7 @@ def with_city(records: DataFrame, ledger: DataFrame) -> DataFrame:
 def build_records(captures: DataFrame, runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(runs, locations, standardized records) of every exported city run; ``runs`` may be given
     when already computed."""
-    runs = export_runs(captures) if runs is None else runs
+    runs = materialise(export_runs(captures)) if runs is None else runs
     locations = export_locations(captures, runs)
     merged = merge_detail_fields(matched_details(captures, locations))
     return runs, locations, standardize(locations, merged)
@@ -147,23 +159,6 @@ def build_directory(captures: DataFrame, ledger: DataFrame, runs: DataFrame | No
     return flat.select("entry_id", "run_id", "pos", *[F.col(f"`{c}`") for c in EXPORT_COLUMNS])
 
 
-def build_outputs(captures: DataFrame, ledger: DataFrame, archive: DataFrame) -> dict[str, DataFrame]:
-    """Everything the batch job produces: export, outcomes, merged archive, updated ledger and the
-    quarantine of bad pages."""
-    from vetsift.operators.archive import new_payloads, upsert_archive
-    from vetsift.operators.validate import validate_captures
-
-    outcomes = run_outcomes(captures)
-    verdicts = validate_captures(captures)
-    return {
-        "export": build_directory(captures, ledger),
-        "outcomes": outcomes.drop("first_at", "first_capture_id"),
-        "archive": upsert_archive(archive, new_payloads(captures, ledger)),
-        "ledger": update_ledger(ledger, outcomes),
-        "quarantine": verdicts.filter(F.col("verdict") == "quarantined"),
-    }
-
-
 def export_file_name(city: Column, state: Column, at: Column, entry_id: Column, run_id: Column) -> Column:
     """``{city}_{state}_{yyyyMMdd_HHmmss}_{entry_id}_{run_id}.xlsx`` from the raw ledger text: one name per
     city run, also where a city is listed twice. Path separators in the text are replaced so a name can
@@ -176,8 +171,7 @@ def export_listing(captures: DataFrame, ledger: DataFrame, runs: DataFrame | Non
     """One row per exported city run: entry_id, run_id, file_name and row_count (array entries
     whose name does not hold the origin marker)."""
     runs = export_runs(captures) if runs is None else runs
-    pages = search_pages(captures, dedup=False).join(runs.select("capture_id"), "capture_id", "left_semi")
-    counts = pages.dropDuplicates(["capture_id"]).select(
+    counts = exported_pages(captures, runs).select(
         "capture_id",
         F.size(F.filter("elements", lambda e: not_origin(L.as_object(e)))).cast("long").alias("row_count"),
     )
@@ -191,7 +185,7 @@ def export_listing(captures: DataFrame, ledger: DataFrame, runs: DataFrame | Non
 def phone_override_conflicts(captures: DataFrame) -> DataFrame:
     """Locations whose exported phone, written by a detail page (``N/A`` included), differs from
     the phone in the search data."""
-    runs = export_runs(captures)
+    runs = materialise(export_runs(captures))
     locations = export_locations(captures, runs)
     merged = merge_detail_fields(matched_details(captures, locations))
     df = locations.join(merged.select("entry_id", "run_id", "pos", F.col("phone").alias("detail_phone")), ["entry_id", "run_id", "pos"])
@@ -200,14 +194,17 @@ def phone_override_conflicts(captures: DataFrame) -> DataFrame:
     )
 
 
-def write_exports(captures: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
+def write_exports(
+    captures: DataFrame, ledger: DataFrame, folder: str, runs: DataFrame | None = None, export: DataFrame | None = None
+) -> DataFrame:
     """Write one workbook per added city run under ``folder``, partitioned by country and state
     (``country=<c>/State=<s>/<file_name>``): a header row and the 16 text columns, rows in array
-    order. Returns the listing with each written path."""
+    order. Returns the listing with each written path. ``runs`` and their ``export`` may be given when
+    already computed."""
     from vetsift.sources.workbooks import write_workbooks
 
-    runs = materialise(export_runs(captures))
-    export = build_directory(captures, ledger, runs)
+    runs = materialise(export_runs(captures)) if runs is None else runs
+    export = build_directory(captures, ledger, runs) if export is None else export
     listing = export_listing(captures, ledger, runs)
     places = ledger.select("entry_id", "country", F.col("state").alias("_state"))
     # a run without records keeps one row without a position, which gives a file of headers only

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
-from vetsift.plans import directory, ledger_store
+from vetsift.plans import batch, directory, ledger_store, upkeep
+from vetsift.session import materialise
 from vetsift.sources import inputs, versions, workbooks
 from vetsift.sources.tables import read_table, table_path
 from vetsift.streaming import captures as streams
@@ -315,10 +316,8 @@ def validate_captures(spark: SparkSession, root: str) -> DataFrame:
     """Every search and detail page checked against the structure extraction needs. Accepted
     and quarantined pages are written to separate outputs (in a fresh folder under the session's
     checkpoint folder); a bad page never fails the job."""
-    captures = _captures(spark, root)
     folder = streams.state_root(spark, "routed")
-    validate.route_captures(captures, f"{folder}/accepted", f"{folder}/quarantine")
-    return validate.validate_captures(captures)
+    return validate.route_captures(_captures(spark, root), f"{folder}/accepted", f"{folder}/quarantine")
 
 
 def discover_input_files(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +366,7 @@ def flatten_export_values(spark: SparkSession, root: str) -> DataFrame:
 def merge_detail_fields(spark: SparkSession, root: str) -> DataFrame:
     """Detail-page fields merged per location row, later pages winning field by field."""
     captures = _captures(spark, root)
-    runs = directory.export_runs(captures)
+    runs = materialise(directory.export_runs(captures))
     locations = directory.export_locations(captures, runs)
     return directory.merge_detail_fields(directory.matched_details(captures, locations))
 
@@ -428,6 +427,38 @@ def repeated_capture_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeated_deliveries(reports.dedup_captures(_captures(spark, root)))
 
 
+def process_pending_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch run for unfinished cities: export, archive, ledger and quarantine are written (in
+    fresh folders under the session's checkpoint folder). Returns what was committed per city."""
+    folder = streams.state_root(spark, "batch")
+    return batch.run_batch(spark, root, f"{folder}/run", f"{folder}/ledger", f"{folder}/archive")["cities"]
+
+
+def stale_added_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities due for a new crawl: their latest added run is over 90 days old."""
+    return upkeep.stale_added_cities(_ledger(spark, root), _captures(spark, root))
+
+
+def missing_detail_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Listed hospitals without a good detail page in any run."""
+    return upkeep.missing_detail_backlog(_captures(spark, root))
+
+
+def detail_field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per detail field, how many hospital records got a value, a blank or nothing."""
+    return upkeep.detail_field_completeness(_captures(spark, root))
+
+
+def export_row_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed between the exports of each city's two latest added runs."""
+    return upkeep.export_row_diff(_captures(spark, root), _ledger(spark, root))
+
+
+def national_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every hospital once, over all cities and runs."""
+    return upkeep.national_directory(_captures(spark, root))
+
+
 def read_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Every sheet of the current intake workbooks as ledger rows, tagged by country and position."""
     files = inputs.discover_input_files(read_table(spark, root, "input_files"))
