@@ -131,14 +131,15 @@ def upsert_archive(old: DataFrame, new: DataFrame) -> DataFrame:
 def write_archive(merged: DataFrame, path: str, only_new_days: bool = True) -> None:
     """Write the archive partitioned by day, replacing only the days that received new payloads
     (dynamic partition overwrite); other days, unreadable payloads included, stay untouched.
-    ``only_new_days=False`` writes every day, for a first write to an empty folder."""
+    ``only_new_days=False`` writes every day, for a first write to an empty folder; only such a write
+    leaves the marker ``_SUCCESS``, which tells a complete archive from one that was cut short."""
     rows = merged.drop("is_new")
     if only_new_days:
         touched = merged.filter("is_new").select("day").distinct()
         rows = merged.join(touched, "day", "left_semi").drop("is_new")
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if only_new_days else "static")
         .partitionBy("day")
         .parquet(path)
     )
