@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["ledger", "captures", "centers", "archive", "input_files"]
+TABLES = ["ledger", "captures", "centers", "archive", "input_files", "workbook_rows"]
 
 
 def norm_value(v):

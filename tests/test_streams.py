@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from pages import CAPTURES_DDL, LEDGER_DDL, SEARCH_OFALLON, capture, ledger_row, search_page
 from vetsift.operators import archive, attempts, reports, validate
+from vetsift.operators.ledger import update_ledger
 from vetsift.plans import directory
-from vetsift.sources.tables import read_table
+from vetsift.sources import versions
+from vetsift.sources.tables import SCHEMAS, read_table
 from vetsift.streaming import captures as streams
 
 
@@ -87,10 +90,31 @@ def test_quarantine_stream_equals_batch(spark, root, scratch):
 
 def test_directory_stream_equals_batch(spark, root, scratch):
     caps, folder, cut = _split_source(spark, root, scratch)
-    ledger = read_table(spark, root, "ledger")
+    ledger, old = read_table(spark, root, "ledger"), read_table(spark, root, "archive")
     state = _state(scratch, "directory")
     _write_part(caps.filter(F.col("capture_id") <= cut), folder, "part1")
-    streams.directory_stream(spark, folder, ledger, state)
+    streams.directory_stream(spark, folder, ledger, old, state)
     _write_part(caps.filter(F.col("capture_id") > cut), folder, "part2")
-    got = streams.directory_stream(spark, folder, ledger, state)
+    got = streams.directory_stream(spark, folder, ledger, old, state)
     assert rows_of(got) == rows_of(directory.build_directory(caps, ledger))
+    saved = versions.read_latest(spark, os.path.join(state, "ledger"))
+    assert rows_of(saved) == rows_of(update_ledger(ledger, attempts.run_outcomes(caps)))
+
+
+def test_late_captures_revise_a_pending_city(spark, scratch):
+    blocked = search_page("we could not verify your request")
+    ledger = spark.createDataFrame([ledger_row(7, "a", "IL", ""), ledger_row(8, "b", "IL", "added"), ledger_row(9, "c", "IL")], LEDGER_DDL)
+    old = spark.createDataFrame([], SCHEMAS["archive"])
+    folder, state = os.path.join(scratch, f"source-{uuid.uuid4().hex}"), _state(scratch, "pending")
+
+    def deliver(name, *rows):
+        _write_part(spark.createDataFrame(rows, CAPTURES_DDL), folder, name)
+        return sorted(tuple(r) for r in streams.pending_cities_stream(spark, folder, ledger, old, state).collect())
+
+    first = deliver("part1", capture(9, 7, "r1", "search", SEARCH_OFALLON, 9), capture(10, 8, "r1", "search", SEARCH_OFALLON, 9))
+    assert first == [(7, "r1", "added", 3), (9, None, None, None)]
+    # four blocked searches before the good one use up the run's attempts
+    late = deliver("part2", *(capture(i, 7, "r1", "search", blocked, i) for i in range(1, 5)))
+    assert late == [(7, "r1", "not found", None), (9, None, None, None)]
+    saved = {r.entry_id: r.data for r in versions.read_latest(spark, os.path.join(state, "ledger")).collect()}
+    assert saved == {7: "not found", 8: "added", 9: ""}

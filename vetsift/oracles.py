@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB), kept beside the queries it states; collected here by query name."""
 
 from vetsift.operators import archive, geo, ledger, reports, search
+from vetsift.plans import work_list
 from vetsift.sources import inputs
 from vetsift.streaming import captures as streams
 
@@ -10,6 +11,7 @@ ORACLE_SQL: dict[str, str] = {
     "ledger_status_summary": ledger.LEDGER_STATUS_SUMMARY_SQL,
     "repeated_work_list_cities": ledger.REPEATED_WORK_LIST_CITIES_SQL,
     "city_title_case": ledger.CITY_TITLE_CASE_SQL,
+    "refresh_work_list": work_list.REFRESH_WORK_LIST_SQL,
     "discover_input_files": inputs.DISCOVER_INPUT_FILES_SQL,
     "first_input_file": inputs.FIRST_INPUT_FILE_SQL,
     "city_run_timeline": reports.CITY_RUN_TIMELINE_SQL,

@@ -18,7 +18,7 @@ from vetsift.sources.tables import read_table
 
 def deciding_runs(runs: DataFrame) -> DataFrame:
     """The run that decides each city: its earliest one, by first search, that came to a status."""
-    run = F.struct("run_id", "status", "capture_id", "fetched_at")
+    run = F.struct(*(c for c in runs.columns if c != "entry_id"))
     decided = runs.filter(F.col("status").isNotNull()).groupBy("entry_id")
     return decided.agg(F.min_by(run, F.struct("first_at", "first_capture_id")).alias("run")).select("entry_id", "run.*")
 
@@ -49,7 +49,7 @@ def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archiv
     runs = materialise(directory.run_results(captures))
     runs.select("entry_id", "run_id", "status", "reason", "attempts").write.mode("overwrite").parquet(f"{out}/outcomes")
     decided = deciding_runs(runs)
-    added = decided.filter(F.col("status") == ADDED).drop("status")
+    added = decided.filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
     export = materialise(directory.build_directory(captures, ledger, added))
     placed = export.join(ledger.select("entry_id", "country"), "entry_id")
     placed.write.mode("overwrite").partitionBy("country", "State").parquet(f"{out}/export")

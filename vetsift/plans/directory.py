@@ -84,26 +84,32 @@ def merge_detail_fields(matched: DataFrame) -> DataFrame:
     return matched.groupBy("entry_id", "run_id", "pos").agg(*aggs, F.count("*").alias("detail_pages"))
 
 
-def standardize(locations: DataFrame, merged: DataFrame) -> DataFrame:
-    """Records with all fourteen fields: detail fields replace location fields they wrote; absent
-    fields take the site's defaults (``N/A``, ``[]`` or ``{}``); explicit JSON nulls stay NULL and
-    Social Media stays NULL when no page set it."""
-    merged = merged.withColumnRenamed("phone", "d_phone")
-    df = locations.join(merged, ["entry_id", "run_id", "pos"], "left")
+def enriched_locations(locations: DataFrame, merged: DataFrame) -> DataFrame:
+    """Every location row with the fields that its detail pages wrote; a phone they wrote replaces the listed
+    one. Fields no page wrote are NULL, and ``detail_pages`` counts the pages."""
+    rows = locations.join(merged.withColumnRenamed("phone", "detail_phone"), ["entry_id", "run_id", "pos"], "left")
+    phone, pages = F.coalesce("detail_phone", "phone"), F.coalesce("detail_pages", F.lit(0))
+    return rows.withColumns({"phone": phone, "detail_pages": pages}).drop("detail_phone")
+
+
+def standardize(locations: DataFrame) -> DataFrame:
+    """Enriched locations as records with all fourteen fields. Absent fields take the site's defaults (``N/A``,
+    an empty list or an empty mapping); explicit JSON nulls stay NULL. ``social_written`` tells whether a page
+    set Social Media, since an unset one is exported as empty text."""
     empty_list = F.array().cast("array<string>")
     empty_map = F.array().cast(_ENTRIES)
-    return df.select(
-        "entry_id", "run_id", "capture_id", "pos",
+    return locations.select(
+        "entry_id", "run_id", "capture_id", "pos", F.col("social").isNotNull().alias("social_written"),
         F.col("name").alias("Name"),
         F.col("address").alias("Address"),
-        F.coalesce(F.col("d_phone"), F.col("phone")).alias("Phone"),
+        F.col("phone").alias("Phone"),
         F.col("latitude").alias("Latitude"),
         F.col("longitude").alias("Longitude"),
         F.col("distance").alias("Distance"),
         F.col("practice").alias("Practice"),
         F.coalesce("website", F.lit("N/A")).alias("Website"),
         F.coalesce("email", F.lit("N/A")).alias("Email"),
-        F.col("social").alias("Social Media"),
+        F.coalesce("social", empty_map).alias("Social Media"),
         F.coalesce("veterinarians", empty_list).alias("Veterinarians"),
         F.coalesce("species", empty_list).alias("Species Treated"),
         F.coalesce("hours", empty_map).alias("Hospital Hours"),
@@ -131,7 +137,7 @@ def flatten(records: DataFrame) -> DataFrame:
         elif name == "Hospital Hours":
             c = dict_text(c)
         elif name == "Social Media":
-            c = F.coalesce(dict_text(c), F.lit(""))
+            c = F.when(F.col("social_written"), dict_text(c)).otherwise("")
         out.append(c.alias(name))
     keys = [k for k in ("entry_id", "run_id", "capture_id", "pos", "State", "City") if k in records.columns]
     return records.select(*keys, *out)
@@ -149,7 +155,7 @@ def build_records(captures: DataFrame, runs: DataFrame | None = None) -> tuple[D
     runs = materialise(export_runs(captures)) if runs is None else runs
     locations = export_locations(captures, runs)
     merged = merge_detail_fields(matched_details(captures, locations))
-    return runs, locations, standardize(locations, merged)
+    return runs, locations, standardize(enriched_locations(locations, merged))
 
 
 def build_directory(captures: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:

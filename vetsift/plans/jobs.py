@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
-from vetsift.plans import batch, directory, ledger_store, upkeep
+from vetsift.plans import batch, directory, ledger_store, snapshot_store, upkeep, work_list
 from vetsift.session import materialise
 from vetsift.sources import inputs, versions, workbooks
 from vetsift.sources.tables import read_table, table_path
@@ -296,15 +296,9 @@ def daily_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_hospital_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per hospital and city from its latest capture. Sightings are merged into
-    a stored table keyed by (hospital, capture) (in a fresh folder under the session's
-    checkpoint folder), so applying the same captures again changes nothing; the snapshot is
-    computed from the stored table."""
-    base = streams.state_root(spark, "sightings")
-    seen = history.sightings(_captures(spark, root))
-    versions.write_version(history.merge_sightings(seen.limit(0), seen), base, 0)
-    stored = versions.read_latest(spark, base)
-    return history.snapshot(stored)
+    """One current row per hospital and city from its latest capture, by a merge into a stored table (in a fresh
+    folder under the session's checkpoint folder)."""
+    return snapshot_store.update_snapshot(spark, streams.state_root(spark, "sightings"), _captures(spark, root))
 
 
 def hospital_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -364,11 +358,12 @@ def flatten_export_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_detail_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Detail-page fields merged per location row, later pages winning field by field."""
+    """Every location row with the fields of its detail pages merged in, later pages winning field by field."""
     captures = _captures(spark, root)
     runs = materialise(directory.export_runs(captures))
     locations = directory.export_locations(captures, runs)
-    return directory.merge_detail_fields(directory.matched_details(captures, locations))
+    merged = directory.merge_detail_fields(directory.matched_details(captures, locations))
+    return directory.enriched_locations(locations, merged)
 
 
 def phone_override_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -406,12 +401,31 @@ def stream_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_directory_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The batch job's export built incrementally from the capture stream."""
+    """The whole batch job run incrementally from the capture stream: export, outcomes, archive, ledger and
+    quarantine are saved after each batch. Returns the export."""
     return streams.directory_stream(
-        spark, _stream_source(root), _ledger(spark, root), streams.state_root(spark, "directory")
+        spark, _stream_source(root), _ledger(spark, root), read_table(spark, root, "archive"),
+        streams.state_root(spark, "directory"),
+    )
+
+
+def stream_pending_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The same for unfinished cities only. Returns what was decided for each."""
+    return streams.pending_cities_stream(
+        spark, _stream_source(root), _ledger(spark, root), read_table(spark, root, "archive"),
+        streams.state_root(spark, "pending"),
     )
 
 
+def refresh_work_list(spark: SparkSession, root: str) -> DataFrame:
+    """Load the intake workbooks into the ledger (in a fresh folder under the session's checkpoint folder) and
+    list the cities that were added."""
+    folder = streams.state_root(spark, "work-list")
+    files = inputs.discover_input_files(read_table(spark, root, "input_files"))
+    cells = read_table(spark, root, "workbook_rows")
+    return work_list.refresh_work_list(spark, cells, files, _ledger(spark, root), f"{folder}/ledger", f"{folder}/bad-sheets")
+
+
 def orphan_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     """Detail pages whose listed name matches no location of their run's search page."""
     return attempts.orphan_details(attempts.match_details(_captures(spark, root)))

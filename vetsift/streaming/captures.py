@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from vetsift.operators import archive as A
 from vetsift.operators import attempts as T
 from vetsift.operators import validate as V
-from vetsift.operators.ledger import update_ledger
+from vetsift.operators.ledger import is_pending, update_ledger
 from vetsift.plans import directory
-from vetsift.session import checkpoint_dir, prepare
+from vetsift.plans.batch import deciding_runs
+from vetsift.plans.ledger_store import current_ledger
+from vetsift.session import checkpoint_dir, materialise, prepare
 from vetsift.sources import versions
 from vetsift.sources.tables import SCHEMAS
 
@@ -70,6 +72,8 @@ def _batches(base: str, batch_id: int) -> str:
 
 # Parts that stores of per-run rows are split into.
 RUN_PARTS = 64
+# Tasks that write the pages of one part.
+RUN_SLICES = 16
 
 
 def run_part(run_id="run_id"):
@@ -96,31 +100,32 @@ def daily_capture_counts(spark: SparkSession, source: str, state: str) -> DataFr
     return versions.read_latest(spark, out, schema="day date, kind string, captures bigint, failed_loads bigint")
 
 
+def route_pages(pages: DataFrame, state: str, bid: int) -> None:
+    """Write a batch's good pages to ``accepted`` and its bad ones, with a reason, to ``quarantine``."""
+    verdicts = V.search_verdicts(pages).unionByName(V.detail_verdicts(pages))
+    routed = pages.join(verdicts.select("capture_id", "verdict", "reason"), "capture_id").persist()
+    good, bad = (routed.filter(F.col("verdict") == v) for v in ("accepted", "quarantined"))
+    good.drop("verdict", "reason").write.mode("overwrite").parquet(_batches(f"{state}/accepted", bid))
+    bad.select("capture_id", "kind", "entry_id", "reason").write.mode("overwrite").parquet(_batches(f"{state}/quarantine", bid))
+    routed.unpersist()
+
+
 def quarantine(spark: SparkSession, source: str, state: str) -> DataFrame:
     """Route each new page: accepted pages flow on to ``accepted``, bad ones land in
     ``quarantine`` with a reason. Returns the quarantine."""
-    acc, bad = f"{state}/accepted", f"{state}/quarantine"
+    stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
+    _run(stream, lambda df, bid: route_pages(df, state, bid), f"{state}/checkpoint")
+    return _read_batches(spark, f"{state}/quarantine", "capture_id bigint, kind string, entry_id bigint, reason string")
 
-    def batch(df: DataFrame, bid: int) -> None:
-        verdicts = V.search_verdicts(df).unionByName(V.detail_verdicts(df))
-        routed = df.join(verdicts.select("capture_id", "verdict", "reason"), "capture_id").persist()
-        routed.filter(F.col("verdict") == "accepted").drop("verdict", "reason").write.mode("overwrite").parquet(_batches(acc, bid))
-        routed.filter(F.col("verdict") == "quarantined").select("capture_id", "kind", "entry_id", "reason").write.mode(
-            "overwrite"
-        ).parquet(_batches(bad, bid))
-        routed.unpersist()
 
-    stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
-    _run(stream, batch, f"{state}/checkpoint")
-    return _read_batches(spark, bad, "capture_id bigint, kind string, entry_id bigint, reason string")
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    fs, p, _ = versions.filesystem(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
 
 
 def _read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    fs, p, _ = versions.filesystem(spark, base)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
     names = [f.split()[0] for f in schema.split(",")]
-    return spark.read.schema(schema).parquet(base).select(*names)
+    return _stored(spark, base, schema).select(*names)
 
 
 def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str) -> DataFrame:
@@ -163,41 +168,50 @@ def city_status(spark: SparkSession, source: str, ledger: DataFrame, state: str)
 ARCHIVE_STATE = "key string, country string, payload string, prio int, at timestamp_ntz, id bigint, day date"
 
 
+def begin_archive(spark: SparkSession, archive: DataFrame, table: str) -> None:
+    """Store the archive as it was before the stream, unless that is done. A load that was cut short is done again."""
+    fs, loaded, _ = versions.filesystem(spark, f"{table}/_SUCCESS")
+    if not fs.exists(loaded):
+        start = A.latest_rows(archive).select(
+            "key", "country", "payload", F.lit(0).alias("prio"), F.lit(None).cast("timestamp_ntz").alias("at"),
+            F.col("seq").alias("id"), "day",
+        )
+        start.write.mode("overwrite").partitionBy("day").parquet(table)
+
+
+def merge_payloads(spark: SparkSession, pages: DataFrame, ledger: DataFrame, state: str, bid: int) -> None:
+    """Merge a batch's location arrays into ``archive``; only the days they belong to are rewritten."""
+    table, arrived = f"{state}/archive", _batches(f"{state}/arrived", bid)
+    # the batch's payloads are kept per batch and read back through the job's own session
+    A.new_payloads(pages, ledger).select(
+        "key", "country", "payload", F.lit(1).alias("prio"), F.col("fetched_at").alias("at"),
+        F.col("capture_id").alias("id"), "day",
+    ).write.mode("overwrite").parquet(arrived)
+    new = spark.read.schema(ARCHIVE_STATE).parquet(arrived)
+    days = [r.day for r in new.select("day").distinct().collect()]
+    if not days:
+        return
+    current = spark.read.schema(ARCHIVE_STATE).parquet(table).filter(F.col("day").isin(days))
+    merged = current.unionByName(new).groupBy("day", "key").agg(
+        F.max_by(F.struct("key", "country", "payload", "prio", "at", "id"), F.struct("prio", "at", "id")).alias("w")
+    ).select("w.*", "day")
+    _overwrite_parts(merged, table, "day")
+
+
+def _overwrite_parts(rows: DataFrame, table: str, by: str) -> None:
+    """Replace the partitions of ``table`` that ``rows``, which may be computed from it, has values of ``by`` for."""
+    materialise(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(table)
+
+
 def archive_upsert(spark: SparkSession, source: str, ledger: DataFrame, archive: DataFrame, state: str) -> DataFrame:
     """The daily archive kept current from the capture stream. The state is the archive itself,
     partitioned by day, with each row's priority (streamed rows beat archived ones) and order
     (fetched_at, capture_id for streamed rows, seq for archived); a batch rewrites only the days
     it touches, so arrival order does not matter."""
-    table = f"{state}/archive"
-    start = A.latest_rows(archive).select(
-        "key", "country", "payload", F.lit(0).alias("prio"), F.lit(None).cast("timestamp_ntz").alias("at"),
-        F.col("seq").alias("id"), "day",
-    )
-    fs, loaded, _ = versions.filesystem(spark, f"{table}/_SUCCESS")
-    if not fs.exists(loaded):  # a load that was cut short is done again
-        start.write.mode("overwrite").partitionBy("day").parquet(table)
-
-    def batch(df: DataFrame, bid: int) -> None:
-        arrived = A.new_payloads(df, ledger).select(
-            "key", "country", "payload", F.lit(1).alias("prio"), F.col("fetched_at").alias("at"),
-            F.col("capture_id").alias("id"), "day",
-        )
-        # the batch's payloads are kept per batch and read back through the job's own session
-        arrived.write.mode("overwrite").parquet(_batches(f"{state}/arrived", bid))
-        new = spark.read.schema(ARCHIVE_STATE).parquet(_batches(f"{state}/arrived", bid))
-        days = [r.day for r in new.select("day").distinct().collect()]
-        if not days:
-            return
-        current = spark.read.schema(ARCHIVE_STATE).parquet(table).filter(F.col("day").isin(days))
-        merged = current.unionByName(new).groupBy("day", "key").agg(
-            F.max_by(F.struct("key", "country", "payload", "prio", "at", "id"), F.struct("prio", "at", "id")).alias("w")
-        ).select("w.*", "day")
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
-
+    begin_archive(spark, archive, f"{state}/archive")
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
-    _run(stream, batch, f"{state}/checkpoint")
-    return spark.read.schema(ARCHIVE_STATE).parquet(table).select("day", "key", "country", "payload")
+    _run(stream, lambda df, bid: merge_payloads(spark, df, ledger, state, bid), f"{state}/checkpoint")
+    return spark.read.schema(ARCHIVE_STATE).parquet(f"{state}/archive").select("day", "key", "country", "payload")
 
 
 EXPORT_SCHEMA = "entry_id bigint, run_id string, pos int, " + ", ".join(
@@ -205,37 +219,76 @@ EXPORT_SCHEMA = "entry_id bigint, run_id string, pos int, " + ", ".join(
 )
 
 
-def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, state: str) -> DataFrame:
-    """The whole batch job run incrementally. Each batch lands its new captures, then rebuilds
-    the export of the city runs it touched from all their captures so far; every step of the job
-    depends only on one city run's captures, so the final export equals the batch job's."""
-    landed, export = f"{state}/captures", f"{state}/export"
+def _replace_runs(spark: SparkSession, table: str, schema: str, touched: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of what ``table`` has for the ``touched`` city runs; parts without one aren't read or
+    written. A touched run without rows keeps one that has only its keys, so its part is always rewritten."""
+    run = ["entry_id", "run_id"]
+    stored = _stored(spark, table, f"{schema}, run_part int").filter(F.col("run_part").isin(touched_parts(touched)))
+    _overwrite_parts(stored.join(touched, run, "left_anti").unionByName(touched.join(rows, run, "left")), table, "run_part")
+
+
+def _run_whole_job(
+    spark: SparkSession, source: str, ledger: DataFrame, archive: DataFrame, state: str, only_pending: bool
+) -> DataFrame:
+    """Each batch lands its new captures, routes bad pages to ``quarantine``, merges location arrays into
+    ``archive``, and rebuilds ``export`` and ``outcomes`` of the city runs it touched from all their captures so
+    far, late ones included. Last comes a new version of ``ledger``. A batch that was cut short is done again with
+    the same result. Returns the ledger as it was before the stream, which every batch starts from."""
+    landed, ledgers = f"{state}/captures", f"{state}/ledger"
+    current_ledger(spark, ledgers, ledger)
+    before = spark.read.parquet(versions.version_path(ledgers, 0))
+    begin_archive(spark, archive, f"{state}/archive")
+    pending = before.filter(is_pending()).select("entry_id")
 
     def batch(df: DataFrame, bid: int) -> None:
-        df = df.persist()
-        # the batch arrives hash-partitioned by capture_id (from the dedup); cluster it by part
-        # so each part's folder gets one file per batch instead of one per task
-        df.withColumn("run_part", run_part()).repartition("run_part").write.mode("overwrite").partitionBy(
-            "run_part"
-        ).parquet(_batches(landed, bid))
-        # read the batch back through the job's own session, so the rebuild is planned as a
-        # batch query (adaptive execution included) rather than inside the stream's plan
-        this_batch = spark.read.schema(SCHEMAS["captures"] + ", run_part int").parquet(_batches(landed, bid))
-        touched = this_batch.select("entry_id", "run_id", "run_part").distinct().persist()
+        df = df.join(pending, "entry_id", "left_semi") if only_pending else df
+        # clustered by part for few files; a run that holds much of the batch is spread over several tasks
+        spread = df.withColumn("run_part", run_part()).repartition("run_part", F.pmod("capture_id", F.lit(RUN_SLICES)))
+        spread.write.mode("overwrite").partitionBy("run_part").parquet(_batches(landed, bid))
+        # read back through the job's own session, so the rest is planned as batch queries
+        new = spark.read.schema(SCHEMAS["captures"] + ", run_part int").parquet(_batches(landed, bid))
+        route_pages(new.drop("run_part"), state, bid)
+        merge_payloads(spark, new.drop("run_part"), before, state, bid)
+
+        touched = materialise(new.select("entry_id", "run_id", "run_part").distinct())
         scan = spark.read.schema(SCHEMAS["captures"] + ", batch bigint, run_part int").parquet(landed)
-        caps = scan.filter((F.col("batch") <= bid) & F.col("run_part").isin(touched_parts(this_batch))).drop("batch")
-        caps = caps.join(touched, ["run_part", "entry_id", "run_id"], "left_semi").drop("run_part")
-        touched = touched.drop("run_part")
-        rebuilt = directory.build_directory(caps, ledger)
-        prev = versions.read_latest(spark, export, before=bid, schema=EXPORT_SCHEMA)
-        kept = prev.join(touched, ["entry_id", "run_id"], "left_anti")
-        versions.write_version(kept.unionByName(rebuilt), export, bid)
-        touched.unpersist()
-        df.unpersist()
+        pages = scan.filter((F.col("batch") <= bid) & F.col("run_part").isin(touched_parts(touched)))
+        pages = pages.drop("batch", "run_part").join(touched, ["entry_id", "run_id"], "left_semi")
+        runs = materialise(directory.run_results(pages))
+        added = runs.filter(F.col("status") == T.ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
+        _replace_runs(spark, f"{state}/export", EXPORT_SCHEMA, touched, directory.build_directory(pages, before, added))
+        _replace_runs(spark, f"{state}/outcomes", OUTCOMES_SCHEMA, touched, runs.drop("capture_id", "fetched_at"))
+        outcomes = _stored(spark, f"{state}/outcomes", OUTCOMES_SCHEMA)
+        versions.write_version(update_ledger(before, outcomes), ledgers, bid + 1)
 
     stream = capture_stream(spark, source).dropDuplicates(["capture_id"])
     _run(stream, batch, f"{state}/checkpoint")
-    return versions.read_latest(spark, export, schema=EXPORT_SCHEMA)
+    return before
+
+
+def _exported(spark: SparkSession, state: str) -> DataFrame:
+    return _stored(spark, f"{state}/export", f"{EXPORT_SCHEMA}, run_part int").filter("pos is not null").drop("run_part")
+
+
+def directory_stream(spark: SparkSession, source: str, ledger: DataFrame, archive: DataFrame, state: str) -> DataFrame:
+    """The whole batch job run incrementally, with export, outcomes, archive, ledger and quarantine kept under
+    ``state``. Every step depends only on one city run's captures, so the export, which is returned, equals the
+    batch job's."""
+    _run_whole_job(spark, source, ledger, archive, state, only_pending=False)
+    return _exported(spark, state)
+
+
+def pending_cities_stream(spark: SparkSession, source: str, ledger: DataFrame, archive: DataFrame, state: str) -> DataFrame:
+    """The whole job for the cities that ``ledger`` lists as unfinished before the stream begins.
+
+    Returns ``entry_id``, the ``run_id`` and ``status`` that decided each city, and the number of ``records`` of
+    an added one; all but the id are NULL while nothing is decided."""
+    before = _run_whole_job(spark, source, ledger, archive, state, only_pending=True)
+    decided = deciding_runs(_stored(spark, f"{state}/outcomes", OUTCOMES_SCHEMA)).select("entry_id", "run_id", "status")
+    counts = _exported(spark, state).groupBy("entry_id", "run_id").agg(F.count("*").alias("n"))
+    cities = before.filter(is_pending()).select("entry_id").join(decided, "entry_id", "left")
+    records = F.when(F.col("status") == T.ADDED, F.coalesce("n", F.lit(0))).alias("records")
+    return cities.join(counts, ["entry_id", "run_id"], "left").select("entry_id", "run_id", "status", records)
 
 
 # Reference SQL (DuckDB): the daily counts a caught-up stream ends with.
