@@ -139,16 +139,15 @@ def identified_documents(documents: DataFrame, model: LanguageModel) -> DataFram
     calibrated probability, 0 for ``und``) and ``accepted`` (whether the score reaches the threshold).
     """
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def identify(texts):
-        import pandas as pd
-
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         found = [model.probabilities(subword_shares(p.column("text"))) for p in pieces(iter([batch]), rows=256)]
         found = np.concatenate(found) if found else np.zeros((0, len(model.languages)))
-        names = np.array(model.languages, object)[found.argmax(axis=1)]
-        score = found.max(axis=1).astype(float) if len(found) else np.zeros(0)
-        return pd.DataFrame({"lang_pred": names, "score": score, "accepted": score >= model.threshold})
+        names = pa.array(np.array(model.languages, object)[found.argmax(axis=1)], pa.string())
+        score = found.max(axis=1).astype(float)
+        columns = [names, pa.array(score), pa.array(score >= model.threshold)]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "accepted"])
 
     text = F.col("text").cast("string")
     letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

@@ -15,8 +15,9 @@ from functools import lru_cache
 
 import numpy as np
 
-# Chunks that one worker remembers (about 150 bytes each); it starts anew when there are more.
-KNOWN_CHUNKS = 1_000_000
+# Chunks that one worker remembers (about 200 bytes each); it starts anew when there are more. Workers live on
+# between jobs, so this is memory that later jobs on the same executor lack.
+KNOWN_CHUNKS = 250_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
