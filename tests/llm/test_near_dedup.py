@@ -1,21 +1,22 @@
 import random
 import re
 
+import pytest
 from corpus import frame, odd_texts, sentence
 
 from vetsift.llm import near_dedup
 from vetsift.llm.near_dedup import near_duplicates
 
 
-def shingles(text):
+def shingles(text, length):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    return set(zip(words, words[1:])) or ({tuple(words)} if words else set())
+    return set(zip(*(words[k:] for k in range(length)))) or ({tuple(words)} if words else set())
 
 
-def by_brute_force(texts):
+def by_brute_force(texts, length):
     """(shingles, smallest reachable document) of every text, comparing all pairs."""
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, length) for t in texts]
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -42,10 +43,11 @@ def corpus():
     return texts + texts[20:30]
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("length", [2, 5])
+def test_components_equal_brute_force(spark, length):
     texts = corpus()
-    got = {r.doc_id: r for r in near_duplicates(frame(spark, texts)).collect()}
-    want = by_brute_force(texts)
+    got = {r.doc_id: r for r in near_duplicates(frame(spark, texts), length).collect()}
+    want = by_brute_force(texts, length)
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == dict(enumerate(want))
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
@@ -53,8 +55,8 @@ def test_components_equal_brute_force(spark):
 def test_groups_split_into_blocks_keep_their_links(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_VALUES", 500)
     texts = list(variants(random.Random(8), 100, 150, 16))
-    got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
-    assert got == {i: c for i, (_, c) in enumerate(by_brute_force(texts))}
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts), 2).collect()}
+    assert got == {i: c for i, (_, c) in enumerate(by_brute_force(texts, 2))}
 
 
 def test_empty_table_clashing_columns_and_repeated_or_null_ids(spark):
@@ -64,7 +66,7 @@ def test_empty_table_clashing_columns_and_repeated_or_null_ids(spark):
     docs = frame(spark, ["one two three", "one two three", "four five"])
     docs = docs.union(docs.filter("doc_id = 2")).union(docs.filter("doc_id = 1").withColumn("doc_id", F.lit(None)))
     docs = docs.withColumn("id", F.lit("x")).withColumn("component_id", F.lit(1)).withColumn("key", F.lit(2))
-    got = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=repr)
+    got = sorted((tuple(r) for r in near_duplicates(docs, 2).collect()), key=repr)
     assert got == sorted(
         [(0, 2, 0, True), (1, 2, 0, False), (2, 1, 2, True), (2, 1, 2, True), (None, 2, None, True)], key=repr
     )

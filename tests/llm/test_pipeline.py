@@ -28,3 +28,10 @@ def test_stages_from_raw_documents_to_sequences(spark, scratch):
     assert kept["secrets"][32] == secret.replace("password=madeup1234", "*" * 19)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in packed} == kept["secrets"].keys()
+
+
+def test_texts_that_share_word_pairs_but_few_longer_runs_both_stay(spark):
+    words = sentence(random.Random(22), 100).split()
+    other = [f"changed{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
+    docs = frame(spark, [" ".join(words), " ".join(other)])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vetsift.llm.arrow import pieces, utf8
 from vetsift.llm.components import connected_components
-from vetsift.llm.words import hashed_words, lower_ascii, mix, word_pairs
+from vetsift.llm.words import hashed_words, lower_ascii, mix, shingles
 from vetsift.session import materialise
 
 COORDINATES = 64
@@ -43,17 +43,17 @@ BROADCAST_IDS = 4_000_000
 _FACTORS = np.random.default_rng(97).integers(0, 2**64, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
-def _shingle_sets(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shingle_sets(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted shingle hashes of all rows together, where each filled row begins, and its number."""
     content, offsets = utf8(text)
-    rows, hashes = word_pairs(*hashed_words(lower_ascii(content), offsets))
+    rows, hashes = shingles(*hashed_words(lower_ascii(content), offsets), words)
     begins = np.flatnonzero(np.diff(rows, prepend=-1))
     return hashes, begins, rows[begins]
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        hashes, begins, filled = _shingle_sets(batch.column("text"))
+        hashes, begins, filled = _shingle_sets(batch.column("text"), words)
         size = np.zeros(batch.num_rows, np.int64)
         keys = np.zeros((2, batch.num_rows), np.int64)
         values = np.zeros((batch.num_rows, COORDINATES), np.uint32)
@@ -77,9 +77,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        hashes, begins, filled = _shingle_sets(batch.column("text"))
+        hashes, begins, filled = _shingle_sets(batch.column("text"), words)
         keys = np.add.reduceat(hashes, begins).view(np.int64) if len(begins) else np.zeros(0, np.int64)
         ends = np.append(begins[1:], len(hashes))
         asked = batch.column("key").to_numpy(zero_copy_only=False)[filled] == keys  # a repeated id can have another text
@@ -186,13 +186,13 @@ def _postings(classes: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     """Components of near-duplicate documents.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored. Words are runs of characters
-    other than ASCII white space, with A-Z in lower case; a document's set holds its distinct two-word
-    shingles (a single word stands for itself). Documents whose sets have a Jaccard similarity of 0.8 or
-    more are linked.
+    other than ASCII white space, with A-Z in lower case; a document's set holds its distinct shingles of
+    ``words`` words (a shorter text is one shingle). Documents whose sets have a Jaccard similarity of 0.8
+    or more are linked.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links, itself
     included) and ``kept`` (whether the document is that one). A null or blank text has no shingles and is
@@ -203,7 +203,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialise(
         texts.mapInArrow(
-            _sketches, "doc_id long, n_shingles long, key long, key2 long, coordinates array<int>"
+            lambda batches: _sketches(batches, words),
+            "doc_id long, n_shingles long, key long, key2 long, coordinates array<int>",
         )
     )
     named = sketches.filter("doc_id is not null")
@@ -223,7 +224,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     wanted = materialise(compared.join(keys, "id").select("id", "set.key", "set.n"))
     asked = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     sets = texts.join(asked, texts["doc_id"] == asked["id"]).select("id", "key", "n", "text")
-    sets = materialise(sets.mapInArrow(_whole_sets, "id long, n long, shingles binary"))
+    sets = materialise(sets.mapInArrow(lambda batches: _whole_sets(batches, words), "id long, n long, shingles binary"))
     leader_sets = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leader_shingles"))
     star = materialise(
         pairs.join(sets, "id").join(leader_sets, "leader")

@@ -25,8 +25,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's component of near duplicates, and whether it is the one to keep."""
-    return near_dedup.near_duplicates(read_documents(spark, folder))
+    """Each document's component of near duplicates by two-word shingles, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_documents(spark, folder), words=2)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,11 +63,13 @@ def distinct_by_row(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return rows[new], hashes[new]
 
 
-def word_pairs(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct two-word shingles of each row; a row of one word has that word alone."""
-    same = rows[1:] == rows[:-1]
-    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])[same]
-    alone = np.ones(len(rows), bool)
-    alone[1:] &= ~same
-    alone[:-1] &= ~same
-    return distinct_by_row(np.concatenate((rows[1:][same], rows[alone])), np.concatenate((pairs, hashes[alone])))
+def shingles(rows: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of ``length`` words of each row; a row of fewer words has all of them as its only one."""
+    joined = hashes.copy()
+    whole = np.diff(rows, prepend=-1) > 0  # a row's first word begins a shingle even if the row is short
+    for k in range(1, length):
+        same = rows[k:] == rows[:-k]
+        joined[:-k] = np.where(same, mix(joined[:-k] * np.uint64(3) + hashes[k:]), joined[:-k])
+    last = length - 1
+    whole[: max(0, len(rows) - last)] |= rows[last:] == rows[: max(0, len(rows) - last)]
+    return distinct_by_row(rows[whole], joined[whole])
