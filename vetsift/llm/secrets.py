@@ -67,16 +67,16 @@ def linked_credentials(parts: DataFrame) -> DataFrame:
     """The weak parts that make up credentials: an interval join of values with what completes them.
 
     Both sides are cut into stretches of ``SCOPE`` characters and joined on stretch and text, each value with
-    its own stretch and the two beside it. Parts don't overlap within a kind and have a least length, so the
+    every stretch from ``SCOPE`` characters before its start to as many after its end. Parts don't overlap within a kind and have a least length, so the
     partners of one value are few however long the text is. Values that a base match covers are left to it.
     """
     number = {kind: i for i, kind in enumerate(KINDS)}
-    stretch = F.floor(F.col("start") / SCOPE)
+    reached = F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE))
     values = parts.filter(F.col("kind") == number["value"]).select(
         "row", F.col("start").alias("value_start"), F.col("end").alias("value_end"),
-        F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"),
+        F.explode(reached).alias("stretch"),
     )
-    others = parts.filter(F.col("kind") != number["value"]).withColumn("stretch", stretch)
+    others = parts.filter(F.col("kind") != number["value"]).withColumn("stretch", F.floor(F.col("start") / SCOPE))
     near = (F.col("start") < F.col("value_end") + SCOPE) & (F.col("start") > F.col("value_start") - SCOPE)
     joined = values.join(others, ["row", "stretch"]).filter(near)
     covers = (F.col("start") < F.col("value_end")) & (F.col("end") > F.col("value_start"))
