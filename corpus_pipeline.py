@@ -29,9 +29,15 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id. Documents without an id are
+    all kept."""
+    # Several texts can have the same id, so documents are told apart by both.
+    known = docs.filter("doc_id is not null").withColumn("row", F.xxhash64("doc_id", "text"))
+    found = near_dedup.near_duplicates(known.select(F.col("row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = known.select("doc_id", "row").join(groups, "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    kept = known.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"])
+    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

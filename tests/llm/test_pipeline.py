@@ -5,7 +5,7 @@ import random
 import uuid
 
 import corpus_pipeline
-from corpus import frame, odd_texts, sentence
+from corpus import SCHEMA, frame, odd_texts, sentence
 
 
 def test_stages_from_raw_documents_to_sequences(spark, scratch):
@@ -35,3 +35,15 @@ def test_texts_that_share_word_pairs_but_few_longer_runs_both_stay(spark):
     other = [f"changed{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
     docs = frame(spark, [" ".join(words), " ".join(other)])
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}
+
+
+def test_documents_without_id_stay_and_repeated_rows_stay_once(spark):
+    rng = random.Random(23)
+    first, second, third, fourth = (sentence(rng, 60) for _ in range(4))
+    rows = [(None, first), (None, second), (1, third), (1, third), (1, fourth), (2, third), (3, fourth), (3, fourth)]
+    docs = spark.createDataFrame([(i, t, "aa", "made-up", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, first), (0, second), (1, third), (1, fourth)])
+    assert corpus_pipeline.mask_secrets(spark, kept, "").count() == 4
+    assert corpus_pipeline.pack_sequences(spark, kept, "").count() == 4
