@@ -20,8 +20,9 @@ LEAST_KEPT = 50
 
 # A line fails if any of these is found in it. Repetitions are bounded, so the cost follows the line's length.
 LINE_FAULTS = {
-    # long enough for a sentence, but without any punctuation
-    "punctuation": r"^[^.!?:;,…。]{60,}$",
+    # long enough for a sentence, but without a mark that ends or divides one in any script; Thai, Lao and the
+    # other Tai scripts are written without such marks
+    "punctuation": r"^[\P{Po}\x21-\x7E·•&&[^.!?:;,\p{IsThai}\p{IsLao}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]]{60,}$",
     # exclamation or symbol marks on one word after the other
     "marks": rf"(?:(?:!!|[#*$%&]{{2}})[{SPACE}][^!#*$%&]{{0,40}}){{3}}",
     # menus and bread crumbs: short entries between separators
