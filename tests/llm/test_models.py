@@ -34,6 +34,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.language.score <= 1 for r in rows)
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 20)
+    langs, texts = labelled(600)
+    docs = frame(spark, texts + ["жук юла щит"] * 4, lang=langs + ["dd"] * 4)
+    assert language_id.fit_language_model(docs).languages == ("aa", "bb", "cc", "dd")
+
+
 def test_no_labels_and_no_documents(spark):
     docs = frame(spark, ["some words", None])
     model = language_id.fit_language_model(docs)

@@ -22,14 +22,17 @@ from vetsift.llm.words import lower_ascii
 BUCKETS = 4096
 DIMENSIONS = 16
 SUBWORD_BYTES = (2, 3, 4)
-# Labelled documents that are brought to the driver, 16 KB each.
-TRAINING_DOCUMENTS = 3000
+# Labelled documents that are brought to the driver, 16 KB each: about so many of each language, and of all together.
+LANGUAGE_DOCUMENTS = 750
+TRAINING_DOCUMENTS = 6000
 EPOCHS = 40
 BATCH = 64
 RATE = 2.0
 # Share of right texts in the calibration part that may fall below the threshold.
 REJECTED_SHARE = 0.002
 UNKNOWN = "und"
+# Ids are hashed to so many numbers to choose a share of them.
+HASHES = 1 << 53
 
 
 def subword_shares(text: pa.Array) -> np.ndarray:
@@ -112,12 +115,19 @@ def held_out() -> Column:
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Train on up to ``TRAINING_DOCUMENTS`` labelled documents that aren't held out, chosen by a hash of the
-    id. Of rows with the same id, the one with the smallest text counts. Only subword shares reach the driver."""
+    """Train on labelled documents that aren't held out: about ``LANGUAGE_DOCUMENTS`` of each language, or fewer if
+    all together would be more than ``TRAINING_DOCUMENTS``, chosen by a hash of the id. A language with fewer documents
+    gives all it has. Of rows with the same id, the one with the smallest text counts. Only subword shares reach the
+    driver."""
     labelled = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = labelled.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_DOCUMENTS)
-    ids = [row.chosen for row in chosen.collect()]
-    sample = labelled.filter(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("documents"))
+    sizes = sizes.orderBy(F.desc("documents"), "lang").limit(TRAINING_DOCUMENTS).collect()
+    if not sizes:
+        return train(np.zeros((0, BUCKETS), np.float32), [])
+    each = min(LANGUAGE_DOCUMENTS, TRAINING_DOCUMENTS // len(sizes))
+    below = F.create_map(*(F.lit(x) for row in sizes for x in (row.lang, HASHES * min(each, row.documents) // row.documents)))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)) < F.try_element_at(below, F.col("lang"))
+    sample = labelled.filter(chosen).groupBy("doc_id").agg(F.min(F.struct("text", "lang")).alias("row"))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=256):
