@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from corpus import frame, odd_texts, sentence
 from pyspark.sql import functions as F
@@ -87,6 +88,14 @@ def test_packed_sequences_are_whole_and_few(spark, library):
     assert packing.packed_documents(frame(spark, []), tokenizer_path(), 1).collect() == []
 
 
+def test_short_documents_fill_sequences_without_gaps():
+    counts = np.zeros(packing.SEQUENCE_TOKENS + 1, np.int64)
+    counts[[1, 3, 1001]] = 4096, 4096, 400
+    runs = packing.plan_sequences(counts)
+    assert all(sum(lengths) <= packing.SEQUENCE_TOKENS for _, _, lengths in runs)
+    assert sum(times for _, times, _ in runs) == -(-int(counts @ np.arange(len(counts))) // packing.SEQUENCE_TOKENS)
+
+
 def test_totals_follow_inserts_deletes_and_revisions_once(spark, library, scratch):
     docs = frame(spark, [*texts()[:40], "one two", "three"], lang=["en", None] * 21)
     folder = os.path.join(scratch, "totals")

@@ -1,7 +1,7 @@
 """Packing tokenized documents into sequences of fixed length, by patterns of document lengths.
 
-Decisions are made on the histogram of lengths, which has at most ``GRAINS`` entries however large the
-corpus is. Patterns of up to three lengths that fill a sequence are enumerated, the number of times to
+Decisions are made on the histogram of lengths, which has at most ``SEQUENCE_TOKENS`` entries however large
+the corpus is. Patterns of up to three lengths that fill a sequence are enumerated, the number of times to
 use each is fitted to the histogram by non-negative least squares and rounded, and the lengths left over
 are packed best fit, longest first. Executors then look up each document's place in that plan.
 """
@@ -22,19 +22,24 @@ from vetsift.llm.tokens import token_ids
 from vetsift.session import materialise
 
 SEQUENCE_TOKENS = 4096
-# Lengths are counted in so many steps; a document takes up whole steps.
-GRAINS = 512
+# In patterns of three lengths the second is a multiple of this, which bounds their number.
+SECOND_STEP = 64
 FIT_ROUNDS = 400
 
 Run = tuple[int, int, tuple[int, ...]]  # first sequence, how many alike, lengths in each
 
 
 def full_patterns() -> np.ndarray:
-    """All patterns of one to three lengths (0: unused) that add up to ``GRAINS``, longest first."""
-    longest, second = np.meshgrid(np.arange(1, GRAINS + 1), np.arange(GRAINS + 1), indexing="ij")
-    third = GRAINS - longest - second
-    valid = (longest >= second) & (second >= third) & (third >= 0)
-    return np.stack([longest[valid], second[valid], third[valid]], axis=1)
+    """Patterns of one to three lengths (0: unused) that add up to ``SEQUENCE_TOKENS``, longest first: all of one or
+    two lengths, and those of three whose second length is a multiple of ``SECOND_STEP``."""
+    longest = np.arange((SEQUENCE_TOKENS + 1) // 2, SEQUENCE_TOKENS + 1)
+    pairs = np.stack([longest, SEQUENCE_TOKENS - longest, np.zeros_like(longest)], axis=1)
+    longest, second = np.meshgrid(
+        np.arange(1, SEQUENCE_TOKENS + 1), np.arange(SECOND_STEP, SEQUENCE_TOKENS + 1, SECOND_STEP), indexing="ij"
+    )
+    third = SEQUENCE_TOKENS - longest - second
+    valid = (longest >= second) & (second >= third) & (third > 0)
+    return np.concatenate([pairs, np.stack([longest[valid], second[valid], third[valid]], axis=1)])
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -50,13 +55,13 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     wanted = spread(target)
     repeats = wanted / max(1, len(patterns))
     for _ in range(FIT_ROUNDS):
-        made = np.bincount(patterns.ravel(), (used * repeats[:, None]).ravel(), GRAINS + 1)
+        made = np.bincount(patterns.ravel(), (used * repeats[:, None]).ravel(), SEQUENCE_TOKENS + 1)
         repeats *= wanted / np.maximum(spread(made), 1e-12)
     return repeats
 
 
 def plan_sequences(counts: np.ndarray) -> list[Run]:
-    """Runs of equal sequences that hold ``counts[n]`` documents of ``n`` steps each."""
+    """Runs of equal sequences that hold ``counts[n]`` documents of ``n`` tokens each."""
     left, runs, sequences = counts.astype(np.int64).tolist(), [], 0
     patterns = full_patterns()
     patterns = patterns[((counts[patterns] > 0) | (patterns == 0)).all(axis=1)]
@@ -69,16 +74,16 @@ def plan_sequences(counts: np.ndarray) -> list[Run]:
             sequences += times
             for n in lengths:
                 left[n] -= times
-    open_runs: list[list[Run]] = [[] for _ in range(GRAINS + 1)]  # by free steps
-    for length in range(GRAINS, 0, -1):
+    open_runs: list[list[Run]] = [[] for _ in range(SEQUENCE_TOKENS + 1)]  # by free tokens
+    for length in range(SEQUENCE_TOKENS, 0, -1):
         while left[length]:
-            free = next((f for f in range(length, GRAINS + 1) if open_runs[f]), None)
+            free = next((f for f in range(length, SEQUENCE_TOKENS + 1) if open_runs[f]), None)
             if free is None:
-                each = min(GRAINS // length, left[length])
+                each = min(SEQUENCE_TOKENS // length, left[length])
                 first, times, lengths = sequences, left[length] // each, (length,) * each
                 sequences += times
                 left[length] -= times * each
-                free = GRAINS
+                free = SEQUENCE_TOKENS
             else:
                 first, alike, lengths = open_runs[free].pop()
                 times = min(alike, left[length])
@@ -93,7 +98,7 @@ def plan_sequences(counts: np.ndarray) -> list[Run]:
 def _slots(runs: list[Run]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys (length, number among its equals) where a stretch of documents begins, and the first
     sequence of each stretch."""
-    used, keys, firsts = [0] * (GRAINS + 1), [], []
+    used, keys, firsts = [0] * (SEQUENCE_TOKENS + 1), [], []
     for first, times, lengths in runs:
         for length in lengths:
             keys.append((length << 48) + used[length])
@@ -135,28 +140,27 @@ def packed_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataF
     :func:`token_pieces`. A null or empty text is one piece, the end id. Repeated rows are packed as often
     as they occur.
     """
-    steps = F.ceil(F.col("length") / (SEQUENCE_TOKENS // GRAINS)).cast("int")
     # Stored rows keep the number of the task that made them, which numbers equals without one large group.
     stored = materialise(
-        token_pieces(documents, tokenizer, end_id).withColumns({"steps": steps, "block": F.spark_partition_id()})
+        token_pieces(documents, tokenizer, end_id).withColumn("block", F.spark_partition_id())
     )
-    blocks = materialise(stored.groupBy("steps", "block").agg(F.count("*").alias("n")))
-    counts = np.zeros(GRAINS + 1, np.int64)
-    for row in blocks.groupBy("steps").agg(F.sum("n").alias("n")).collect():  # at most GRAINS rows
-        counts[row.steps] = row.n
+    blocks = materialise(stored.groupBy("length", "block").agg(F.count("*").alias("n")))
+    counts = np.zeros(SEQUENCE_TOKENS + 1, np.int64)
+    for row in blocks.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most SEQUENCE_TOKENS rows
+        counts[row.length] = row.n
     keys, firsts = _slots(plan_sequences(counts))
-    before = Window.partitionBy("steps").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = blocks.select("steps", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("steps", "block").orderBy("doc_id", "piece")
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = blocks.select("length", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    within = Window.partitionBy("length", "block").orderBy("doc_id", "piece")
 
     @F.pandas_udf("long")
-    def sequence(steps: pd.Series, number: pd.Series) -> pd.Series:
-        own = (steps.to_numpy(np.int64) << 48) + number.to_numpy(np.int64)
+    def sequence(length: pd.Series, number: pd.Series) -> pd.Series:
+        own = (length.to_numpy(np.int64) << 48) + number.to_numpy(np.int64)
         at = np.searchsorted(keys, own, side="right") - 1
         return pd.Series(firsts[at] + own - keys[at])
 
-    numbered = stored.withColumn("number", F.row_number().over(within) - 1).join(bases, ["steps", "block"])
-    placed = numbered.withColumn("sequence_id", sequence("steps", F.col("number") + F.col("base")))
+    numbered = stored.withColumn("number", F.row_number().over(within) - 1).join(bases, ["length", "block"])
+    placed = numbered.withColumn("sequence_id", sequence("length", F.col("number") + F.col("base")))
     earlier = (
         Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "piece", "block", "number")
         .rowsBetween(Window.unboundedPreceding, -1)
