@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vetsift.llm import (
     bpe, fingerprints, language_id, near_dedup, packing, quality, secrets, sharding, token_files, token_rollups,
+    url_filters,
 )
 from vetsift.llm.tokens import TOKENIZER_FILE, tokenizer_path
 from vetsift.session import checkpoint_dir, materialise
@@ -17,6 +18,9 @@ from vetsift.session import checkpoint_dir, materialise
 # Follows every document in token files and packed sequences.
 END_ID = 1
 SHARDS = 40
+# URLs that are known without looking at their pages; the longest rule that fits decides.
+BLOCKED_URLS = ["net/", "example.com/de/"]
+ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +103,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked: by the list above, else by rules mined from the pages that the list decides
+    and from the quality labels of the documents with the pages' numbers."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    return url_filters.judged_urls(pages, labels.select(F.col("doc_id").alias("page_id"), bad.alias("blocked")), BLOCKED_URLS, ALLOWED_URLS)
