@@ -18,7 +18,7 @@ from vetsift.functions.text import strip
 from vetsift.operators.details import good_page
 from vetsift.operators.search import array_pages, search_pages
 from vetsift.session import materialise
-from vetsift.sources.pages import with_detail_facts
+from vetsift.sources.pages import detail_captures, is_loaded
 from vetsift.sources.tables import once_per_capture
 
 ATTEMPT_BUDGET = 4
@@ -106,11 +106,7 @@ def outcomes_from_facts(facts: DataFrame) -> DataFrame:
 
 def detail_attempts(captures: DataFrame) -> DataFrame:
     """Detail captures (loaded or not) with page facts, ``hospital`` and ``good``."""
-    df = captures.filter(F.col("kind") == "detail").select(
-        "capture_id", "entry_id", "run_id", "fetched_at", "listed_name", "html"
-    )
-    df = with_detail_facts(df)
-    return df.withColumn("hospital", strip("listed_name")).withColumn("good", good_page())
+    return detail_captures(captures).withColumn("hospital", strip("listed_name")).withColumn("good", good_page())
 
 
 def resolve_detail_attempts(captures: DataFrame) -> DataFrame:
@@ -150,7 +146,7 @@ def match_details(captures: DataFrame) -> DataFrame:
     runs = materialise(run_search_page(search_pages(captures, dedup=False), "ok"))
     names = location_names(array_pages(captures).join(runs.select(F.col("search_capture_id").alias("capture_id")), "capture_id", "left_semi"))
     details = (
-        captures.filter((F.col("kind") == "detail") & F.col("html").isNotNull())
+        captures.filter((F.col("kind") == "detail") & is_loaded(captures))
         .select("capture_id", "entry_id", "run_id", strip("listed_name").alias("hospital"))
     )
     details = once_per_capture(details)

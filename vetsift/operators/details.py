@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetsift.functions.text import after_last_colon, mailto_address, pairs_to_entries, strip, strip_all
-from vetsift.sources.pages import with_detail_facts
+from vetsift.sources.pages import detail_captures, is_loaded
 from vetsift.sources.tables import once_per_capture
 
 # Card titles the export reads; other cards (such as awards) are ignored.
@@ -21,10 +21,7 @@ def detail_pages(captures: DataFrame, dedup: bool = True) -> DataFrame:
     listed_name, hospital (listed name stripped), page, cards (``cards()``) and used (the cards
     read before an hours table with a short row). Cards are computed once per page and then
     referred to by name."""
-    df = captures.filter((F.col("kind") == "detail") & F.col("html").isNotNull()).select(
-        "capture_id", "entry_id", "run_id", "fetched_at", "listed_name", "html"
-    )
-    df = with_detail_facts(df).withColumn("hospital", strip("listed_name"))
+    df = detail_captures(captures.filter((F.col("kind") == "detail") & is_loaded(captures))).drop("kind").withColumn("hospital", strip("listed_name"))
     df = df.withColumn("cards", cards()).withColumn("used", used_of(F.col("cards")))
     return once_per_capture(df) if dedup else df
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetsift.functions import locations as L
 from vetsift.functions import sql as _S
 from vetsift.functions.text import strip, strip_all
-from vetsift.sources.pages import with_search_facts
+from vetsift.sources.pages import embedded_text, is_loaded, search_captures, with_search_facts
 from vetsift.sources.tables import once_per_capture
 
 # Status texts of the site's locator element, tested in this order.
@@ -42,19 +44,16 @@ def refresh_class(page="page") -> Column:
     ).otherwise(F.lit("refreshed"))
 
 
-def search_pages(captures: DataFrame, kinds=("search",), dedup: bool = True) -> DataFrame:
+def search_pages(captures: DataFrame, kinds=("search",), dedup: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Search captures with their page facts.
 
     Columns: capture_id, entry_id, run_id, kind, fetched_at, array_text, page (facts struct),
     elements (``array<variant>``, NULL unless the array text is a strict JSON array), page_class,
     ok (a results page with a results list and an array of objects whose names are absent or
-    strings) and archivable (a results page with a results list whose array text parses).
+    strings) and archivable (a results page with a results list whose array text parses). Columns named in ``also``
+    are kept.
     """
-    df = captures.filter(F.col("kind").isin(*kinds)).select(
-        "capture_id", "entry_id", "run_id", "kind", "fetched_at",
-        L.array_text("html").alias("array_text"), "html",
-    )
-    df = with_search_facts(df)
+    df = search_captures(captures, kinds, also)
     if dedup:
         df = once_per_capture(df)
     parsed = L.parse_strict("array_text")
@@ -108,9 +107,9 @@ def embedded_locations_json(captures: DataFrame) -> DataFrame:
 def array_pages(captures: DataFrame) -> DataFrame:
     """Search pages whose embedded array parses: capture_id, entry_id, run_id, fetched_at and
     elements. Needs no HTML pass. Copies of a capture are not removed."""
-    df = captures.filter((F.col("kind") == "search") & F.col("html").isNotNull()).select(
+    df = captures.filter((F.col("kind") == "search") & is_loaded(captures)).select(
         "capture_id", "entry_id", "run_id", "fetched_at",
-        L.as_array(L.parse_strict(L.array_text("html"))).alias("elements"),
+        L.as_array(L.parse_strict(embedded_text(captures))).alias("elements"),
     )
     return df.filter(F.col("elements").isNotNull())
 

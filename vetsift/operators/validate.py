@@ -9,7 +9,7 @@ from vetsift.functions import locations as L
 from vetsift.operators import details as D
 from vetsift.operators.search import page_class
 from vetsift.session import materialise
-from vetsift.sources.pages import with_detail_facts, with_search_facts
+from vetsift.sources.pages import detail_captures, search_captures
 from vetsift.sources.tables import once_per_capture
 
 
@@ -18,10 +18,7 @@ def search_verdicts(captures: DataFrame) -> DataFrame:
     load is ``failed``; one without the results marker is ``skipped`` (it carries no data to
     check); a results page needs a results list and an array of objects with string or absent
     names."""
-    df = captures.filter(F.col("kind") == "search").select(
-        "capture_id", "kind", "entry_id", "html", L.array_text("html").alias("array_text")
-    )
-    df = with_search_facts(df)
+    df = search_captures(captures)
     elements = L.as_array(L.parse_strict("array_text"))
     has_list = F.coalesce(F.col("page")["results_list"], F.lit(False))
     reason = (
@@ -46,8 +43,7 @@ def search_verdicts(captures: DataFrame) -> DataFrame:
 def detail_verdicts(captures: DataFrame) -> DataFrame:
     """Verdicts of detail captures: a page needs a contact card above the map, a section below
     it, an href on every social link and two cells in every hours row."""
-    df = captures.filter(F.col("kind") == "detail").select("capture_id", "kind", "entry_id", "html")
-    df = with_detail_facts(df)
+    df = detail_captures(captures)
     p = F.col("page")
     broken = F.exists(D.cards(), lambda c: c["bad_hours"])
     reason = (
@@ -73,12 +69,14 @@ def validate_captures(captures: DataFrame) -> DataFrame:
     return once_per_capture(out).select("capture_id", "kind", "verdict", "reason")
 
 
-def route_captures(captures: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+def route_captures(captures: DataFrame, accepted_path: str, quarantine_path: str, parsed: DataFrame | None = None) -> DataFrame:
     """Write accepted pages and quarantined pages (with their reason) to separate outputs; a bad
-    page never fails the job. Returns the verdicts, for which every page is parsed once."""
-    verdicts = materialise(validate_captures(captures))
-    pages = captures.join(verdicts.select("capture_id", "verdict", "reason"), "capture_id")
-    pages = pages.dropDuplicates(["capture_id"])
-    pages.filter(F.col("verdict") == "accepted").drop("verdict", "reason").write.mode("overwrite").parquet(accepted_path)
-    pages.filter(F.col("verdict") == "quarantined").drop("verdict").write.mode("overwrite").parquet(quarantine_path)
+    page never fails the job. Returns the verdicts. ``parsed`` may hold the captures as parsed before; otherwise every
+    page is parsed once."""
+    verdicts = materialise(validate_captures(captures if parsed is None else parsed))
+    for verdict, path in (("accepted", accepted_path), ("quarantined", quarantine_path)):
+        # Pages are only shuffled with those of their own verdict.
+        wanted = verdicts.filter(F.col("verdict") == verdict).select("capture_id", "reason")
+        pages = captures.join(wanted, "capture_id").dropDuplicates(["capture_id"])
+        (pages.drop("reason") if verdict == "accepted" else pages).write.mode("overwrite").parquet(path)
     return verdicts

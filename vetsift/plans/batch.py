@@ -11,8 +11,9 @@ from vetsift.operators.ledger import is_pending
 from vetsift.operators.validate import route_captures
 from vetsift.plans import directory
 from vetsift.plans.ledger_store import commit_ledger
+from vetsift.plans.page_store import parsed_once
 from vetsift.session import materialise
-from vetsift.sources import versions
+from vetsift.sources import inputs, versions
 from vetsift.sources.tables import read_table
 
 
@@ -23,11 +24,53 @@ def deciding_runs(runs: DataFrame) -> DataFrame:
     return decided.agg(F.min_by(run, F.struct("first_at", "first_capture_id")).alias("run")).select("entry_id", "run.*")
 
 
-def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archive_path: str) -> dict:
+def _write_results(
+    captures: DataFrame, parsed: DataFrame, ledger: DataFrame, runs: DataFrame, added: DataFrame, out: str
+) -> DataFrame:
+    """Write outcomes, the export of the ``added`` runs, and accepted and quarantined pages under ``out``."""
+    runs.select("entry_id", "run_id", "status", "reason", "attempts").write.mode("overwrite").parquet(f"{out}/outcomes")
+    export = materialise(directory.build_directory(parsed, ledger, added))
+    placed = export.join(ledger.select("entry_id", "country"), "entry_id")
+    placed.write.mode("overwrite").partitionBy("country", "State").parquet(f"{out}/export")
+    route_captures(captures, f"{out}/accepted", f"{out}/quarantine", parsed)
+    return export
+
+
+def _merge_archive(spark: SparkSession, root: str, parsed: DataFrame, ledger: DataFrame, archive_path: str) -> None:
+    """Merge the location arrays of ``parsed`` into the stored archive, begun from the table ``archive``."""
+    fs, stored, _ = versions.filesystem(spark, f"{archive_path}/_SUCCESS")
+    begun = fs.exists(stored)
+    archive = spark.read.parquet(archive_path) if begun else read_table(spark, root, "archive")
+    # computed first: the merge reads the folder that is written to
+    write_archive(materialise(upsert_archive(archive, new_payloads(parsed, ledger))), archive_path, only_new_days=begun)
+
+
+def build_directory(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The whole job over all captures, finished cities included: the export of every city run that was added.
+
+    The work list is the part of ``ledger`` that came from one of the intake workbooks among ``input_files``. Under ``out``
+    are written ``export``, ``outcomes``, ``accepted``, ``quarantine``, ``archive``, ``ledger`` (a backup, then the new version) and
+    ``pages`` (what was parsed). Without an intake workbook the job fails.
+    """
+    books = inputs.require_any(inputs.discover_input_files(read_table(spark, root, "input_files")))
+    ledger = read_table(spark, root, "ledger").join(books.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    captures = read_table(spark, root, "captures").join(ledger.select("entry_id"), "entry_id", "left_semi")
+    parsed = parsed_once(spark, f"{out}/pages", captures)
+    runs = materialise(directory.run_results(parsed))
+    added = runs.filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
+    export = _write_results(captures, parsed, ledger, runs, added, out)
+    _merge_archive(spark, root, parsed, ledger, f"{out}/archive")
+    commit_ledger(spark, f"{out}/ledger", parsed, initial=ledger, outcomes=runs)
+    return export
+
+
+def run_batch(
+    spark: SparkSession, root: str, out: str, ledger_base: str, archive_path: str, pages_base: str | None = None
+) -> dict:
     """Take every unfinished city from its captured pages to export, archive and ledger.
 
     Cities that the ledger stored at ``ledger_base`` lists as finished are skipped; the first run begins
-    from the table ``ledger``. ``out`` belongs to one run, the other two folders are kept from run to run:
+    from the table ``ledger``. ``out`` belongs to one run, the other folders are kept from run to run:
 
     - ``out/export``: the 16-column export, Parquet partitioned by country and State, and
       ``out/workbooks``: one XLSX file per added city;
@@ -35,6 +78,7 @@ def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archiv
     - ``out/accepted`` and ``out/quarantine``: pages split by verdict;
     - ``archive_path``: the daily archive, begun from the table ``archive`` and then merged with what is
       stored there, only the days that received new payloads rewritten;
+    - ``pages_base`` (``out/pages`` if not given): the facts of all parsed pages. Pages found there aren't parsed again;
     - ``ledger_base``: a new complete ledger version (the first run also keeps a backup). It is written
       last, so a run that was stopped is done again.
 
@@ -46,22 +90,14 @@ def run_batch(spark: SparkSession, root: str, out: str, ledger_base: str, archiv
     pending = ledger.filter(is_pending())
     captures = read_table(spark, root, "captures").join(pending.select("entry_id"), "entry_id", "left_semi")
 
-    runs = materialise(directory.run_results(captures))
-    runs.select("entry_id", "run_id", "status", "reason", "attempts").write.mode("overwrite").parquet(f"{out}/outcomes")
+    parsed = parsed_once(spark, pages_base or f"{out}/pages", captures)
+    runs = materialise(directory.run_results(parsed))
     decided = deciding_runs(runs)
     added = decided.filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
-    export = materialise(directory.build_directory(captures, ledger, added))
-    placed = export.join(ledger.select("entry_id", "country"), "entry_id")
-    placed.write.mode("overwrite").partitionBy("country", "State").parquet(f"{out}/export")
-    files = materialise(directory.write_exports(captures, ledger, f"{out}/workbooks", added, export))
-    route_captures(captures, f"{out}/accepted", f"{out}/quarantine")
-
-    fs, stored, _ = versions.filesystem(spark, f"{archive_path}/_SUCCESS")
-    begun = fs.exists(stored)
-    archive = spark.read.parquet(archive_path) if begun else read_table(spark, root, "archive")
-    # stored first: the merge reads the folder that is written to
-    write_archive(materialise(upsert_archive(archive, new_payloads(captures, ledger))), archive_path, only_new_days=begun)
-    version = commit_ledger(spark, ledger_base, captures, initial=ledger, outcomes=runs)
+    export = _write_results(captures, parsed, ledger, runs, added, out)
+    files = materialise(directory.write_exports(parsed, ledger, f"{out}/workbooks", added, export))
+    _merge_archive(spark, root, parsed, ledger, archive_path)
+    version = commit_ledger(spark, ledger_base, parsed, initial=ledger, outcomes=runs)
 
     records = files.select("entry_id", F.col("row_count").alias("records"))
     cities = pending.select("entry_id").join(decided.select("entry_id", "run_id", "status"), "entry_id", "left")

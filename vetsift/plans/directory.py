@@ -37,19 +37,24 @@ DETAIL_FIELDS = ["website", "phone", "email", "social", "veterinarians", "specie
 _ENTRIES = "array<struct<key:string,value:string>>"
 
 
-def run_results(captures: DataFrame) -> DataFrame:
+def results_of_attempts(runs: DataFrame) -> DataFrame:
     """Every city run's outcome (status, reason, attempts), its first search (first_at,
     first_capture_id) and the good results page among the counted attempts (capture_id, fetched_at;
-    NULL without one)."""
+    NULL without one), from its sorted attempts ``atts``."""
     good = F.try_element_at(F.filter("atts", lambda a: a["ok"]), F.lit(1))
     first = F.col("atts")[0]
-    return search_attempts(captures).select(
+    return runs.select(
         "entry_id", "run_id", *outcome_columns(),
         first["fetched_at"].alias("first_at"), first["capture_id"].alias("first_capture_id"),
         good["capture_id"].alias("capture_id"), good["fetched_at"].alias("fetched_at"),
     )
 
 
+def run_results(captures: DataFrame) -> DataFrame:
+    """The results of every city run that ``captures`` have a search of."""
+    return results_of_attempts(search_attempts(captures))
+
+
 def export_runs(captures: DataFrame) -> DataFrame:
     """City runs that end ``added``: entry_id, run_id and the good results page (capture_id,
     fetched_at) among the counted attempts."""

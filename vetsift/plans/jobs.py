@@ -333,8 +333,10 @@ def hospital_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The whole batch job's export: 16 text columns per hospital of every added city run."""
-    return directory.build_directory(_captures(spark, root), _ledger(spark, root))
+    """The whole batch job, from the intake workbooks' cities to export, outcomes, archive, ledger and quarantine (in a
+    fresh folder under the session's checkpoint folder). Returns the export: 16 text columns per hospital of every added
+    city run."""
+    return batch.build_directory(spark, root, streams.state_root(spark, "directory-batch"))
 
 
 def export_directory_files(spark: SparkSession, root: str) -> DataFrame:
