@@ -96,17 +96,19 @@ def test_daily_json_files_read_back(spark, scratch):
         fh.write('{\n    "o\'fallon_IL": [{"name": "Your Location"}, {"name": "Oak Vet", "lat": 38.6}],\n    "nome_AK": []\n}')
     with open(os.path.join(folder, "locations_json_20240302.json"), "w", encoding="utf-8") as fh:
         fh.write('{"o\'fallon_IL": [')  # made up for the test: a truncated file
+    with open(os.path.join(folder, "locations_json_20240303.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"nome_AK": []} {"b')  # made up for the test: a second write that was cut short
     rows = sorted((str(r.day), r.key, r.payload) for r in read_daily_json(spark, folder).collect())
     assert rows == [
         ("2024-03-01", "nome_AK", "[]"),
         ("2024-03-01", "o'fallon_IL", '[{"name":"Your Location"},{"lat":38.6,"name":"Oak Vet"}]'),
     ]
-    assert [r.path.endswith("20240302.json") for r in unreadable_daily_json(spark, folder).collect()] == [True]
+    assert {r.path[-13:] for r in unreadable_daily_json(spark, folder).collect()} == {"20240302.json", "20240303.json"}
 
 
 def test_fill_blanks_and_append(spark):
     from vetsift.operators.ledger import fill_blanks
-    from vetsift.plans.directory import append_records
+    from vetsift.sources.tables import append_records
 
     ledger = spark.createDataFrame([ledger_row(1, "a", "IL", None)], LEDGER_DDL)
     assert fill_blanks(ledger).first().data == ""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
-from pages import CAPTURES_DDL, LEDGER_DDL, SEARCH_OFALLON, capture, ledger_row, search_page
+from pages import CAPTURES_DDL, DETAIL_OAK, LEDGER_DDL, SEARCH_OFALLON, capture, ledger_row, search_page
 from vetsift.operators import archive, attempts, reports, validate
 from vetsift.operators.ledger import update_ledger
 from vetsift.plans import directory
@@ -118,3 +118,51 @@ def test_late_captures_revise_a_pending_city(spark, scratch):
     assert late == [(7, "r1", "not found", None), (9, None, None, None)]
     saved = {r.entry_id: r.data for r in versions.read_latest(spark, os.path.join(state, "ledger")).collect()}
     assert saved == {7: "not found", 8: "added", 9: ""}
+
+
+def test_blocked_searches_that_arrive_late_revise_an_added_city(spark, scratch):
+    blocked = search_page("we could not verify your request")
+    rows = [capture(9, 7, "r1", "search", SEARCH_OFALLON, 9), capture(10, 7, "r2", "search", SEARCH_OFALLON, 30)]
+    late = [capture(i, 7, "r1", "search", blocked, i) for i in range(1, 5)]
+    ledger = spark.createDataFrame([ledger_row(7, "a", "IL", "")], LEDGER_DDL)
+    folder, state = os.path.join(scratch, f"source-{uuid.uuid4().hex}"), _state(scratch, "status")
+    _write_part(spark.createDataFrame(rows, CAPTURES_DDL), folder, "part1")
+    assert {r.status for r in streams.city_status(spark, folder, ledger, state).collect()} == {"added"}
+    _write_part(spark.createDataFrame([*late, late[0]], CAPTURES_DDL), folder, "part2")
+    found = rows_of(streams.city_status(spark, folder, ledger, state))
+    assert found == rows_of(attempts.city_outcomes(spark.createDataFrame(rows + late, CAPTURES_DDL)))
+    assert found == [(7, "r1", "not found", "blocked", 4), (7, "r2", "added", "results", 1)]
+    assert [r.data for r in versions.read_latest(spark, f"{state}/ledger").collect()] == ["not found"]
+
+
+def test_another_run_decides_when_the_first_loses_its_status(spark, scratch):
+    no_list = search_page("You are here", results_list=False)
+    ledger = spark.createDataFrame([ledger_row(7, "a", "IL", "")], LEDGER_DDL)
+    folder, state = os.path.join(scratch, f"source-{uuid.uuid4().hex}"), _state(scratch, "status")
+    rows = [capture(9, 7, "r1", "search", SEARCH_OFALLON, 9), capture(10, 7, "r2", "search", search_page("Oops"), 30)]
+    _write_part(spark.createDataFrame(rows, CAPTURES_DDL), folder, "part1")
+    streams.city_status(spark, folder, ledger, state)
+    _write_part(spark.createDataFrame([capture(i, 7, "r1", "search", no_list, i) for i in range(4)], CAPTURES_DDL), folder, "part2")
+    found = {r.run_id: r.status for r in streams.city_status(spark, folder, ledger, state).collect()}
+    assert found == {"r1": None, "r2": "not found"}
+    assert [r.data for r in versions.read_latest(spark, f"{state}/ledger").collect()] == ["not found"]
+
+
+def test_a_batch_reads_only_the_batches_of_its_runs(spark, scratch):
+    ledger = spark.createDataFrame([ledger_row(i, "a", "IL", "") for i in range(5)], LEDGER_DDL)
+    old = spark.createDataFrame([], SCHEMAS["archive"])
+    folder, state = os.path.join(scratch, f"source-{uuid.uuid4().hex}"), _state(scratch, "directory")
+    for i in range(4):
+        _write_part(spark.createDataFrame([capture(i, i, "r1", "search", SEARCH_OFALLON, i)], CAPTURES_DDL), folder, f"part{i}")
+        streams.directory_stream(spark, folder, ledger, old, state)
+    # made up for the test: pages of other runs that can't be read any more
+    for i in (1, 2):
+        stored = os.path.join(state, "pages", f"batch={i:012d}")
+        for name in os.listdir(stored):
+            with open(os.path.join(stored, name), "wb") as fh:
+                fh.write(b"unreadable")
+    late = capture(9, 0, "r1", "detail", DETAIL_OAK, 9, listed_name="Oak Vet")
+    _write_part(spark.createDataFrame([late], CAPTURES_DDL), folder, "part9")
+    found = streams.directory_stream(spark, folder, ledger, old, state).collect()
+    assert len(found) == 12
+    assert {(r.entry_id, r.Website) for r in found if r.pos == 1} == {(0, "https://oak.example.com"), *((i, "N/A") for i in (1, 2, 3))}

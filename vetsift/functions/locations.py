@@ -29,6 +29,9 @@ LOCATION_FIELDS = [
     ("practice", "icon"),
 ]
 
+# Spark's VARIANT holds no value of more bytes; a longer text that doesn't parse may still be valid JSON.
+LARGEST_VALUE = 128 * 1024 * 1024
+
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
@@ -45,13 +48,19 @@ def parse_strict(text) -> Column:
     """Strict JSON text to VARIANT; NULL when the text is not one valid JSON value. A repeated key
     keeps its last value (the active session is prepared for that).
 
-    The parser ignores what follows a complete value, so the text is read as the first of exactly two
-    elements of an array, where anything after it is an error or changes their number."""
+    The parser ignores what follows a complete value, so the text is read as the first of exactly two elements of an
+    array. The second is a hash of the text, which the text cannot hold itself; anything after a value is an error,
+    or keeps the hash from being second and last."""
     active = SparkSession.getActiveSession()
     if active is not None:
         prepare(active)
-    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]"))))
-    return F.get(F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0)))), F.lit(0))
+    mark = F.xxhash64(_col(text))
+    wrapped = as_array(F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(","), mark.cast("string"), F.lit("]"))))
+
+    def whole(a: Column) -> Column:
+        return (F.size(a) == 2) & (F.try_variant_get(F.get(a, F.lit(1)), "$", "bigint") == mark)
+
+    return F.get(F.transform(F.array(wrapped), lambda a: F.when(whole(a), F.get(a, F.lit(0)))), F.lit(0))
 
 
 def as_array(v) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,19 +54,23 @@ def mailto_address(c) -> Column:
     return strip(F.replace(_col(c), F.lit("mailto:"), F.lit("")))
 
 
-def or_na(c) -> Column:
-    """``N/A`` in place of NULL."""
-    return F.coalesce(_col(c), F.lit("N/A"))
-
-
 def join_list(c) -> Column:
     """Lists joined with ``'; '``; an empty list gives the empty string."""
     return F.array_join(_col(c), "; ")
 
 
-# Characters Python prints as escapes inside a quoted string: control, format, private-use and
-# separator characters other than the plain space.
-_NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Co}\p{Cs}\p{Z}&&[^ ]]"
+# Texts without any of these are printed as they are: control, format, private-use, unassigned and separator characters
+# other than the plain space. Java may not know the newest characters, so these are looked at one by one.
+_SUSPECT = r"[\p{Cc}\p{Cf}\p{Co}\p{Cs}\p{Cn}\p{Z}&&[^ ]]"
+
+
+@functools.cache
+def _non_printable() -> str:
+    """The characters that Python prints as escapes, as a pattern."""
+    unprinted = [not chr(code).isprintable() for code in range(sys.maxunicode + 1)]
+    starts = [c for c in range(len(unprinted)) if unprinted[c] and (c == 0 or not unprinted[c - 1])]
+    ends = [c for c in range(len(unprinted)) if unprinted[c] and (c == sys.maxunicode or not unprinted[c + 1])]
+    return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(starts, ends)) + "]"
 
 
 def py_repr(c) -> Column:
@@ -76,20 +83,21 @@ def py_repr(c) -> Column:
 
     def esc(ch):
         code = F.ascii(ch)
+        hidden = ch.rlike(_non_printable())
         return (
             F.when(ch == "\\", F.lit("\\\\"))
             .when(ch == "\n", F.lit("\\n"))
             .when(ch == "\r", F.lit("\\r"))
             .when(ch == "\t", F.lit("\\t"))
             .when((ch == "'") & ~use_double, F.lit("\\'"))
-            .when(ch.rlike(_NON_PRINTABLE) & (code < 256), F.format_string("\\x%02x", code))
-            .when(ch.rlike(_NON_PRINTABLE) & (code < 65536), F.format_string("\\u%04x", code))
-            .when(ch.rlike(_NON_PRINTABLE), F.format_string("\\U%08x", code))
+            .when(hidden & (code < 256), F.format_string("\\x%02x", code))
+            .when(hidden & (code < 65536), F.format_string("\\u%04x", code))
+            .when(hidden, F.format_string("\\U%08x", code))
             .otherwise(ch)
         )
 
     body = F.array_join(F.transform(chars, esc), "")
-    plain = ~s.rlike(_NON_PRINTABLE) & ~s.contains("\\") & ~(s.contains("'") & s.contains('"'))
+    plain = ~s.rlike(_SUSPECT) & ~s.contains("\\") & ~(s.contains("'") & s.contains('"'))
     return F.when(plain, F.concat(quote, s, quote)).otherwise(F.concat(quote, body, quote))
 
 
@@ -116,11 +124,6 @@ def pairs_to_entries(pairs) -> Column:
     )
 
 
-def day_stamp(ts) -> Column:
-    """``yyyyMMdd`` of a date or timestamp."""
-    return F.date_format(_col(ts), "yyyyMMdd")
-
-
 def run_stamp(ts) -> Column:
     """``yyyyMMdd_HHmmss`` of a timestamp."""
     return F.date_format(_col(ts), "yyyyMMdd_HHmmss")

@@ -24,7 +24,7 @@ def read_daily_json(spark, folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
     day = F.to_date(F.regexp_extract("path", DAILY_FILE_PATTERN, 1), "yyyyMMdd")
-    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    obj = L.as_object(L.parse_strict("value"))
     return files.select(day.alias("day"), F.explode(obj).alias("key", "v")).select(
         "day", "key", F.to_json("v").alias("payload")
     )
@@ -35,7 +35,7 @@ def unreadable_daily_json(spark, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
-    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    obj = L.as_object(L.parse_strict("value"))
     return files.filter(obj.isNull()).select("path")
 
 

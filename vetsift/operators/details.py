@@ -71,11 +71,6 @@ def used_of(cs: Column) -> Column:
     return F.filter(cs, lambda c: bad.isNull() | (c["pos"] < bad))
 
 
-def used_cards(page="page") -> Column:
-    """``used_of`` over the page's cards."""
-    return used_of(cards(page))
-
-
 def last_titled(cs: Column, title: str) -> Column:
     """The last card of a title, or NULL."""
     return F.try_element_at(F.filter(cs, lambda c: c["title"] == title), F.lit(-1))

@@ -89,21 +89,3 @@ def hospital_change_history(captures: DataFrame) -> DataFrame:
     """Dated versions of each hospital's (address, phone): a version starts at its first capture
     and whenever the pair differs from the previous capture's (NULL equals NULL)."""
     return change_versions(sightings(captures))
-
-
-def change_versions_by_window(seen: DataFrame) -> DataFrame:
-    """The same versions with one window per hospital; simple, used to check the split form."""
-    w = Window.partitionBy("entry_id", "name").orderBy("fetched_at", "capture_id")
-    prev = F.lag(F.struct("address", "phone")).over(w)
-    first = F.row_number().over(w) == 1
-    changed = seen.withColumn(
-        "starts",
-        first | ~(F.col("address").eqNullSafe(prev["address"]) & F.col("phone").eqNullSafe(prev["phone"])),
-    ).filter("starts")
-    return changed.select(
-        "entry_id", "name",
-        F.row_number().over(w).cast("int").alias("version"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w).alias("valid_to"),
-        "address", "phone",
-    )

@@ -24,6 +24,7 @@ def search_verdicts(captures: DataFrame) -> DataFrame:
     reason = (
         F.when(~has_list, F.lit("no results list"))
         .when(F.col("array_text").isNull(), F.lit("no embedded locations array"))
+        .when(elements.isNull() & (F.octet_length("array_text") >= L.LARGEST_VALUE), F.lit("locations array is too large to parse"))
         .when(elements.isNull(), F.lit("locations array is not strict JSON"))
         .when(~L.array_of_named_objects(elements), F.lit("location entry is not an object with a string name"))
     )

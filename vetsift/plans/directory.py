@@ -122,15 +122,6 @@ def standardize(locations: DataFrame) -> DataFrame:
     )
 
 
-def append_records(*frames: DataFrame) -> DataFrame:
-    """Bag union of record tables whose columns differ (missing columns become NULL, which
-    ``standardize`` then fills); duplicates are kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def flatten(records: DataFrame) -> DataFrame:
     """Export text: lists joined with ``'; '``, mappings in Python's dict print form, an unset
     Social Media as the empty string; scalars unchanged."""

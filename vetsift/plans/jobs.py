@@ -291,7 +291,7 @@ def daily_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = streams.state_root(spark, "archive-table")
     archive.write_archive(archive.latest_rows(old).drop("seq").withColumn("is_new", F.lit(False)), folder, only_new_days=False)
     new = archive.new_payloads(_captures(spark, root), _ledger(spark, root))
-    archive.write_archive(archive.upsert_archive(old, new), folder)
+    archive.write_archive(materialise(archive.upsert_archive(old, new)), folder)
     return spark.read.parquet(folder).select("day", "key", "country", "payload")
 
 

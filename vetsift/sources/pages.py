@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from vetsift.functions.locations import array_text
 from vetsift.sources import html_facts
+from vetsift.sources.tables import append_records
 
 # Python workers may not see this package on their path; the parser module is self-contained and
 # travels with the task instead.
@@ -57,9 +58,7 @@ def parsed_captures(captures: DataFrame) -> DataFrame:
     rows = captures.select(*_KEPT, F.col("html").isNotNull().alias("loaded"), "html")
     searches = rows.filter(F.col("kind").isin("search", "refresh")).withColumn("array_text", array_text("html"))
     details = rows.filter(F.col("kind") == "detail")
-    return with_search_facts(searches, out_col="search_page").unionByName(
-        with_detail_facts(details, out_col="detail_page"), allowMissingColumns=True
-    )
+    return append_records(with_search_facts(searches, out_col="search_page"), with_detail_facts(details, out_col="detail_page"))
 
 
 def search_captures(captures: DataFrame, kinds=("search",), also=()) -> DataFrame:

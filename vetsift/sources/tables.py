@@ -42,3 +42,11 @@ def once_per_capture(df: DataFrame) -> DataFrame:
     the HTML has been reduced to page facts: the shuffle then moves compact rows, never pages.
     """
     return df.dropDuplicates(["capture_id"])
+
+
+def append_records(*frames: DataFrame) -> DataFrame:
+    """Bag union of tables whose columns differ: missing columns become NULL, and repeated rows stay."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
