@@ -6,6 +6,7 @@ import uuid
 
 import corpus_pipeline
 from corpus import SCHEMA, frame, odd_texts, sentence
+from pyspark.sql import functions as F
 
 
 def test_stages_from_raw_documents_to_sequences(spark, scratch):
@@ -47,3 +48,18 @@ def test_documents_without_id_stay_and_repeated_rows_stay_once(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, first), (0, second), (1, third), (1, fourth)])
     assert corpus_pipeline.mask_secrets(spark, kept, "").count() == 4
     assert corpus_pipeline.pack_sequences(spark, kept, "").count() == 4
+
+
+def test_unlabelled_documents_and_columns_of_any_name_survive(spark):
+    rng = random.Random(24)
+    rows = [(i, sentence(rng, 80), None, "made-up", 1) for i in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    names = ["quality", "language", "row", "found", "secrets", "document", "a.b"]
+    for name in names:
+        docs = docs.withColumn(name, F.lit(f"own {name}"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, stage(spark, docs, "")
+        assert docs.dtypes == before.dtypes
+    kept = docs.collect()
+    assert {r.doc_id for r in kept} == set(range(6))
+    assert all(r[name] == f"own {name}" for r in kept for name in names)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import uuid
 import zlib
 from array import array
 from collections import defaultdict
@@ -13,7 +14,7 @@ from corpus import frame, odd_texts, sentence
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vetsift.llm import packing, token_files, token_rollups
+from vetsift.llm import packing, queries, token_files, token_rollups
 from vetsift.llm.bpe import encoded_texts
 from vetsift.llm.tokens import ChunkCache, tokenizer_path
 
@@ -118,3 +119,19 @@ def test_totals_follow_inserts_deletes_and_revisions_once(spark, library, scratc
     with pytest.raises(ValueError):
         token_rollups.commit_batch(token_rollups.insertions(counts), folder, "../elsewhere")
     assert hashlib.sha256(b"one two").hexdigest() in {r.text_hash for r in counts.collect()}
+
+
+def test_totals_count_each_text_once(spark, library, scratch):
+    own = [*texts()[:30], None, "", "one two", "one two", texts()[11]]
+    folder = os.path.join(scratch, f"corpus-{uuid.uuid4().hex}")
+    docs = frame(spark, own, lang=["en", None, "fr", "de", "es"] * 7)
+    docs.union(docs.filter("doc_id = 3")).write.parquet(f"{folder}/documents.parquet")
+    want, seen = defaultdict(lambda: [0, 0]), set()
+    for i, text in enumerate(own):
+        if (text or "") not in seen:
+            seen.add(text or "")
+            total = want["made-up", ["en", None, "fr", "de", "es"][i % 5]]
+            total[0] += 1
+            total[1] += len(ids_of(library, text))
+    got = queries.deduplicated_token_totals(spark, folder).collect()
+    assert {(r.source, r.lang): [r.documents, r.tokens] for r in got} == want

@@ -81,13 +81,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, without exact copies: all documents are committed as
-    one batch, then the copies of an earlier document are taken away as another."""
+    one batch, then all but the first of each text are taken away as another. A null text is like an empty one."""
     store = f"{checkpoint_dir(spark)}/token-totals-{uuid.uuid4().hex}"
     counts = materialise(token_rollups.counted_documents(read_documents(spark, folder), tokenizer_path(), TOKENIZER_FILE))
     token_rollups.commit_batch(token_rollups.insertions(counts), store, "documents")
-    first = counts.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
-    copies = counts.join(first, "text_hash").filter("doc_id > first")
-    token_rollups.commit_batch(token_rollups.deletions(copies), store, "copies")
+    row = F.struct("doc_id", *(c for c in counts.columns if c != "doc_id"))
+    first = counts.groupBy("text_hash").agg(F.min(row).alias("first")).select("first.*")
+    # The copies are all documents less the first ones, so no text is joined with its copies.
+    copies = token_rollups.deletions(counts).unionByName(token_rollups.insertions(first))
+    token_rollups.commit_batch(copies, store, "copies")
     return token_rollups.token_totals(spark, store)
 
 

@@ -24,7 +24,7 @@ COMMITTED = "_SUCCESS"
 
 def counted_documents(documents: DataFrame, tokenizer: str, version: str) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` (the version's name), ``n_tokens`` and ``text_hash`` of every
-    document. A null or empty text has no tokens. ``tokenizer`` is a path that every worker can read."""
+    document. A null text is like an empty one and has no tokens. ``tokenizer`` is a path that every worker can read."""
     names = ["doc_id", "source", "lang", "n_tokens", "text_hash"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +37,7 @@ def counted_documents(documents: DataFrame, tokenizer: str, version: str) -> Dat
     text = F.col("text").cast("string")
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.col("lang").cast("string").alias("lang"), text.alias("text"), F.sha2(text, 256).alias("text_hash"),
+        F.col("lang").cast("string").alias("lang"), text.alias("text"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("text_hash"),
     )
     counted = rows.mapInArrow(count, "doc_id long, source string, lang string, n_tokens long, text_hash string")
     return counted.withColumn("tokenizer", F.lit(version))
