@@ -8,6 +8,7 @@ seen, which makes the cost of a common word one dictionary look-up.
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable
@@ -15,9 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 
-# Chunks that one worker remembers (about 200 bytes each); it starts anew when there are more. Workers live on
+# Chunks that one worker remembers (about 200 bytes each). Workers live on
 # between jobs, so this is memory that later jobs on the same executor lack.
 KNOWN_CHUNKS = 250_000
+# ASCII punctuation without the apostrophe, which can be part of a token with letters.
+ENDINGS = string.punctuation.replace("'", "")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -42,21 +45,21 @@ def lower_first(text: str) -> str:
 
 
 def _is_letter(character: str) -> bool:
-    """Whether it is a letter that normal form C leaves as it is."""
-    return character.isalpha() and (character.isascii() or unicodedata.is_normalized("NFC", character))
+    """Whether it is a letter, in lower case too, that normal form C leaves as it is."""
+    return character.lower().isalpha() and (character.isascii() or unicodedata.is_normalized("NFC", character))
 
 
 class ChunkCache(dict):
     """The ids of each chunk (UTF-8 bytes) seen so far, as unsigned 32-bit integers in a row.
 
-    ``encode_words`` gives the ids of many words at once. A full stop or comma after a letter is always
-    a token of its own, so a chunk that ends in one takes the ids of its stem.
+    ``encode_words`` gives the ids of many words at once. Punctuation after a letter always begins a new token, so a
+    chunk that ends in some takes the ids of its stem and those of the ending. When there are more chunks than ``limit``, the newer half is
+    forgotten: common words come early.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = KNOWN_CHUNKS) -> None:
         super().__init__()
         self.encode_words, self.limit, self.new = encode_words, limit, []
-        self.stops = dict(zip((".", ","), encode_words([".", ","])))
 
     def __missing__(self, chunk: bytes) -> bytearray:
         self.new.append(chunk)
@@ -64,29 +67,35 @@ class ChunkCache(dict):
         return found
 
     def _encode_new(self) -> None:
-        chunks = [c.decode() for c in self.new]
-        stems = [t[:-1] if t[-1] in self.stops and _is_letter(t[-2:-1]) and "<|" not in t else t for t in chunks]
-        keys = [s.encode() for s in stems]
-        words = dict.fromkeys(s for s, key in zip(stems, keys) if not self.get(key))
-        words = dict(zip(words, self.encode_words(list(words))))
-        for chunk, text, stem, key in zip(self.new, chunks, stems, keys):
-            ids = words[stem] if stem in words else bytes(self[key])
-            if len(stem) < len(text):
-                ids += self.stops[text[-1]]
-            self[chunk] += ids
-            self[chunk] = ids
+        parts = [_stem_and_ending(chunk.decode()) for chunk in self.new]
+        known = {word: self.get(word.encode()) for own in parts for word in own if word}
+        wanted = [word for word, ids in known.items() if not ids]
+        known.update(zip(wanted, self.encode_words(wanted)))
+        known[""] = b""
+        for chunk, (stem, ending) in zip(self.new, parts):
+            self[chunk] += known[stem] + known[ending]
+            self[chunk] = bytes(self[chunk])
         self.new = []
 
     def look_up(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of every text."""
         if len(self) > self.limit:
-            self.clear()
+            for chunk in list(self)[self.limit // 2 :]:
+                del self[chunk]
         found = [list(map(self.__getitem__, lower_first(text).encode().split())) for text in texts]
         if self.new:
             self._encode_new()
         return [b"".join(own) for own in found]
 
 
+def _stem_and_ending(chunk: str) -> tuple[str, str]:
+    """A chunk cut before the punctuation that it ends in, if a letter stands there."""
+    stem = chunk.rstrip(ENDINGS)
+    if len(stem) < len(chunk) and _is_letter(stem[-1:]) and "<|" not in chunk:
+        return stem, chunk[len(stem) :]
+    return chunk, ""
+
+
 def _library_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker a core
     from tokenizers import Tokenizer, pre_tokenizers
