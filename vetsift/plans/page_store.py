@@ -21,7 +21,7 @@ def parsed_once(spark: SparkSession, base: str, captures: DataFrame) -> DataFram
     known = stored_pages(spark, base).select("capture_id")
     ids = captures.select("capture_id").distinct()
     if not ids.join(known, "capture_id", "left_anti").isEmpty():
-        done = versions.complete_versions(spark, base)
-        new = captures.join(known, "capture_id", "left_anti") if done else captures
-        versions.write_version(once_per_capture(parsed_captures(new)), base, done[-1] + 1 if done else 0)
-    return stored_pages(spark, base).join(ids, "capture_id", "left_semi")
+        new = parsed_captures(captures.join(known, "capture_id", "left_anti"))
+        versions.change_table(spark, base, lambda _: once_per_capture(new), again=False)
+    # two runs at the same time may both have parsed a page
+    return once_per_capture(stored_pages(spark, base).join(ids, "capture_id", "left_semi"))

@@ -13,8 +13,5 @@ def update_snapshot(spark: SparkSession, base: str, captures: DataFrame) -> Data
     and return the snapshot of all of them: one current row per hospital and city. Applying the same captures
     again changes nothing."""
     seen = history.sightings(captures)
-    done = versions.complete_versions(spark, base)
-    if done:
-        seen = history.merge_sightings(spark.read.parquet(versions.version_path(base, done[-1])), seen)
-    path = versions.write_version(seen, base, done[-1] + 1 if done else 0)
-    return history.snapshot(spark.read.parquet(path))
+    version = versions.change_table(spark, base, lambda stored: seen if stored is None else history.merge_sightings(stored, seen))
+    return history.snapshot(spark.read.parquet(versions.version_path(base, version)))

@@ -61,12 +61,17 @@ def refresh_work_list(
     headers = materialise(sheet_headers(cells))
     headers.filter(F.size("missing") > 0).select(*SHEET, "missing").write.mode("overwrite").parquet(report)
 
-    ledger, version = current_ledger(spark, ledger_base, initial)
-    top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("top")).first().top
-    # stored before use: a retried task must not number the cities anew
-    added = materialise(new_cities(cells, headers, ledger).withColumn("entry_id", F.monotonically_increasing_id() + top + 1))
-    rows = added.select("entry_id", "country", "first.*").select(*ledger.columns)
-    versions.write_version(ledger.unionByName(rows), ledger_base, version + 1)
+    current_ledger(spark, ledger_base, initial)
+    added = None
+
+    def extended(ledger: DataFrame) -> DataFrame:
+        nonlocal added
+        top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("top")).first().top
+        # stored before use: a retried task must not number the cities anew
+        added = materialise(new_cities(cells, headers, ledger).withColumn("entry_id", F.monotonically_increasing_id() + top + 1))
+        return ledger.unionByName(added.select("entry_id", "country", "first.*").select(*ledger.columns))
+
+    versions.change_table(spark, ledger_base, extended)
     return added.select(
         "country", "city_norm", "state_norm", "sheet_rows", F.col("first.row_id").alias("first_row_id"),
         "first.city", "first.state", "first.data",
