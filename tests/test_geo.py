@@ -32,12 +32,9 @@ def test_radius_search_equals_brute_force(spark):
     assert any(e == 103 for e, _, _ in got) and any(e == 100 for e, _, _ in got)
 
 
-def test_nearest_equals_brute_force(spark):
-    c, p = _frames(spark, seed=11)
-    p = p.filter("capture_id % 3 = 0")
+def _assert_nearest(c, p):
     got = sorted((r.entry_id, r.rank, r.name) for r in geo.nearest_hospitals(c, p).collect())
-    cc = geo.located_centres(c)
-    brute = cc.crossJoin(geo.hospitals(p)).withColumn(
+    brute = geo.located_centres(c).crossJoin(geo.hospitals(p)).withColumn(
         "miles", haversine_miles(F.col("c_lat"), F.col("c_lng"), F.col("lat"), F.col("lng"))
     )
     rows = {}
@@ -45,3 +42,31 @@ def test_nearest_equals_brute_force(spark):
         rows.setdefault(r.entry_id, []).append((r.miles, r.name, r.lat, r.lng))
     want = sorted((e, i + 1, v[1]) for e, vs in rows.items() for i, v in enumerate(sorted(vs)[:5]))
     assert got == want
+
+
+def test_nearest_equals_brute_force(spark):
+    c, p = _frames(spark, seed=11)
+    _assert_nearest(c, p.filter("capture_id % 3 = 0"))
+
+
+def test_nearest_with_fewer_places_than_asked_for(spark):
+    c, p = _frames(spark, seed=12)
+    _assert_nearest(c, p.filter("name like 'p1-%' and pos < 3"))
+    assert geo.nearest_hospitals(c, p.limit(0)).count() == 0
+
+
+def test_nearest_with_many_names_at_one_spot_and_a_latitude_beyond_the_pole(spark):
+    c, p = _frames(spark, seed=13)
+    rows = [(5000 + i, 0, f"clinic {i:03}", 10.0, 179.95, None) for i in range(60)] + [(6000, 0, "beyond", 95.0, 20.0, None)]
+    _assert_nearest(c, p.unionByName(spark.createDataFrame(rows, p.schema)))
+
+
+def test_remote_centre_meets_few_places(spark):
+    """A city across the ocean is compared with the near edge of a crowded region, not with all of it."""
+    town = spark.range(40_000).select(
+        F.concat(F.lit("h"), "id").alias("name"), (F.lit(40.0) + (F.col("id") % 200) / 40).alias("lat"),
+        (F.lit(-100.0) + F.floor(F.col("id") / 200) / 40).alias("lng"),
+    )
+    centres = spark.createDataFrame([(1, -35.0, 75.0), (2, 42.0, -98.0)], "entry_id bigint, c_lat double, c_lng double")
+    met = {r.entry_id: r["count"] for r in geo.nearest_candidates(centres, town, 5).groupBy("entry_id").count().collect()}
+    assert all(5 <= n < 400 for n in met.values()), met

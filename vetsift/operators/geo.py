@@ -22,6 +22,13 @@ SEARCH_MILES = 20.0
 # longitude exactly and wrap cleanly at the antimeridian.
 GRID_WIDTHS = (0.5, 1, 2, 3, 4, 5, 6, 9, 10, 12, 15, 18, 20, 30, 36, 45, 60, 90, 180)
 
+# Cells of the search for nearest places: degrees of the largest ones, the number of levels, and how much finer each is.
+NEAREST_WIDTH = 22.5
+NEAREST_LEVELS = 4
+FINER = 8
+# More than the rounding error of a distance.
+ROUNDING_MILES = 0.001
+
 
 def grid_for(miles: float) -> float:
     """The narrowest grid width at least as wide as a circle of ``miles`` (in latitude)."""
@@ -58,7 +65,7 @@ def _cell_of(lat: Column, lng: Column, grid: float) -> list[Column]:
     n_lat = int(round(180 / grid))
     return [
         F.least(F.floor((lat + 90) / grid), F.lit(n_lat - 1)).alias("cell_lat"),
-        F.floor(F.pmod(lng + 180, F.lit(360.0)) / grid).alias("cell_lng"),
+        F.least(F.floor(F.pmod(lng + 180, F.lit(360.0)) / grid), F.lit(int(round(360 / grid)) - 1)).alias("cell_lng"),
     ]
 
 
@@ -121,40 +128,79 @@ def hospitals_per_grid_cell(places: DataFrame) -> DataFrame:
     return df.groupBy("cell_lat", "cell_lng").agg(F.count("*").alias("hospitals"))
 
 
-def nearest_hospitals(centers: DataFrame, places: DataFrame, k: int = 5, start_miles: float = 25.0) -> DataFrame:
-    """The ``k`` nearest distinct hospitals of every located centre, ties broken by name, lat, lng.
+def _on_globe(lat: Column, lng: Column) -> list[Column]:
+    """The latitude and longitude of a point whose latitude may run past a pole."""
+    return [
+        F.when(F.abs(lat) <= 90, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat))))),
+        F.when((F.abs(lat) <= 90) | (F.cos(F.radians(lat)) >= 0), lng).otherwise(lng + 180),
+    ]
+
 
-    Searches in widening rings: a centre with at least ``k`` hospitals within radius r has its
-    answer among them, since every other hospital is farther than r. Centres short of ``k`` move
-    on to four times the radius, until the radius spans the globe. Each ring is a grid join, and the
-    per-centre ranking is a ``row_number() <= k`` filter that Spark limits before the shuffle.
-    """
-    pts = materialise(hospitals(places))
-    remaining = materialise(located_centres(centers))
-    half_globe = math.pi * EARTH_RADIUS_MILES
-    miles = start_miles
-    results = []
-    w = Window.partitionBy("entry_id").orderBy("miles", "name", "lat", "lng")
-    while True:
-        last = miles >= half_globe
-        near = within(remaining, pts, min(miles, half_globe + 1))
-        ranked = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        ranked = ranked.withColumn("n", F.count("*").over(Window.partitionBy("entry_id")))
-        ranked = materialise(ranked)
-        results.append(ranked.filter(F.col("n") >= k) if not last else ranked)
-        if last:
-            break
-        done = ranked.filter(F.col("n") >= k).select("entry_id")
-        remaining = materialise(remaining.join(done, "entry_id", "left_anti"))
-        if remaining.isEmpty():
-            break
-        miles *= 4
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("entry_id", F.col("rank").cast("int").alias("rank"), "name", "lat", "lng", "miles")
+def _counted_cells(finest: DataFrame, level: int) -> DataFrame:
+    """The cells of one level that hold places: parent_lat, parent_lng, cell_lat, cell_lng, places, the middle (m_lat, m_lng)
+    and the distance from there to the farthest corner."""
+    shrink, width = FINER ** (NEAREST_LEVELS - 1 - level), NEAREST_WIDTH / FINER**level
+    cells = finest.groupBy(
+        F.floor(F.col("cell_lat") / shrink).alias("cell_lat"), F.floor(F.col("cell_lng") / shrink).alias("cell_lng")
+    ).agg(F.sum("places").alias("places"))
+    south = F.col("cell_lat") * width - 90
+    m_lat, m_lng = south + width / 2, (F.col("cell_lng") + 0.5) * width - 180
+    corners = [haversine_miles(m_lat, m_lng, lat, m_lng + width / 2) for lat in (south, south + width)]
+    return cells.select(
+        F.floor(F.col("cell_lat") / FINER).alias("parent_lat"), F.floor(F.col("cell_lng") / FINER).alias("parent_lng"),
+        "cell_lat", "cell_lng", "places", m_lat.alias("m_lat"), m_lng.alias("m_lng"), F.greatest(*corners).alias("corner"),
+    )
 
 
+def _cells_in_reach(cells: DataFrame, k: int) -> DataFrame:
+    """Per centre, the cells that may hold one of its ``k`` nearest places: cells that surely lie nearer hold fewer than ``k``."""
+    middle = haversine_miles(F.col("c_lat"), F.col("c_lng"), F.col("m_lat"), F.col("m_lng"))
+    of_centre = Window.partitionBy("entry_id")
+    cells = cells.withColumn("_nearest", middle - F.col("corner") - ROUNDING_MILES)
+    cells = cells.withColumn("_farthest", middle + F.col("corner") + ROUNDING_MILES)
+    cells = cells.withColumn("_within", F.sum("places").over(of_centre.orderBy("_farthest")))
+    cells = cells.withColumn("_reach", F.min(F.when(F.col("_within") >= k, F.col("_farthest"))).over(of_centre))
+    kept = cells.filter(F.col("_reach").isNull() | (F.col("_nearest") <= F.col("_reach")))
+    return kept.select("entry_id", "c_lat", "c_lng", "cell_lat", "cell_lng")
+
+
+def nearest_candidates(centres: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """Pairs of a centre and a place (name, lat, lng) that include each centre's ``k`` nearest.
+
+    The globe is cut into cells, each of these into 64 smaller ones, and so on; only cells with places exist, and each knows how
+    many it holds. A centre starts with the largest cells. From their counts follows a distance within which it surely has
+    ``k`` places; cells beyond are given up and the others replaced by their parts. Only the places in the smallest
+    cells left are compared with it: those about as far away as its ``k``-th nearest or nearer, however remote
+    the centre or crowded the region. Places at one spot count as ``k`` at most, since their names decide between them.
+    """
+    spot = Window.partitionBy("lat", "lng").orderBy("name")
+    places = places.withColumn("_nth", F.row_number().over(spot)).filter(F.col("_nth") <= k).drop("_nth")
+    width = NEAREST_WIDTH / FINER ** (NEAREST_LEVELS - 1)
+    places = materialise(places.select("name", "lat", "lng", *_cell_of(*_on_globe(F.col("lat"), F.col("lng")), width)))
+    finest = materialise(places.groupBy("cell_lat", "cell_lng").agg(F.count("*").alias("places")))
+    # every centre starts at the one cell above the first level
+    left = centres.withColumns({"cell_lat": F.lit(0).cast("long"), "cell_lng": F.lit(0).cast("long")})
+    for level in range(NEAREST_LEVELS):
+        cells = _counted_cells(finest, level)
+        if level == 0:
+            cells = cells.withColumns({"parent_lat": F.lit(0).cast("long"), "parent_lng": F.lit(0).cast("long")})
+        left = left.withColumnsRenamed({"cell_lat": "parent_lat", "cell_lng": "parent_lng"})
+        if level < 2:  # at most 128 and 8,192 cells cover the globe
+            cells = F.broadcast(cells)
+        left = _cells_in_reach(left.join(cells, ["parent_lat", "parent_lng"]), k)
+    return left.join(places, ["cell_lat", "cell_lng"]).drop("cell_lat", "cell_lng")
+
+
+def nearest_hospitals(centers: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest distinct hospitals of every located centre, ties broken by name, lat, lng. Centres whose
+    coordinates are not finite numbers have none."""
+    centres = located_centres(centers).filter(F.abs("c_lat") + F.abs("c_lng") < float("inf"))
+    pairs = nearest_candidates(centres, hospitals(places), k)
+    pairs = pairs.withColumn("miles", haversine_miles(F.col("c_lat"), F.col("c_lng"), F.col("lat"), F.col("lng")))
+    order = Window.partitionBy("entry_id").orderBy("miles", "name", "lat", "lng")
+    ranked = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("entry_id", F.col("rank").cast("int").alias("rank"), "name", "lat", "lng", "miles")
+
 
 # Reference SQL (DuckDB): distinct hospitals per tenth-of-a-degree cell.
 HOSPITALS_PER_GRID_CELL_SQL = "WITH " + _S.PLACES_CTE + """,
