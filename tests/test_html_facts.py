@@ -1,6 +1,12 @@
 """The HTML pass on its own: tree repair, text, sole strings and the facts it reports."""
 
-from vetsift.sources.html_facts import detail_facts, search_facts
+import random
+
+from pyspark.sql import functions as F
+
+from vetsift.operators.validate import validate_captures
+from vetsift.sources import html_facts
+from vetsift.sources.html_facts import detail_facts, links_of_names, page_facts, search_facts
 
 
 def test_locator_is_the_first_class_token_match():
@@ -68,3 +74,43 @@ def test_bare_less_than_stays_in_its_text():
     assert paragraph.children[0] == "Cats < Dogs "
     assert paragraph.children[1].sole_string() == "5 < 6"
     assert paragraph.children[-1] == " end"
+
+
+def test_links_of_names_equal_a_plain_search():
+    rnd = random.Random(3)
+    links = ["".join(rnd.choice("ab c") for _ in range(rnd.randrange(9))) for _ in range(200)] + [None, "é Vet"]
+    names = [" " + "".join(rnd.choice("ab c") for _ in range(rnd.randrange(7))) for _ in range(300)] + ["é", "Vet", "none"]
+    want = [next((i + 1 for i, t in enumerate(links) if t is not None and n.strip() in t), None) for n in names]
+    assert links_of_names(names, links) == want
+    assert links_of_names(["a"], []) == [None]
+
+
+def test_long_lists_are_not_compared_pairwise():
+    class Counted(str):
+        looks = 0
+
+        def __contains__(self, part):
+            Counted.looks += 1
+            return str.__contains__(self, part)
+
+    texts = [f"Animal Clinic {i:05}" for i in range(10_000)]
+    assert links_of_names(texts, [Counted(t) for t in texts]) == list(range(1, 10_001))
+    assert Counted.looks < 1_000_000
+
+
+def test_a_page_that_breaks_the_parser_is_quarantined(spark, monkeypatch):
+    def broken(html):
+        raise AssertionError("unexpected call")
+
+    monkeypatch.setattr(html_facts, "_parse", lambda html: broken(html) if html else html_facts._TreeBuilder())
+    facts = [page_facts("<p>half", kind) for kind in ("search", "detail")]
+    assert [f["error"] for f in facts] == ["AssertionError: unexpected call"] * 2
+    assert not facts[0]["locator_found"] and not facts[1]["above"]
+    parsed = spark.sql(
+        "select id capture_id, 1L entry_id, 'r' run_id, if(id = 1, 'search', 'detail') kind, '' listed_name, "
+        "timestamp_ntz'2024-01-01' fetched_at, '' array_text from range(1, 3)"
+    )
+    for column, ddl in (("search_page", html_facts.SEARCH_DDL), ("detail_page", html_facts.DETAIL_DDL)):
+        parsed = parsed.withColumn(column, F.from_json(F.lit('{"error": "x", "above": false, "locator_found": false}'), ddl))
+    rows = validate_captures(parsed).select("verdict", "reason").collect()
+    assert [tuple(r) for r in rows] == [("quarantined", "page could not be parsed")] * 2

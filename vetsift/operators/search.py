@@ -179,25 +179,15 @@ def listing_names(captures: DataFrame) -> DataFrame:
 
 
 def resolve_listing_links(captures: DataFrame) -> DataFrame:
-    """Each listed name with the first result link whose bold text contains it. The match runs
-    inside the page's row over its own arrays, so no pairs are ever materialised."""
-    df = captures.filter(F.col("kind") == "search").select("capture_id", "html")
-    df = with_search_facts(df).filter(F.col("page")["results_div"])
-    df = df.select(
-        "capture_id",
-        F.col("page")["link_texts"].alias("links"),
-        F.posexplode(F.col("page")["list_names"]).alias("p", "raw"),
-    ).withColumn("name", strip("raw"))
-    positions = F.transform(
-        "links", lambda t, i: F.when(t.contains(F.col("name")), i + 1)
-    )
-    df = df.withColumn("link_pos", F.array_min(positions).cast("int"))
-    exact = F.coalesce(
-        strip(F.try_element_at(F.col("links"), F.col("link_pos"))) == F.col("name"), F.lit(False)
-    )
+    """Each listed name with the first result link whose bold text contains it. The links are found while the page is
+    parsed, through an index of their texts, so names and links never meet pairwise."""
+    df = search_captures(captures).filter(F.col("page")["results_div"])
+    matched = F.arrays_zip(F.col("page")["list_names"].alias("name"), F.col("page")["name_links"].alias("link"))
+    df = df.select("capture_id", F.col("page")["link_texts"].alias("links"), F.posexplode(matched).alias("p", "listed"))
+    name, link_pos = strip("listed.name"), F.col("listed.link")
     out = df.select(
-        "capture_id", (F.col("p") + 1).cast("int").alias("list_pos"), "name", "link_pos",
-        F.when(F.col("link_pos").isNull(), F.lit(False)).otherwise(exact).alias("exact"),
+        "capture_id", (F.col("p") + 1).cast("int").alias("list_pos"), name.alias("name"), link_pos.alias("link_pos"),
+        F.coalesce(strip(F.try_element_at("links", link_pos)) == name, F.lit(False)).alias("exact"),
     )
     return out.dropDuplicates(["capture_id", "list_pos"])
 

@@ -12,6 +12,9 @@ from vetsift.session import materialise
 from vetsift.sources.pages import detail_captures, search_captures
 from vetsift.sources.tables import once_per_capture
 
+# Reason of a page that the HTML parser failed on.
+UNPARSED = "page could not be parsed"
+
 
 def search_verdicts(captures: DataFrame) -> DataFrame:
     """capture_id, kind, entry_id, verdict and reason of every search capture. A page that did not
@@ -22,7 +25,8 @@ def search_verdicts(captures: DataFrame) -> DataFrame:
     elements = L.as_array(L.parse_strict("array_text"))
     has_list = F.coalesce(F.col("page")["results_list"], F.lit(False))
     reason = (
-        F.when(~has_list, F.lit("no results list"))
+        F.when(F.col("page")["error"].isNotNull(), F.lit(UNPARSED))
+        .when(~has_list, F.lit("no results list"))
         .when(F.col("array_text").isNull(), F.lit("no embedded locations array"))
         .when(elements.isNull() & (F.octet_length("array_text") >= L.LARGEST_VALUE), F.lit("locations array is too large to parse"))
         .when(elements.isNull(), F.lit("locations array is not strict JSON"))
@@ -31,7 +35,7 @@ def search_verdicts(captures: DataFrame) -> DataFrame:
     cls = page_class()
     verdict = (
         F.when(F.col("page").isNull(), F.lit("failed"))
-        .when(cls != "results", F.lit("skipped"))
+        .when((cls != "results") & F.col("page")["error"].isNull(), F.lit("skipped"))
         .when(reason.isNull(), F.lit("accepted"))
         .otherwise(F.lit("quarantined"))
     )
@@ -48,7 +52,8 @@ def detail_verdicts(captures: DataFrame) -> DataFrame:
     p = F.col("page")
     broken = F.exists(D.cards(), lambda c: c["bad_hours"])
     reason = (
-        F.when(~D.has_contact(), F.lit("no contact card above the map"))
+        F.when(p["error"].isNotNull(), F.lit(UNPARSED))
+        .when(~D.has_contact(), F.lit("no contact card above the map"))
         .when(~p["below"], F.lit("no section below the map"))
         .when(~D.social_ok(), F.lit("social link without href"))
         .when(broken, F.lit("hours row with fewer than two cells"))

@@ -153,14 +153,29 @@ class _TreeBuilder(HTMLParser):
 
 def _parse(html):
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder
 
 
+def links_of_names(names, links):
+    """For each name, stripped, the position (from 1) of the first link text that contains it, or None.
+
+    Links are indexed by their three-letter pieces. A name can only be in the links that its rarest piece leads to, so a long
+    list isn't read again for every name. Names of one or two letters are looked up in all links.
+    """
+    holders = {}
+    for i, text in enumerate(links):
+        for piece in {text[j:j + 3] for j in range(len(text) - 2)} if text else ():
+            holders.setdefault(piece, []).append(i)
+    found = {}
+    for name in {n.strip() for n in names}:
+        pieces = [holders.get(name[j:j + 3], ()) for j in range(len(name) - 2)]
+        candidates = min(pieces, key=len) if pieces else range(len(links))
+        found[name] = next((i + 1 for i in candidates if links[i] is not None and name in links[i]), None)
+    return [found[n.strip()] for n in names]
+
+
 def _first(nodes, pred):
     for node in nodes:
         if pred(node):
@@ -197,6 +212,8 @@ def search_facts(html):
         "results_div": results_div is not None,
         "list_names": names,
         "link_texts": links,
+        "name_links": None if names is None else links_of_names(names, links),
+        "error": None,
     }
 
 
@@ -205,7 +222,7 @@ def detail_facts(html):
     b = _parse(html)
     elements = b.elements
     out = {"above": False, "card_bodies": 0, "website_href": None, "phone_text": None,
-           "mail_hrefs": None, "socials": None, "below": False, "cards": None}
+           "mail_hrefs": None, "socials": None, "below": False, "cards": None, "error": None}
     above = _first(elements, lambda n: n.tag == "div" and n.attrs.get("id") == ABOVE_MAP_ID)
     if above is not None:
         out["above"] = True
@@ -271,11 +288,13 @@ SEARCH_TYPE = pa.struct([
     ("results_div", pa.bool_()),
     ("list_names", pa.list_(pa.string())),
     ("link_texts", pa.list_(pa.string())),
+    ("name_links", pa.list_(pa.int32())),
+    ("error", pa.string()),
 ])
 
 SEARCH_DDL = (
     "struct<locator_found:boolean,locator_text:string,results_list:boolean,results_div:boolean,"
-    "list_names:array<string>,link_texts:array<string>>"
+    "list_names:array<string>,link_texts:array<string>,name_links:array<int>,error:string>"
 )
 
 DETAIL_TYPE = pa.struct([
@@ -292,24 +311,33 @@ DETAIL_TYPE = pa.struct([
         ("items", pa.list_(pa.string())),
         ("paragraph", pa.string()),
     ]))),
+    ("error", pa.string()),
 ])
 
 DETAIL_DDL = (
     "struct<above:boolean,card_bodies:int,website_href:string,phone_text:string,"
     "mail_hrefs:array<string>,socials:array<struct<label:string,href:string>>,below:boolean,"
     "cards:array<struct<title:string,rows:array<array<string>>,items:array<string>,"
-    "paragraph:string>>>"
+    "paragraph:string>>,error:string>"
 )
 
 
+def page_facts(html, kind):
+    """Facts of one page. A page that the parser fails on has none but the ``error``: half a page must not pass for a whole."""
+    try:
+        return search_facts(html) if kind == "search" else detail_facts(html)
+    except Exception as e:
+        facts = search_facts("") if kind == "search" else detail_facts("")
+        return facts | {"error": f"{type(e).__name__}: {e}"}
+
+
 def facts_batches(batches, html_col, out_col, kind):
     """``mapInArrow`` body: replace the html column of every batch with a struct of page facts."""
-    extract = search_facts if kind == "search" else detail_facts
     arrow_type = SEARCH_TYPE if kind == "search" else DETAIL_TYPE
     for batch in batches:
         names = batch.schema.names
         pages = batch.column(names.index(html_col)).to_pylist()
-        facts = [extract(h) if h is not None else None for h in pages]
+        facts = [page_facts(h, kind) if h is not None else None for h in pages]
         keep = [i for i, n in enumerate(names) if n != html_col]
         arrays = [batch.column(i) for i in keep] + [pa.array(facts, type=arrow_type)]
         yield pa.RecordBatch.from_arrays(arrays, names=[names[i] for i in keep] + [out_col])
