@@ -109,6 +109,7 @@ def test_second_batch_takes_only_unfinished_cities_and_keeps_the_archive(spark,
 
     one = run_batch(spark, f"{base}/one", f"{base}/out-1", *store)
     assert sorted(map(tuple, one["cities"].collect())) == [(7, "r1", "added", 3), (8, None, None, None)]
+    assert [tuple(r) for r in one["pages"].collect()] == [("search", "accepted", 1)]
     two = run_batch(spark, f"{base}/two", f"{base}/out-2", *store)
     assert [tuple(r) for r in two["cities"].collect()] == [(8, "r2", "added", 3)]
     assert (one["ledger_version"], two["ledger_version"], two["export_files"]) == (1, 2, 1)

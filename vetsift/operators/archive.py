@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from vetsift.functions import locations as L
 from vetsift.functions import sql as _S
 from vetsift.functions.sql import WS as _WS
 from vetsift.functions.text import strip
-from vetsift.operators.search import search_pages
+from vetsift.operators.search import not_origin, search_pages
 
 
 # Day-named archive files: one JSON object per day, ``{city}_{state}`` to the raw array.
@@ -128,6 +130,25 @@ def upsert_archive(old: DataFrame, new: DataFrame) -> DataFrame:
     ).select("day", "key", "w.country", "w.payload", (F.col("w.is_new") == 1).alias("is_new"))
 
 
+def directory_as_of(archive: DataFrame, captures: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame:
+    """The listed hospitals as they stood at the end of ``as_of``: for each key the array of its latest day up to then, taken from
+    the archive and the captured pages. Arrays that no directory could be built from are passed over for an earlier one."""
+    def usable(payloads: DataFrame) -> DataFrame:
+        elements = L.as_array(L.parse_strict("payload"))
+        return payloads.filter((F.col("day") <= F.lit(as_of)) & F.coalesce(L.array_of_named_objects(elements), F.lit(False)))
+
+    new = new_payloads(captures.filter(F.to_date("fetched_at") <= F.lit(as_of)), ledger)
+    days = upsert_archive(usable(archive), usable(new))
+    latest = days.groupBy("key").agg(F.max_by(F.struct("day", "payload"), "day").alias("r"))
+    rows = latest.select("key", "r.day", L.as_array(L.parse_strict("r.payload")).alias("elements"))
+    rows = L.explode_objects(rows).filter(not_origin("obj"))
+    fields = {"address": "address", "phone": "phone", "latitude": "lat", "longitude": "lng"}
+    return rows.select(
+        "key", F.col("pos").cast("int").alias("pos"), "day", strip(L.field_or_na("obj", "name")).alias("name"),
+        *[L.field_or_na("obj", key).alias(name) for name, key in fields.items()],
+    )
+
+
 def write_archive(merged: DataFrame, path: str, only_new_days: bool = True) -> None:
     """Write the archive partitioned by day, replacing only the days that received new payloads
     (dynamic partition overwrite); other days, unreadable payloads included, stay untouched.

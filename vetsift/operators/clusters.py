@@ -1,12 +1,14 @@
-"""Hospitals that are the same business, linked through shared email addresses."""
+"""Hospitals that are the same business, linked through shared email addresses or listed values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetsift.functions.text import strip
+from vetsift.functions import locations as L
+from vetsift.functions.text import WHITESPACE, strip
 from vetsift.operators import details as D
+from vetsift.operators.search import location_elements
 from vetsift.session import materialise
 
 
@@ -23,19 +25,19 @@ def hospital_emails(captures: DataFrame) -> DataFrame:
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
-    """Connected components of a bipartite graph of (node, email) edges, ``node`` being a
+    """Connected components of a bipartite graph of (node, key) edges, ``node`` being a
     comparable struct: each node gets the smallest node of its component as ``label``.
 
-    Labels flow node -> email -> node, keeping the minimum, and each node then also takes its
+    Labels flow node -> key -> node, keeping the minimum, and each node then also takes its
     label's own label (pointer jumping), until no label changes; long chains converge in a number
     of rounds that grows with the logarithm of their length. All work is joins and grouped
     minimums (partially aggregated before each shuffle); lineage is cut every round with ``checkpoint()``.
     """
-    edges = materialise(edges.select("node", "email"))
+    edges = materialise(edges.toDF("node", "key"))
     labels = materialise(edges.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        email_label = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("elabel"))
-        offered = edges.join(email_label, "email").groupBy("node").agg(F.min("elabel").alias("offer"))
+        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("offered_label"))
+        offered = edges.join(key_label, "key").groupBy("node").agg(F.min("offered_label").alias("offer"))
         step = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
@@ -61,3 +63,48 @@ def hospital_entity_clusters(captures: DataFrame) -> DataFrame:
         F.col("label.entry_id").alias("cluster_entry_id"),
         F.col("label.listed_name").alias("cluster_name"),
     )
+
+
+RECORD = ["name", "address", "phone"]
+
+
+def listed_records(captures: DataFrame) -> DataFrame:
+    """Distinct (name, address, phone, entry_id) of all listed hospitals. Names and addresses are lower-cased with single spaces,
+    phones reduced to digits; an absent value, or one that isn't text, is empty."""
+    entries = location_elements(captures).filter(F.coalesce(L.name_is_string("obj") & ~L.is_origin("obj"), F.lit(False)))
+
+    def text(key: str):
+        value = F.col("obj")[key]
+        return F.when(L.value_type(value) == "string", L.value_text(value)).otherwise(F.lit(""))
+
+    def plain(c):
+        return strip(F.regexp_replace(F.lower(c), f"[{WHITESPACE}]+", " "))
+
+    return entries.select(
+        plain(text("name")).alias("name"), plain(text("address")).alias("address"),
+        F.regexp_replace(text("phone"), "[^0-9]", "").alias("phone"), "entry_id",
+    ).distinct()
+
+
+def match_records(listed: DataFrame) -> DataFrame:
+    """Records that mean one hospital, from distinct (name, address, phone, entry_id): two are linked when two of their three values
+    are equal and not empty, and links are followed. Each record gets its hospital's smallest record, number of records and
+    number of cities."""
+    listed = materialise(listed)
+    record = F.struct(*RECORD)
+    pairs = [(a, b) for i, a in enumerate(RECORD) for b in RECORD[i + 1:]]
+    keys = F.array(*[
+        F.when((F.col(a) != "") & (F.col(b) != ""), F.struct(F.lit(f"{a} {b}").alias("of"), F.col(a).alias("a"), F.col(b).alias("b")))
+        for a, b in pairs
+    ])
+    nodes = listed.select(*RECORD).distinct()
+    edges = nodes.select(record.alias("node"), F.explode(F.array_compact(keys)).alias("key"))
+    labels = connected_labels(edges)
+    # a record with one value only has no links
+    labels = nodes.select(record.alias("node")).join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    labels = materialise(labels)
+    cities = listed.select(record.alias("node"), "entry_id").join(labels, "node").groupBy("label").agg(
+        F.count_distinct("entry_id").alias("cities")
+    )
+    sizes = labels.groupBy("label").agg(F.count("*").alias("records")).join(cities, "label")
+    return labels.join(sizes, "label").select("node.*", *[F.col(f"label.{c}").alias(f"hospital_{c}") for c in RECORD], "records", "cities")

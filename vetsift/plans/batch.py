@@ -26,14 +26,14 @@ def deciding_runs(runs: DataFrame) -> DataFrame:
 
 def _write_results(
     captures: DataFrame, parsed: DataFrame, ledger: DataFrame, runs: DataFrame, added: DataFrame, out: str
-) -> DataFrame:
-    """Write outcomes, the export of the ``added`` runs, and accepted and quarantined pages under ``out``."""
+) -> tuple[DataFrame, DataFrame]:
+    """Write outcomes, the export of the ``added`` runs, and accepted and quarantined pages under ``out``. Returns the export and
+    the verdict on each page."""
     runs.select("entry_id", "run_id", "status", "reason", "attempts").write.mode("overwrite").parquet(f"{out}/outcomes")
     export = materialise(directory.build_directory(parsed, ledger, added))
     placed = export.join(ledger.select("entry_id", "country"), "entry_id")
     placed.write.mode("overwrite").partitionBy("country", "State").parquet(f"{out}/export")
-    route_captures(captures, f"{out}/accepted", f"{out}/quarantine", parsed)
-    return export
+    return export, route_captures(captures, f"{out}/accepted", f"{out}/quarantine", parsed)
 
 
 def _merge_archive(spark: SparkSession, root: str, parsed: DataFrame, ledger: DataFrame, archive_path: str) -> None:
@@ -58,7 +58,7 @@ def build_directory(spark: SparkSession, root: str, out: str) -> DataFrame:
     parsed = parsed_once(spark, f"{out}/pages", captures)
     runs = materialise(directory.run_results(parsed))
     added = runs.filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
-    export = _write_results(captures, parsed, ledger, runs, added, out)
+    export, _ = _write_results(captures, parsed, ledger, runs, added, out)
     _merge_archive(spark, root, parsed, ledger, f"{out}/archive")
     commit_ledger(spark, f"{out}/ledger", parsed, initial=ledger, outcomes=runs)
     return export
@@ -82,8 +82,9 @@ def run_batch(
     - ``ledger_base``: a new complete ledger version (the first run also keeps a backup). It is written
       last, so a run that was stopped is done again.
 
-    Returns ``ledger_version``, ``export_files`` and ``cities``: one row per unfinished city with the
-    run_id and status that decided it and, for an added one, its number of records.
+    Returns ``ledger_version``, ``export_files``, ``pages`` (how many search and detail pages got which verdict; ``failed`` ones
+    did not load) and ``cities``: one row per unfinished city with the run_id and status that decided it and, for an
+    added one, its number of records.
     """
     ledger = versions.read_latest(spark, ledger_base)
     ledger = read_table(spark, root, "ledger") if ledger is None else ledger
@@ -94,11 +95,16 @@ def run_batch(
     runs = materialise(directory.run_results(parsed))
     decided = deciding_runs(runs)
     added = decided.filter(F.col("status") == ADDED).select("entry_id", "run_id", "capture_id", "fetched_at")
-    export = _write_results(captures, parsed, ledger, runs, added, out)
+    export, verdicts = _write_results(captures, parsed, ledger, runs, added, out)
     files = materialise(directory.write_exports(parsed, ledger, f"{out}/workbooks", added, export))
     _merge_archive(spark, root, parsed, ledger, archive_path)
     version = commit_ledger(spark, ledger_base, parsed, initial=ledger, outcomes=runs)
 
     records = files.select("entry_id", F.col("row_count").alias("records"))
     cities = pending.select("entry_id").join(decided.select("entry_id", "run_id", "status"), "entry_id", "left")
-    return {"ledger_version": version, "export_files": files.count(), "cities": cities.join(records, "entry_id", "left")}
+    return {
+        "ledger_version": version,
+        "export_files": files.count(),
+        "pages": verdicts.groupBy("kind", "verdict").agg(F.count("*").alias("pages")),
+        "cities": cities.join(records, "entry_id", "left"),
+    }

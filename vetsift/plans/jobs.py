@@ -6,11 +6,13 @@ Every job takes ``(spark, root)`` where ``root`` is the folder holding ``ledger.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetsift.operators import archive, attempts, clusters, details, geo, history, ledger, reports, search, validate
-from vetsift.plans import batch, directory, ledger_store, snapshot_store, upkeep, work_list
+from vetsift.operators import archive, attempts, blocked_periods, clusters, details, geo, history, ledger, reports, search, validate
+from vetsift.plans import batch, directory, ledger_store, snapshot_store, upkeep, work_list, workbook_status
 from vetsift.session import materialise
 from vetsift.sources import inputs, versions, workbooks
 from vetsift.sources.tables import read_table, table_path
@@ -479,3 +481,26 @@ def read_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Every sheet of the current intake workbooks as ledger rows, tagged by country and position."""
     files = inputs.discover_input_files(read_table(spark, root, "input_files"))
     return workbooks.read_ledger_workbooks(read_table(spark, root, "workbook_rows"), files)
+
+
+def update_intake_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's recorded status written back into the intake workbooks, which are backed up first (both in a fresh folder under
+    the session's checkpoint folder). Returns each row's Data cell before and after."""
+    files = inputs.discover_input_files(read_table(spark, root, "input_files"))
+    cells = read_table(spark, root, "workbook_rows")
+    return workbook_status.update_intake_workbooks(cells, files, _ledger(spark, root), streams.state_root(spark, "intake"))
+
+
+def blocked_search_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which the site refused every search."""
+    return blocked_periods.blocked_search_periods(_captures(spark, root))
+
+
+def match_hospital_records(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of one hospital that differ in spelling or lack fields, brought together."""
+    return clusters.match_records(clusters.listed_records(_captures(spark, root)))
+
+
+def directory_as_of(spark: SparkSession, root: str, as_of: date = date(2024, 2, 15)) -> DataFrame:
+    """The directory as it stood on a past day."""
+    return archive.directory_as_of(read_table(spark, root, "archive"), _captures(spark, root), _ledger(spark, root), as_of)

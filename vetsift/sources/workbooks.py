@@ -145,6 +145,15 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _write_whole(filesystem, target: str, data: bytes) -> None:
+    """Write a file under another name first, so that nobody ever reads half of it."""
+    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    tmp = f"{target}.part-{os.getpid()}"
+    with filesystem.open_output_stream(tmp) as fh:
+        fh.write(data)
+    filesystem.move(tmp, target)
+
+
 def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str]):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         filesystem, root = _filesystem(folder)
@@ -155,11 +164,7 @@ def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str])
             part = part[part["_row"].notna()]
             rows = [columns] + part[columns].astype(object).where(part[columns].notna(), None).values.tolist()
             sheets.append((str(sheet), rows))
-        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-        tmp = f"{target}.part-{os.getpid()}"
-        with filesystem.open_output_stream(tmp) as fh:
-            fh.write(workbook_bytes(sheets))
-        filesystem.move(tmp, target)
+        _write_whole(filesystem, target, workbook_bytes(sheets))
         return pd.DataFrame({"file": [str(pdf[name_col].iloc[0])], "path": [target], "rows": [len(pdf)]})
 
     return write
@@ -177,3 +182,23 @@ def write_workbooks(rows: DataFrame, folder: str, file_col: str, sheet_col: str,
     )
     fn = _write_group(folder, "_file", "_sheet", columns)
     return df.groupBy("_file").applyInPandas(fn, "file string, path string, rows long")
+
+
+def write_cells(cells: DataFrame, folder: str) -> DataFrame:
+    """Write whole workbooks from a table of their cells (path, sheet_pos, sheet_name, row_pos, row_id, cells), each to its path
+    below ``folder``, one task per file. Blank rows between others are kept. Returns ``path`` and ``written``, the file's place."""
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        filesystem, root = _filesystem(folder)
+        path, sheets = str(pdf["path"].iloc[0]), []
+        for (_, name), part in pdf.sort_values(["row_pos", "row_id"]).groupby(["sheet_pos", "sheet_name"]):
+            rows = []
+            for row_pos, row in zip(part["row_pos"], part["cells"]):
+                rows += [[]] * (row_pos - len(rows))
+                rows.append(list(row))
+            sheets.append((str(name), rows))
+        target = f"{root.rstrip('/')}/{path.replace('://', '/').lstrip('/')}"
+        _write_whole(filesystem, target, workbook_bytes(sheets))
+        return pd.DataFrame({"path": [path], "written": [target]})
+
+    return cells.groupBy("path").applyInPandas(write, "path string, written string")
