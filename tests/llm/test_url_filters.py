@@ -54,6 +54,22 @@ def test_mined_rules_equal_brute_force(spark):
         assert best[str(i)] == (pytest.approx(max(fitting)) if fitting else None)
 
 
+def test_words_anywhere_in_a_url_make_rules(spark):
+    """Deep hosts and paths count to their ends, and what all addresses of one pattern share doesn't multiply the combinations."""
+    path = "/".join(f"part{chr(97 + i)}" for i in range(24))
+    pages = [(i, f"https://a.b.c.d.e.f.g.h.example.org/{path}/{'casino' if i % 2 else 'garden'}/{i}") for i in range(80)]
+    pages += [(100, "https://example.com/one/two/three/casino"), (101, "https://example.com/one/two/three/garden")]
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(80)], "page_id long, blocked boolean")
+    rows = judged_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, [], []).collect()
+    assert {r.page_id: r.mined_rule for r in rows} == {i: "/casino" if i % 2 or i == 100 else None for i, _ in pages} | {101: None}
+
+
+def test_words_that_always_occur_together_all_make_rules(spark):
+    rows = [(["ads", "bets", "net"], True)] * 30 + [(["net"], False)] * 30 + [(["ads", "bets"], False)] * 20 + [(["net", "org"], False)] * 20
+    rules = mined_rules(spark.createDataFrame(rows, "words array<string>, blocked boolean"))
+    assert sorted((r.words, r.word) for r in rules.collect()) == [(["ads", "net"], "ads"), (["bets", "net"], "bets")]
+
+
 def test_verdicts(spark):
     pages = [(i, f"https://p{'q' * (i % 7)}.casino-win.example.com/en/{i}") for i in range(60)]
     pages += [(100 + i, f"https://shop.example.com/en/{i}") for i in range(60)]

@@ -1,7 +1,7 @@
 """Blocking pages by their URL: a list of rules kept by hand, and rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL words that labelled pages often have. Those whose pages are nearly all blocked
-become rules. A rule stands in an index under its rarest word, so a URL meets only rules that have a word in common
+FP-growth finds the combinations of URL words that labelled pages often have. Words that always occur together count as
+one there, so long addresses of one pattern don't multiply the combinations. Those whose pages are nearly all blocked become rules. A rule stands in an index under its rarest word, so a URL meets only rules that have a word in common
 with it.
 """
 
@@ -21,9 +21,6 @@ BLOCKED = "=blocked"  # the label among a URL's words; no word contains "="
 # A rule needs this share of the labelled pages, and this number of them.
 MIN_SUPPORT, MIN_PAGES = 0.001, 20
 MIN_CONFIDENCE = 0.95
-# The words that count: the last of the host and the first of the path. Ten words have 1,023 combinations, which bounds
-# the number of rules to mine.
-HOST_WORDS, PATH_WORDS = 8, 2
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -46,15 +43,27 @@ def listed_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def url_words(host: Column, path: Column) -> Column:
-    """The distinct words that rules are made of, sorted: letters and digits between other characters, numbers left out. Words
-    of the path begin with ``/``."""
+    """The distinct words of a whole URL that rules are made of, sorted: letters and digits between other characters, numbers left
+    out. Words of the path begin with ``/``."""
 
     def words(text: Column) -> Column:
         return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w.rlike(r"\p{L}"))
 
-    last = F.reverse(F.slice(F.reverse(words(host)), 1, HOST_WORDS))
-    first = F.transform(F.slice(words(path), 1, PATH_WORDS), lambda w: F.concat(F.lit("/"), w))
-    return F.array_sort(F.array_distinct(F.concat(last, first)))
+    return F.array_sort(F.array_distinct(F.concat(words(host), F.transform(words(path), lambda w: F.concat(F.lit("/"), w)))))
+
+
+def word_groups(items: DataFrame, least: float) -> DataFrame:
+    """The words that stand in ``least`` rows of ``items`` or more, grouped by the rows that they stand in: ``word`` (the group's
+    first), ``alike`` (all of them) and ``freq``."""
+    rows = items.select(F.xxhash64("items").cast("decimal(20,0)").alias("row"), F.explode("items").alias("word")).filter(F.col("word") != BLOCKED)
+    words = rows.groupBy("word").agg(F.count("*").alias("freq"), F.sum("row").alias("rows")).filter(F.col("freq") >= least)
+    return words.groupBy("freq", "rows").agg(F.array_sort(F.collect_list("word")).alias("alike")).select(F.col("alike")[0].alias("word"), "alike", "freq")
+
+
+def _one_of_each(groups: Column) -> Column:
+    """All ways to take one word of every group."""
+    start = F.array(F.array().cast("array<string>"))
+    return F.aggregate(groups, start, lambda ways, own: F.flatten(F.transform(ways, lambda way: F.transform(own, lambda w: F.array_append(way, w)))))
 
 
 def mined_rules(
@@ -65,8 +74,16 @@ def mined_rules(
     is the rule's rarest. A rule is left out if it holds without one of its words. Rows with a null don't count."""
     known = labelled.filter("blocked is not null and words is not null")
     items = known.select(F.when(F.col("blocked"), F.array_append("words", BLOCKED)).otherwise(F.col("words")).alias("items"))
-    support = min(1.0, max(min_support, min_pages / max(1, items.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
+    count = max(1, items.count())
+    support = min(1.0, max(min_support, min_pages / count))
+    groups = materialise(word_groups(items, support * count * (1 - 1e-9)))
+    numbered = materialise(items.withColumn("row", F.monotonically_increasing_id()))
+    words = numbered.select("row", F.explode("items").alias("word"))
+    heads = words.join(groups.select("word"), "word", "left_semi").unionByName(words.filter(F.col("word") == BLOCKED))
+    short = heads.groupBy("row").agg(F.collect_list("word").alias("items"))
+    # rows without such a word count too
+    short = numbered.select("row").join(short, "row", "left").select(F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(short)
     found = materialise(
         model.associationRules.filter(F.col("consequent")[0] == BLOCKED)
         .select(F.array_sort("antecedent").alias("words"), "confidence", "support")
@@ -74,12 +91,15 @@ def mined_rules(
     shorter = found.select("words", F.explode("words").alias("word")).select("words", F.array_remove("words", F.col("word")).alias("fewer"))
     implied = shorter.join(found.select(F.col("words").alias("fewer")), "fewer", "left_semi").select("words")
     kept = found.join(implied, "words", "left_anti")
-    often = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("word"), "freq")
+    parts = kept.select("words", F.explode("words").alias("word")).join(groups, "word").groupBy("words").agg(F.collect_list("alike").alias("alike"))
+    rules = kept.join(parts, "words").select(F.explode(_one_of_each(F.col("alike"))).alias("words"), "confidence", "support")
+    rules = rules.withColumn("words", F.array_sort("words"))
+    often = groups.select(F.explode("alike").alias("word"), "freq")
     rarest = (
-        kept.select("words", F.explode("words").alias("word")).join(often, "word").groupBy("words")
+        rules.select("words", F.explode("words").alias("word")).join(often, "word").groupBy("words")
         .agg(F.min(F.struct("freq", "word"))["word"].alias("word"))
     )
-    return materialise(kept.join(rarest, "words"))
+    return materialise(rules.join(rarest, "words"))
 
 
 def matched_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
