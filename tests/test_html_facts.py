@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vetsift.operators.validate import validate_captures
@@ -114,3 +115,12 @@ def test_a_page_that_breaks_the_parser_is_quarantined(spark, monkeypatch):
         parsed = parsed.withColumn(column, F.from_json(F.lit('{"error": "x", "above": false, "locator_found": false}'), ddl))
     rows = validate_captures(parsed).select("verdict", "reason").collect()
     assert [tuple(r) for r in rows] == [("quarantined", "page could not be parsed")] * 2
+
+
+def test_large_batches_are_taken_in_small_parts():
+    pages = [f"<div class=hospital-locator>{i}</div>" if i % 7 else None for i in range(1000)]
+    batch = pa.record_batch({"id": range(1000), "html": pages})
+    parts = list(html_facts.facts_batches(iter([batch, batch.slice(0, 0)]), "html", "page", "search"))
+    assert max(p.num_rows for p in parts) <= 100
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [(r["id"], r["page"] and r["page"]["locator_text"]) for r in rows] == [(i, str(i) if i % 7 else None) for i in range(1000)]
