@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from vetsift.operators.validate import validate_captures
@@ -124,3 +125,31 @@ def test_large_batches_are_taken_in_small_parts():
     assert max(p.num_rows for p in parts) <= 100
     rows = [r for p in parts for r in p.to_pylist()]
     assert [(r["id"], r["page"] and r["page"]["locator_text"]) for r in rows] == [(i, str(i) if i % 7 else None) for i in range(1000)]
+
+
+def _tree(node):
+    own = [_tree(c) if isinstance(c, html_facts._Node) else (type(c), str(c)) for c in node.children]
+    return node.tag, node.attrs, node.order, own
+
+
+@pytest.mark.parametrize(
+    ("page", "usual"),
+    [
+        ("<!DOCTYPE html><p class=\"a b\" ID='x'>1 &amp; 2<br/><IMG src=\"\"></P>3", True),
+        ("<title>a &lt; b</title><script>var a = \"&amp;\";</script><!-- note --><ul><li>1<li>2</ul></div>", True),
+        ("<p>1 < 2</p>", False),
+        ("<a href=\"?a=1&amp;b=2\">x</a>", False),
+        ("<script>if (a < b) {}</script>", False),
+        ("<title><b>x</b></title>", False),
+        ("<textarea>x</textarea>", False),
+        ("<p class=a hidden>x", False),
+        ("<script>never closed", False),
+        ("", True),
+    ],
+)
+def test_usual_markup_gives_the_same_tree(page, usual):
+    fast, library = html_facts._TreeBuilder(), html_facts._TreeBuilder()
+    library.feed(page)
+    library.close()
+    assert fast.read_usual(page) == usual
+    assert _tree(html_facts._parse(page).root) == _tree(library.root)
