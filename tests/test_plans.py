@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from vetsift.functions.locations import array_text, parse_strict
 from vetsift.plans import jobs
 
 PAIRWISE = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -35,3 +36,10 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     text = plan_text(jobs.contact_details(spark, os.path.join(data_root, "sf0.01")))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,detail), IsNotNull(html)]" in text
     assert "fetch_error" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_a_page_is_searched_once_for_its_locations(spark):
+    pages = spark.createDataFrame([("var locations = [1];",), ("none",), (None,)], "html string")
+    found = pages.select(parse_strict(array_text("html")).cast("string").alias("parsed"))
+    assert plan_text(found).count("regexp_extract(") == 1
+    assert [r.parsed for r in found.collect()] == ["[1]", None, None]

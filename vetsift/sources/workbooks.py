@@ -1,7 +1,7 @@
 """Intake workbooks as ledger rows, and exports as Excel workbooks (XLSX).
 
 Intake workbooks hold the work list, one sheet per country; their cells are a table. Exports are one
-single-sheet workbook per city run, written in ``applyInPandas`` with one group per file. Every value is
+single-sheet workbook per city run, written in ``applyInArrow`` with one group per file. Every value is
 written as a text cell, so scraped text starting with ``=`` is never evaluated as a formula.
 """
 
@@ -15,6 +15,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,17 +156,18 @@ def _write_whole(filesystem, target: str, data: bytes) -> None:
 
 
 def _write_group(folder: str, name_col: str, sheet_col: str, columns: list[str]):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(table: pa.Table) -> pa.Table:
         filesystem, root = _filesystem(folder)
-        target = f"{root.rstrip('/')}/{pdf[name_col].iloc[0]}"
-        sheets = []
-        pdf = pdf.sort_values("_row", kind="stable")
-        for sheet, part in pdf.groupby(sheet_col, sort=False):
-            part = part[part["_row"].notna()]
-            rows = [columns] + part[columns].astype(object).where(part[columns].notna(), None).values.tolist()
-            sheets.append((str(sheet), rows))
-        _write_whole(filesystem, target, workbook_bytes(sheets))
-        return pd.DataFrame({"file": [str(pdf[name_col].iloc[0])], "path": [target], "rows": [len(pdf)]})
+        rows = sorted(table.to_pylist(), key=lambda r: (r["_row"] is None, r["_row"]))
+        sheets: dict[str, list[list]] = {}
+        for row in rows:
+            if row[sheet_col] is not None:
+                sheet = sheets.setdefault(str(row[sheet_col]), [columns])
+                if row["_row"] is not None:
+                    sheet.append([row[c] for c in columns])
+        target = f"{root.rstrip('/')}/{rows[0][name_col]}"
+        _write_whole(filesystem, target, workbook_bytes(list(sheets.items())))
+        return pa.table({"file": [str(rows[0][name_col])], "path": [target], "rows": [len(rows)]})
 
     return write
 
@@ -181,7 +183,7 @@ def write_workbooks(rows: DataFrame, folder: str, file_col: str, sheet_col: str,
         *[F.col(f"`{c}`").cast("string").alias(c) for c in columns],
     )
     fn = _write_group(folder, "_file", "_sheet", columns)
-    return df.groupBy("_file").applyInPandas(fn, "file string, path string, rows long")
+    return df.groupBy("_file").applyInArrow(fn, "file string, path string, rows long")
 
 
 def write_cells(cells: DataFrame, folder: str) -> DataFrame:
