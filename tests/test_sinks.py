@@ -116,3 +116,15 @@ def test_fill_blanks_and_append(spark):
     b = spark.createDataFrame([("Elm", "x")], "Name string, Website string")
     out = append_records(a, b).orderBy("Name").collect()
     assert [tuple(r) for r in out] == [("Elm", None, "x"), ("Oak", "1 St", None)]
+
+
+def test_archive_days_are_not_scattered_over_files(spark, tmp_path):
+    from vetsift.operators.archive import write_archive
+
+    rows = spark.range(0, 400, 1, 8).selectExpr(
+        "date_add(date'2024-01-01', cast(id % 10 as int)) day", "cast(id as string) key", "'US' country", "'[]' payload", "true is_new"
+    )
+    for only_new_days in (False, True):
+        write_archive(rows, str(tmp_path / "archive"), only_new_days)
+        assert len(list((tmp_path / "archive").glob("day=*/*.parquet"))) == 10
+        assert spark.read.parquet(str(tmp_path / "archive")).distinct().count() == 400

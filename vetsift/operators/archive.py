@@ -158,8 +158,9 @@ def write_archive(merged: DataFrame, path: str, only_new_days: bool = True) -> N
     if only_new_days:
         touched = merged.filter("is_new").select("day").distinct()
         rows = merged.join(touched, "day", "left_semi").drop("is_new")
+    # a day's rows come together first, else every task would write a file for every day
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", F.col("day")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_new_days else "static")
         .partitionBy("day")
         .parquet(path)
