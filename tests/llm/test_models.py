@@ -1,8 +1,10 @@
 """Language model, fingerprints and shards."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from corpus import frame, odd_texts, sentence
 from pyspark.sql import functions as F
 
@@ -41,6 +43,24 @@ def test_a_rare_language_is_learned(spark, monkeypatch):
     assert language_id.fit_language_model(docs).languages == ("aa", "bb", "cc", "dd")
 
 
+def test_a_filter_on_the_language_does_not_repeat_the_model(spark):
+    langs, texts = labelled(60)
+    docs = frame(spark, texts, lang=langs)
+    found = language_id.identified_documents(docs, language_id.fit_language_model(docs)).filter("language.accepted")
+    plan = found.select("doc_id", "language.lang_pred")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_counting_subwords_takes_little_more_memory_than_its_result():
+    texts = pa.array(labelled(256)[1])
+    tracemalloc.start()
+    shares = language_id.subword_shares(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * shares.nbytes
+    assert np.array_equal(shares[200:], language_id.subword_shares(texts[200:]))
+
+
 def test_no_labels_and_no_documents(spark):
     docs = frame(spark, ["some words", None])
     model = language_id.fit_language_model(docs)

@@ -28,6 +28,8 @@ TRAINING_DOCUMENTS = 6000
 EPOCHS = 40
 BATCH = 64
 RATE = 2.0
+# Texts whose subwords are counted at a time. Each takes 32 KB in every temporary array, so that these fit a processor's cache.
+TEXTS_AT_A_TIME = 32
 # Share of right texts in the calibration part that may fall below the threshold.
 REJECTED_SHARE = 0.002
 UNKNOWN = "und"
@@ -37,6 +39,13 @@ HASHES = 1 << 53
 
 def subword_shares(text: pa.Array) -> np.ndarray:
     """For each text, the share of its subwords in every bucket."""
+    shares = np.empty((len(text), BUCKETS), np.float32)
+    for start in range(0, len(text), TEXTS_AT_A_TIME):
+        shares[start : start + TEXTS_AT_A_TIME] = _counted_shares(text.slice(start, TEXTS_AT_A_TIME))
+    return shares
+
+
+def _counted_shares(text: pa.Array) -> np.ndarray:
     content, offsets = utf8(text)
     content = lower_ascii(content).astype(np.uint32)
     rows = np.repeat(np.arange(len(text)), np.diff(offsets))
@@ -50,7 +59,7 @@ def subword_shares(text: pa.Array) -> np.ndarray:
             whole = own == rows[length - 1 :]
             counts += np.bincount((own * BUCKETS + bucket)[whole], minlength=len(counts))
     counts = counts.reshape(len(text), BUCKETS)
-    return (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
 @dataclass(frozen=True)
@@ -164,4 +173,6 @@ def identified_documents(documents: DataFrame, model: LanguageModel) -> DataFram
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     if not model.languages:
         return documents.withColumn("language", unknown)
-    return documents.withColumn("language", identify(text)).withColumn("language", F.when(letters, F.col("language")).otherwise(unknown))
+    # Spark would otherwise repeat the call below a filter on the language, in further Python workers.
+    found = identify.asNondeterministic()(text)
+    return documents.withColumn("language", found).withColumn("language", F.when(letters, F.col("language")).otherwise(unknown))
